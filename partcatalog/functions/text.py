@@ -33,14 +33,16 @@ def clean_cells(c: Column | str) -> Column:
     return F.transform(F.coalesce(_col(c), F.array().cast("array<string>")), lambda x: clean_text(x))
 
 
-def normalize_part_number(c: Column | str) -> Column:
-    """Cleaned, upper-cased and without spaces; punctuation and leading zeros stay."""
-    return F.replace(F.upper(clean_text(c)), F.lit(" "), F.lit(""))
+def normalize_part_number(c: Column | str, cleaned: bool = False) -> Column:
+    """Cleaned, upper-cased and without spaces; punctuation and leading zeros
+    stay.  ``cleaned`` skips the cleaning step for values already cleaned."""
+    text = _col(c) if cleaned else clean_text(c)
+    return F.replace(F.upper(text), F.lit(" "), F.lit(""))
 
 
-def is_placeholder(c: Column | str) -> Column:
+def is_placeholder(c: Column | str, cleaned: bool = False) -> Column:
     """True when the normalized value is blank or a placeholder such as N/A or TBD."""
-    return normalize_part_number(c).isin(layout.PLACEHOLDER_VALUES)
+    return normalize_part_number(c, cleaned).isin(layout.PLACEHOLDER_VALUES)
 
 
 def key_form(c: Column | str) -> Column:
@@ -69,26 +71,27 @@ def flag_is_true(c: Column | str) -> Column:
     return F.coalesce(F.lower(F.trim(_col(c))).isin(layout.TRUE_FLAGS), F.lit(False))
 
 
-def invalid_reason(part_number: Column | str, description: Column | str) -> Column:
+def invalid_reason(part_number: Column | str, description: Column | str, cleaned: bool = False) -> Column:
     """The first failing rule of a record: blank part number, placeholder part
     number, blank description; '' when the record is a valid candidate."""
-    pn = clean_text(part_number)
+    pn = _col(part_number) if cleaned else clean_text(part_number)
+    desc = _col(description) if cleaned else clean_text(description)
     return (
         F.when(pn == "", F.lit(layout.BLANK_PART_NUMBER))
-        .when(is_placeholder(pn), F.lit(layout.PLACEHOLDER_PART_NUMBER))
-        .when(clean_text(description) == "", F.lit(layout.BLANK_DESCRIPTION))
+        .when(is_placeholder(pn, cleaned=True), F.lit(layout.PLACEHOLDER_PART_NUMBER))
+        .when(desc == "", F.lit(layout.BLANK_DESCRIPTION))
         .otherwise(F.lit(""))
     )
 
 
-def search_text(row_columns: dict[str, Column]) -> Column:
+def search_text(row_columns: dict[str, Column], cleaned: bool = False) -> Column:
     """'Label: value' for every non-blank, non-placeholder search field, joined
     by ' | ' in layout order."""
     pieces = []
     for label, name in layout.SEARCH_FIELDS:
-        value = clean_text(row_columns[name])
+        value = row_columns[name] if cleaned else clean_text(row_columns[name])
         pieces.append(
-            F.when((value != "") & ~is_placeholder(value), F.concat(F.lit(label + ": "), value))
+            F.when((value != "") & ~is_placeholder(value, cleaned=True), F.concat(F.lit(label + ": "), value))
         )
     return F.concat_ws(layout.SEARCH_SEPARATOR, *pieces)
 

@@ -49,13 +49,13 @@ def build_records(rows: DataFrame, versions: DataFrame | None = None) -> DataFra
             for c in layout.RECORD_COLUMNS
             if c not in ("part_number_normalized", "is_valid_candidate", "invalid_reason", "search_text")
         ],
-        normalize_part_number(F.col("part_number")).alias("part_number_normalized"),
-        invalid_reason(F.col("part_number"), F.col("description")).alias("invalid_reason"),
+        normalize_part_number(F.col("part_number"), cleaned=True).alias("part_number_normalized"),
+        invalid_reason(F.col("part_number"), F.col("description"), cleaned=True).alias("invalid_reason"),
         "physical_row",
     ).select(
         *[c for c in layout.RECORD_COLUMNS if c not in ("is_valid_candidate", "search_text")],
         F.when(F.col("invalid_reason") == "", F.lit("true")).otherwise(F.lit("false")).alias("is_valid_candidate"),
-        search_text({c: F.col(c) for _, c in layout.SEARCH_FIELDS}).alias("search_text"),
+        search_text({c: F.col(c) for _, c in layout.SEARCH_FIELDS}, cleaned=True).alias("search_text"),
         "physical_row",
     ).select(*layout.RECORD_COLUMNS, "physical_row")
 

@@ -199,7 +199,11 @@ def sheet_previews(layouts: DataFrame, rows: DataFrame, sample_limit: int = 10,
     )
     samples = firsts.groupBy("source_workbook").agg(
         F.transform(
-            F.array_sort(F.collect_list(F.struct("sample_rank", "sample"))), lambda s: s["sample"]
+            F.array_sort(
+                F.collect_list(F.struct("sample_rank", "sample")),
+                lambda a, b: (a["sample_rank"] - b["sample_rank"]).cast("int"),
+            ),
+            lambda s: s["sample"],
         ).alias("sample_rows")
     )
 
