@@ -9,7 +9,6 @@ existing id and parts are added only for new normalized numbers.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,20 +81,6 @@ def load_counts(records: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class Existing:
-    """What an append must respect: the current tables of the catalog."""
-
-    versions: DataFrame
-    parts: DataFrame
-    max_version_id: int
-    max_section_id: int
-    max_part_id: int
-    max_item_id: int
-    max_attribute_id: int
-    max_index_id: int
-
-
 def build_versions(loads: DataFrame, offset: int = 0) -> DataFrame:
     """Version rows for accepted loads, ids in workbook order after ``offset``.
 

@@ -230,6 +230,7 @@ def load_catalog_into(
     dry_run: bool = False,
     load_time: dt.datetime | None = None,
     files_root: str | None = None,
+    workbooks: DataFrame | None = None,
 ) -> DataFrame:
     """Load every workbook's records as one catalog version into the empty
     catalog at ``root``, all or nothing.
@@ -239,11 +240,13 @@ def load_catalog_into(
     seven tables are staged, audited for unique keys, foreign keys and row
     rules, then published at once; the load report is written as JSON under
     ``<root>/_reports``.  A dry run computes the report and writes nothing.
-    Returns the load report, one row per workbook with a version code.
+    ``workbooks`` (a ``source_workbook`` column) restricts the load to those
+    workbooks.  Returns the load report, one row per workbook with a version
+    code.
     """
     return _run_load(
         spark, source_dir, root, dry_run=dry_run, load_time=load_time, files_root=files_root,
-        workbooks=None, append=False,
+        workbooks=workbooks, append=False,
     )
 
 
