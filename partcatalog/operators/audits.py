@@ -254,18 +254,25 @@ def audit_row_rules(catalog: dict[str, DataFrame]) -> DataFrame:
     return _union(frames, empty)
 
 
-def audit_summary(catalog: dict[str, DataFrame]) -> list[str]:
-    """Short descriptions of every audit that finds rows (empty when clean)."""
-    problems = []
-    for label, df in (
-        ("unique keys", audit_unique_keys(catalog)),
-        ("foreign keys", audit_foreign_keys(catalog)),
-        ("row rules", audit_row_rules(catalog)),
-    ):
-        found = df.limit(5).collect()
-        if found:
-            problems.append(f"{label}: " + ", ".join(str(tuple(r)) for r in found))
-    return problems
+def audit_summary(catalog: dict[str, DataFrame], sample: int = 20) -> list[str]:
+    """Up to ``sample`` violations of any audit, described (empty when clean).
+    All three audits run as one job."""
+    found = (
+        audit_unique_keys(catalog).select(
+            "table_name", "constraint_name", F.concat_ws(" x", "key_value", F.col("row_count").cast("string")).alias("what")
+        )
+        .unionByName(
+            audit_foreign_keys(catalog).select(
+                "table_name", "constraint_name", F.concat_ws(" -> ", "child_id", "missing_value").alias("what")
+            )
+        )
+        .unionByName(
+            audit_row_rules(catalog).select("table_name", F.col("rule_name").alias("constraint_name"), F.col("row_id").alias("what"))
+        )
+        .limit(sample)
+        .collect()
+    )
+    return [f"{r.table_name}.{r.constraint_name}: {r.what}" for r in found]
 
 
 def validity_breakdown(items: DataFrame) -> DataFrame:

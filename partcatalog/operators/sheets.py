@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from partcatalog import layout
 from partcatalog.functions.names import unique_header_names
 from partcatalog.functions.ordering import number_in_order, top_k_per_group
-from partcatalog.functions.text import WHITESPACE_CLASS, clean_cells
+from partcatalog.functions.text import WHITESPACE_CLASS, clean_cells, clean_text
 
 
 def _lit_array(values: list[str]) -> Column:
@@ -27,6 +27,11 @@ def clean_grid(grid: DataFrame) -> DataFrame:
     return grid.withColumn("cells", clean_cells("cells"))
 
 
+def has_content(cells: Column) -> Column:
+    """True when some cell is non-empty after cleaning (stops at the first)."""
+    return F.exists(F.coalesce(cells, F.array().cast("array<string>")), lambda x: clean_text(x) != "")
+
+
 def header_score(cells: Column) -> Column:
     """Non-empty cells + 10 x required headers present + 3 x important headers
     present; each known name counts once however often it appears."""
@@ -36,30 +41,35 @@ def header_score(cells: Column) -> Column:
     return non_empty + F.lit(layout.REQUIRED_WEIGHT) * required + F.lit(layout.IMPORTANT_WEIGHT) * important
 
 
-def detect_header_rows(clean: DataFrame, scan_rows: int = layout.HEADER_SCAN_ROWS) -> DataFrame:
-    """Header row of every workbook's sheet in ``clean`` (already cleaned).
+def detect_header_rows(grid: DataFrame, scan_rows: int = layout.HEADER_SCAN_ROWS) -> DataFrame:
+    """Header row and width of every workbook's sheet in ``grid``.
 
     Scores the first ``scan_rows`` physical rows; rows that are missing score
-    0.  The best score wins, the earliest row on ties.  Returns
-    ``source_workbook, header_row, score, required_found, header_cells``.
+    0.  The best score wins, the earliest row on ties.  Exact copies of a row
+    do not change a maximum, so no de-duplication is needed here.  Returns
+    ``source_workbook, header_row, score, required_found, header_cells,
+    width`` (the longest row of the sheet).
     """
-    scored = (
-        clean.where(F.col("physical_row") <= scan_rows)
-        .select("source_workbook", "physical_row", "cells", header_score(F.col("cells")).alias("score"))
-    )
-    best = scored.groupBy("source_workbook").agg(
-        F.max(F.struct(F.col("score"), (-F.col("physical_row")).alias("neg_row"), F.col("cells"))).alias("b")
+    candidate = F.struct(header_score(F.col("cells")).alias("score"), (-F.col("physical_row")).alias("neg_row"), F.col("cells"))
+    # The width is a hash aggregate over every row; only the few scanned rows
+    # are cleaned and go through the (sort-based) aggregate that keeps the
+    # best header cells.
+    widths = grid.groupBy("source_workbook").agg(F.max(F.size(F.coalesce("cells", F.array()))).alias("width"))
+    scanned = (
+        clean_grid(grid.where(F.col("physical_row") <= scan_rows))
+        .groupBy("source_workbook")
+        .agg(F.max(candidate).alias("b"))
     )
-    workbooks = clean.select("source_workbook").distinct()
-    found = workbooks.join(best, "source_workbook", "left")
+    best = widths.join(scanned, "source_workbook", "left")
     has_best = F.coalesce(F.col("b.score"), F.lit(0)) > 0
     header_row = F.when(has_best, -F.col("b.neg_row")).otherwise(F.lit(1)).cast("int")
     header_cells = F.when(has_best, F.col("b.cells")).otherwise(F.lit(None))
-    return found.select(
+    return best.select(
         "source_workbook",
         header_row.alias("header_row"),
         F.coalesce(F.col("b.score"), F.lit(0)).cast("int").alias("score"),
         header_cells.alias("header_cells"),
+        "width",
     ).select(
         "source_workbook",
         "header_row",
@@ -69,24 +79,23 @@ def detect_header_rows(clean: DataFrame, scan_rows: int = layout.HEADER_SCAN_ROW
             lambda h: F.coalesce(F.array_contains(F.col("header_cells"), h), F.lit(False)),
         ).alias("required_found"),
         "header_cells",
+        "width",
     )
 
 
-def header_layouts(clean: DataFrame, headers: DataFrame) -> DataFrame:
+def header_layouts(headers: DataFrame) -> DataFrame:
     """Column names of each sheet: the header cells padded to the sheet width
     (its longest row), blanks named by position and repeats made unique.
 
-    Adds ``width``, ``names`` and ``positions`` (a struct with the 1-based
-    position of each known header, 0 when absent) to ``headers``.
+    Adds ``names`` and ``positions`` (a struct with the 1-based position of
+    each known header, 0 when absent) to the rows of ``detect_header_rows``.
     """
-    widths = clean.groupBy("source_workbook").agg(F.max(F.size("cells")).alias("width"))
     padded = F.transform(
         F.sequence(F.lit(1), F.greatest(F.col("width"), F.lit(1))),
         lambda p: F.coalesce(F.get(F.col("header_cells"), p - 1), F.lit("")),
     )
     with_names = (
-        headers.join(widths, "source_workbook", "inner")
-        .withColumn("padded", F.when(F.col("width") > 0, padded).otherwise(F.array().cast("array<string>")))
+        headers.withColumn("padded", F.when(F.col("width") > 0, padded).otherwise(F.array().cast("array<string>")))
         .withColumn("names", unique_header_names(F.col("padded")))
         .drop("padded")
     )
@@ -96,17 +105,20 @@ def header_layouts(clean: DataFrame, headers: DataFrame) -> DataFrame:
     return with_names.withColumn("positions", positions)
 
 
-def kept_data_rows(clean: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Rows below each header with at least one non-empty cleaned cell,
-    numbered: ``source_row_number`` = header row + rank among kept rows."""
+def kept_data_rows(grid: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Rows below each header with at least one non-empty cleaned cell, exact
+    copies counted once, numbered: ``source_row_number`` = header row + rank
+    among kept rows.  Cells stay as delivered; ``value_at`` cleans the ones
+    a job reads."""
     below = (
-        clean.join(
+        grid.where(has_content(F.col("cells")))
+        .dropDuplicates(["source_workbook", "source_sheet", "physical_row"])
+        .join(
             layouts.select("source_workbook", "header_row", "names", "positions", "width"),
             "source_workbook",
             "inner",
         )
         .where(F.col("physical_row") > F.col("header_row"))
-        .where(F.exists("cells", lambda x: x != ""))
     )
     ranked = number_in_order(
         below, "kept_rank", group_by=["source_workbook", "source_sheet"], order_by=[], int_col="physical_row"
@@ -118,7 +130,7 @@ def kept_data_rows(clean: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def value_at(position: Column) -> Column:
     """The cleaned cell at a 1-based header position ('' when absent)."""
-    return F.coalesce(F.get(F.col("cells"), position - 1), F.lit(""))
+    return clean_text(F.get(F.col("cells"), position - 1))
 
 
 def read_data_sheets(grid: DataFrame, scan_rows: int = layout.HEADER_SCAN_ROWS) -> tuple[DataFrame, DataFrame]:
@@ -127,19 +139,19 @@ def read_data_sheets(grid: DataFrame, scan_rows: int = layout.HEADER_SCAN_ROWS)
     Returns ``(layouts, rows)``: one layout row per workbook and the kept
     data rows with their cleaned cells and row numbers.
     """
-    clean = clean_grid(grid)
-    headers = detect_header_rows(clean, scan_rows)
-    layouts = header_layouts(clean, headers)
-    return layouts, kept_data_rows(clean, layouts)
+    layouts = header_layouts(detect_header_rows(grid, scan_rows))
+    return layouts, kept_data_rows(grid, layouts)
 
 
 def promoted_cells(grid: DataFrame) -> DataFrame:
     """Long form of each Data sheet below its header: one row per kept row and
     non-empty cell, with the column's unique name."""
     layouts, rows = read_data_sheets(grid)
-    exploded = rows.select(
-        "source_workbook", "physical_row", "names", F.posexplode("cells").alias("pos", "cell_value")
-    ).where(F.col("cell_value") != "")
+    exploded = (
+        rows.select("source_workbook", "physical_row", "names", F.posexplode("cells").alias("pos", "raw"))
+        .withColumn("cell_value", clean_text(F.col("raw")))
+        .where(F.col("cell_value") != "")
+    )
     return exploded.select(
         "source_workbook",
         "physical_row",
@@ -182,7 +194,7 @@ def sheet_previews(layouts: DataFrame, rows: DataFrame, sample_limit: int = 10,
     sample_names = F.slice(columns, 1, sample_columns)
     sample_values = F.transform(
         sample_names,
-        lambda n, i: F.when(i < F.col("width"), F.coalesce(F.get(F.col("cells"), i), F.lit("")))
+        lambda n, i: F.when(i < F.col("width"), clean_text(F.get(F.col("cells"), i)))
         .when(i == F.col("width"), F.col("source_sheet"))
         .otherwise(F.col("source_row_number").cast("string")),
     )

@@ -99,6 +99,7 @@ def _max_id(df: DataFrame, col: str) -> int:
 def _write_tables(
     store: CatalogStore,
     txn: str,
+    work: str,
     records: DataFrame,
     accepted: DataFrame,
     report: DataFrame,
@@ -131,8 +132,8 @@ def _write_tables(
     loaded = records.join(accepted.select("source_workbook"), "source_workbook", "left_semi").join(
         version_ids, "source_workbook", "inner"
     )
-    loaded.write.parquet(f"{txn}/_work/records")
-    recs = tb.part_key(tb.section_values(tb.with_source_order(spark.read.parquet(f"{txn}/_work/records"))))
+    loaded.write.parquet(f"{work}/loaded")
+    recs = tb.part_key(tb.section_values(tb.with_source_order(spark.read.parquet(f"{work}/loaded"))))
 
     sections_path = store.stage(txn, "pricebook_sections", tb.build_sections(recs, offsets["section"]))
     new_parts_path = store.stage(txn, "parts", tb.build_parts(recs, old_parts, offsets["part"]))
@@ -140,8 +141,8 @@ def _write_tables(
     if old_parts is not None:
         parts = old_parts.unionByName(parts)
     items_wide = tb.build_items(recs, spark.read.parquet(sections_path), parts, offsets["item"])
-    items_wide.write.parquet(f"{txn}/_work/items")
-    items_wide = spark.read.parquet(f"{txn}/_work/items")
+    items_wide.write.parquet(f"{work}/items")
+    items_wide = spark.read.parquet(f"{work}/items")
     items_path = store.stage(txn, "pricebook_items", items_wide)
     attributes_path = store.stage(txn, "item_attributes", tb.build_item_attributes(items_wide, offsets["attribute"]))
     index_path = store.stage(txn, "item_search_index", tb.build_search_index(items_wide, "v1", offsets["index"]))
@@ -170,9 +171,8 @@ def _run_load(
     workbooks: DataFrame | None,
     append: bool,
 ) -> DataFrame:
-    store = init_catalog(spark, root)
-    start_version = store.version()
-    if not append:
+    store = CatalogStore(spark, root)
+    if not append and store.version() > 0:
         nonempty = require_empty_target(store).collect()
         if nonempty:
             names = ", ".join(f"{r.table_name} ({r.row_count} rows)" for r in nonempty)
@@ -181,22 +181,31 @@ def _run_load(
     records = item_records(spark, source_dir)
     if workbooks is not None:
         records = records.join(workbooks, "source_workbook", "left_semi")
-    report, loads = plan_loads(spark, records, tables.workbook_files(spark, source_dir), files_root)
+    files = tables.workbook_files(spark, source_dir)
     if dry_run:
+        report, _ = plan_loads(spark, records, files, files_root)
         return report.withColumn(
             "status",
             F.when(F.col("status") == layout.STATUS_SUCCESS, F.lit(layout.STATUS_DRY_RUN)).otherwise(F.col("status")),
         ).select(*REPORT_COLUMNS)
 
+    store = init_catalog(spark, root)
+    start_version = store.version()
+    work = new_work_path(spark, "load")
     txn = store.new_transaction()
     try:
-        report.write.parquet(f"{txn}/_work/report")
-        report = spark.read.parquet(f"{txn}/_work/report")
-        accepted = loads.join(
+        # Records feed every table: materialize them once for the whole load.
+        records.write.parquet(f"{work}/records")
+        records = spark.read.parquet(f"{work}/records")
+        report, loads = plan_loads(spark, records, files, files_root)
+        report.write.parquet(f"{work}/report")
+        report = spark.read.parquet(f"{work}/report")
+        loads.join(
             report.where(F.col("status") == layout.STATUS_SUCCESS).select("source_workbook"), "source_workbook", "left_semi"
-        )
+        ).write.parquet(f"{work}/accepted")
+        accepted = spark.read.parquet(f"{work}/accepted")
         existing = store.tables() if append else None
-        staged = _write_tables(store, txn, records, accepted, report, load_time or _now(), existing)
+        staged = _write_tables(store, txn, work, records, accepted, report, load_time or _now(), existing)
         current = store.manifest()
         tables_now = {name: list(paths) for name, paths in current.items()}
         for name, path in staged.items():
@@ -209,12 +218,13 @@ def _run_load(
         if problems:
             raise LoadRefused("staged catalog failed its audits: " + "; ".join(problems))
         store.publish(tables_now, start_version)
+        report_path = f"{root.rstrip('/')}/_reports/{os.path.basename(txn)}/load_report"
+        file_io.write_report(report, report_path)
     except BaseException:
         store.discard(txn)
         raise
-    report_path = f"{root.rstrip('/')}/_reports/{os.path.basename(txn)}/load_report"
-    file_io.write_report(report, report_path)
-    store.discard(f"{txn}/_work")
+    finally:
+        store.discard(work)
     return spark.read.schema(REPORT_SCHEMA).json(report_path)
 
 

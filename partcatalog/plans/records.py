@@ -56,8 +56,7 @@ def build_item_records(spark: SparkSession, source_dir: str, output_dir: str | N
 
 def detect_header_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Header row of every workbook's Data sheet, scored against the layout."""
-    clean = sheets.clean_grid(data_sheet_grid(spark, source_dir))
-    return sheets.detect_header_rows(clean).drop("header_cells")
+    return sheets.detect_header_rows(data_sheet_grid(spark, source_dir)).drop("header_cells", "width")
 
 
 def promote_sheet_headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,9 +66,8 @@ def promote_sheet_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def header_layout_census(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct Data-sheet header layouts with their workbook counts."""
-    clean = sheets.clean_grid(data_sheet_grid(spark, source_dir))
-    layouts = sheets.header_layouts(clean, sheets.detect_header_rows(clean))
-    return sheets.header_census(layouts)
+    grid = data_sheet_grid(spark, source_dir)
+    return sheets.header_census(sheets.header_layouts(sheets.detect_header_rows(grid)))
 
 
 def preview_data_sheets(spark: SparkSession, source_dir: str) -> DataFrame:

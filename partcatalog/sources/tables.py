@@ -21,18 +21,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def sheet_rows(spark: SparkSession, source_dir: str, sheet: str | None = None) -> DataFrame:
-    """Spreadsheet rows, one per (workbook, sheet, physical row).
+    """Spreadsheet rows ``(source_workbook, source_sheet, physical_row, cells)``.
 
-    A workbook delivered twice repeats its rows exactly, so copies are
-    dropped on the row key.  ``sheet`` restricts to one sheet name and is
-    pushed down to the Parquet scan.
+    A workbook delivered twice repeats its rows exactly; consumers that count
+    rows drop those copies on the row key, consumers that take maxima need
+    not.  ``sheet`` restricts to one sheet name and is pushed down to the
+    Parquet scan.
     """
     df = read_table(spark, source_dir, "sheet_rows").select(
         "source_workbook", "source_sheet", "physical_row", "cells"
     )
     if sheet is not None:
         df = df.where(F.col("source_sheet") == F.lit(sheet))
-    return df.dropDuplicates(["source_workbook", "source_sheet", "physical_row"])
+    return df
 
 
 def workbook_files(spark: SparkSession, source_dir: str) -> DataFrame:
