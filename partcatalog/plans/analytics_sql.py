@@ -180,16 +180,16 @@ ASSEMBLY_CLOSURE_SQL = (
     + ", ".join([CATALOG_CTES, _EDGES])
     + """,
 arcs AS (SELECT DISTINCT parent_part_id, child_part_id FROM edges),
-reach(ancestor_part_id, descendant_part_id, depth, path) AS (
-    SELECT parent_part_id, child_part_id, 1, [parent_part_id, child_part_id] FROM arcs
-    UNION ALL
-    SELECT r.ancestor_part_id, a.child_part_id, r.depth + 1, list_append(r.path, a.child_part_id)
+reach(ancestor_part_id, descendant_part_id, depth) USING KEY (ancestor_part_id, descendant_part_id) AS (
+    SELECT parent_part_id, child_part_id, 1 FROM arcs
+    UNION
+    SELECT r.ancestor_part_id, a.child_part_id, r.depth + 1
     FROM reach r JOIN arcs a ON a.parent_part_id = r.descendant_part_id
-    WHERE NOT list_contains(r.path, a.child_part_id)
+    WHERE NOT EXISTS (SELECT 1 FROM recurring.reach x
+                      WHERE x.ancestor_part_id = r.ancestor_part_id AND x.descendant_part_id = a.child_part_id)
 )
-SELECT ancestor_part_id, descendant_part_id, CAST(min(depth) AS INTEGER) AS depth
+SELECT ancestor_part_id, descendant_part_id, CAST(depth AS INTEGER) AS depth
 FROM reach WHERE ancestor_part_id <> descendant_part_id
-GROUP BY ancestor_part_id, descendant_part_id
 """
 )
 
