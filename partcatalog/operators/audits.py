@@ -189,14 +189,17 @@ def table_row_counts(catalog: dict[str, DataFrame], names: list[str] | None = No
     return reduce(DataFrame.unionByName, frames)
 
 
-def audit_unique_keys(catalog: dict[str, DataFrame]) -> DataFrame:
+def audit_unique_keys(catalog: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
     """Key values held by more than one row, per primary key, unique
-    constraint and filtered unique index.  Nulls compare equal."""
+    constraint and filtered unique index.  Nulls compare equal.  ``only``
+    restricts the audit to constraints of those tables."""
     spark = next(iter(catalog.values())).sparkSession
     empty = spark.createDataFrame([], "table_name string, constraint_name string, key_value string, row_count bigint")
     checks = [(t, f"PK_{t}", cols, None) for t, cols in PRIMARY_KEYS.items()] + UNIQUE_KEYS
     frames = []
     for table, name, cols, row_filter in checks:
+        if only is not None and table not in only:
+            continue
         df = catalog[table]
         if row_filter:
             df = df.where(F.coalesce(F.expr(row_filter), F.lit(False)))
@@ -209,12 +212,15 @@ def audit_unique_keys(catalog: dict[str, DataFrame]) -> DataFrame:
     return _union(frames, empty)
 
 
-def audit_foreign_keys(catalog: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-null reference has no parent row."""
+def audit_foreign_keys(catalog: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
+    """Child rows whose non-null reference has no parent row.  ``only``
+    restricts the audit to keys whose child or parent is one of those tables."""
     spark = next(iter(catalog.values())).sparkSession
     empty = spark.createDataFrame([], "table_name string, constraint_name string, child_id string, missing_value string")
     frames = []
     for child, name, col, parent, parent_col in FOREIGN_KEYS:
+        if only is not None and child not in only and parent not in only:
+            continue
         pk = PRIMARY_KEYS[child]
         refs = catalog[child].where(F.col(col).isNotNull()).select(
             _key_text(pk).alias("child_id"), F.col(col).alias("_ref")
@@ -231,12 +237,15 @@ def audit_foreign_keys(catalog: dict[str, DataFrame]) -> DataFrame:
     return _union(frames, empty)
 
 
-def audit_row_rules(catalog: dict[str, DataFrame]) -> DataFrame:
-    """Rows breaking a check constraint, a required column or a column width."""
+def audit_row_rules(catalog: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
+    """Rows breaking a check constraint, a required column or a column width.
+    ``only`` restricts the audit to those tables."""
     spark = next(iter(catalog.values())).sparkSession
     empty = spark.createDataFrame([], "table_name string, rule_name string, row_id string")
     frames = []
     for table, columns in COLUMN_RULES.items():
+        if only is not None and table not in only:
+            continue
         df = catalog[table]
         rules = [(name, F.expr(rule)) for t, name, rule in CHECKS if t == table]
         for col, (not_null, width) in columns.items():
@@ -254,20 +263,20 @@ def audit_row_rules(catalog: dict[str, DataFrame]) -> DataFrame:
     return _union(frames, empty)
 
 
-def audit_summary(catalog: dict[str, DataFrame], sample: int = 20) -> list[str]:
+def audit_summary(catalog: dict[str, DataFrame], sample: int = 20, only: set[str] | None = None) -> list[str]:
     """Up to ``sample`` violations of any audit, described (empty when clean).
-    All three audits run as one job."""
+    All three audits run as one job; ``only`` limits them to changed tables."""
     found = (
-        audit_unique_keys(catalog).select(
+        audit_unique_keys(catalog, only).select(
             "table_name", "constraint_name", F.concat_ws(" x", "key_value", F.col("row_count").cast("string")).alias("what")
         )
         .unionByName(
-            audit_foreign_keys(catalog).select(
+            audit_foreign_keys(catalog, only).select(
                 "table_name", "constraint_name", F.concat_ws(" -> ", "child_id", "missing_value").alias("what")
             )
         )
         .unionByName(
-            audit_row_rules(catalog).select("table_name", F.col("rule_name").alias("constraint_name"), F.col("row_id").alias("what"))
+            audit_row_rules(catalog, only).select("table_name", F.col("rule_name").alias("constraint_name"), F.col("row_id").alias("what"))
         )
         .limit(sample)
         .collect()

@@ -10,7 +10,9 @@ to every job that reads the catalog.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from partcatalog.sources import files as file_io
 from partcatalog.sources import tables
 from partcatalog.sources.catalog_store import CatalogStore, init_catalog
 
+_log = logging.getLogger(__name__)
+
 REPORT_COLUMNS = [
     "source_workbook",
     "version_code",
@@ -189,6 +193,7 @@ def _run_load(
             F.when(F.col("status") == layout.STATUS_SUCCESS, F.lit(layout.STATUS_DRY_RUN)).otherwise(F.col("status")),
         ).select(*REPORT_COLUMNS)
 
+    started = time.time()
     store = init_catalog(spark, root)
     start_version = store.version()
     work = new_work_path(spark, "load")
@@ -197,6 +202,7 @@ def _run_load(
         # Records feed every table: materialize them once for the whole load.
         records.write.parquet(f"{work}/records")
         records = spark.read.parquet(f"{work}/records")
+        _log.info("load %s: records materialized (%.1fs)", root, time.time() - started)
         report, loads = plan_loads(spark, records, files, files_root)
         report.write.parquet(f"{work}/report")
         report = spark.read.parquet(f"{work}/report")
@@ -204,8 +210,10 @@ def _run_load(
             report.where(F.col("status") == layout.STATUS_SUCCESS).select("source_workbook"), "source_workbook", "left_semi"
         ).write.parquet(f"{work}/accepted")
         accepted = spark.read.parquet(f"{work}/accepted")
+        _log.info("load %s: report computed (%.1fs)", root, time.time() - started)
         existing = store.tables() if append else None
         staged = _write_tables(store, txn, work, records, accepted, report, load_time or _now(), existing)
+        _log.info("load %s: tables staged (%.1fs)", root, time.time() - started)
         current = store.manifest()
         tables_now = {name: list(paths) for name, paths in current.items()}
         for name, path in staged.items():
@@ -214,7 +222,8 @@ def _run_load(
             else:
                 tables_now[name] = tables_now.get(name, []) + [path]
         staged_catalog = {name: store.read(name, paths) for name, paths in tables_now.items()}
-        problems = audits.audit_summary(staged_catalog)
+        problems = audits.audit_summary(staged_catalog, only=set(staged))
+        _log.info("load %s: audited staged tables (%.1fs)", root, time.time() - started)
         if problems:
             raise LoadRefused("staged catalog failed its audits: " + "; ".join(problems))
         store.publish(tables_now, start_version)

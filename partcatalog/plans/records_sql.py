@@ -98,14 +98,18 @@ reasoned AS (
                 ELSE '' END AS invalid_reason
     FROM valued
 )
-SELECT {", ".join(c for c in layout.RECORD_COLUMNS if c not in ("is_valid_candidate", "search_text"))},
+SELECT {", ".join(c for c in layout.RECORD_COLUMNS if c not in ("is_valid_candidate", "invalid_reason", "search_text"))},
        CASE WHEN invalid_reason = '' THEN 'true' ELSE 'false' END AS is_valid_candidate,
+       invalid_reason,
        {_search_text()} AS search_text,
        physical_row
 FROM reasoned
 """
-# Column order of ITEM_RECORDS_SQL differs from the record layout only in
-# where the verdict columns sit; tests compare by column name.
+
+RECORDS_CSV_ROUNDTRIP_SQL = f"""
+WITH records AS ({ITEM_RECORDS_SQL})
+SELECT {", ".join(layout.RECORD_COLUMNS)} FROM records
+"""
 
 BUILD_SUMMARY_SQL = f"""
 WITH records AS ({ITEM_RECORDS_SQL})
