@@ -192,49 +192,72 @@ def table_row_counts(catalog: dict[str, DataFrame], names: list[str] | None = No
 def audit_unique_keys(catalog: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
     """Key values held by more than one row, per primary key, unique
     constraint and filtered unique index.  Nulls compare equal.  ``only``
-    restricts the audit to constraints of those tables."""
+    restricts the audit to constraints of those tables.
+
+    Every constraint's key values are projected into one long table and
+    counted in a single aggregation, so the audit scans each table once and
+    shuffles once, with map-side counting of repeated keys.
+    """
     spark = next(iter(catalog.values())).sparkSession
     empty = spark.createDataFrame([], "table_name string, constraint_name string, key_value string, row_count bigint")
     checks = [(t, f"PK_{t}", cols, None) for t, cols in PRIMARY_KEYS.items()] + UNIQUE_KEYS
     frames = []
-    for table, name, cols, row_filter in checks:
+    for table in dict.fromkeys(t for t, _, _, _ in checks):
         if only is not None and table not in only:
             continue
-        df = catalog[table]
-        if row_filter:
-            df = df.where(F.coalesce(F.expr(row_filter), F.lit(False)))
+        keys = [
+            F.when(F.coalesce(F.expr(row_filter), F.lit(False)) if row_filter else F.lit(True),
+                   F.struct(F.lit(name).alias("constraint_name"), _key_text(cols).alias("key_value")))
+            for t, name, cols, row_filter in checks
+            if t == table
+        ]
         frames.append(
-            df.groupBy(_key_text(cols).alias("key_value"))
-            .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-            .where(F.col("row_count") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), "key_value", "row_count")
+            catalog[table]
+            .select(F.explode(F.filter(F.array(*keys), lambda k: k.isNotNull())).alias("k"))
+            .select(F.lit(table).alias("table_name"), "k.constraint_name", "k.key_value")
         )
-    return _union(frames, empty)
+    long = _union(frames, empty.drop("row_count"))
+    return (
+        long.groupBy("table_name", "constraint_name", "key_value")
+        .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+        .where(F.col("row_count") > 1)
+    )
 
 
 def audit_foreign_keys(catalog: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
     """Child rows whose non-null reference has no parent row.  ``only``
-    restricts the audit to keys whose child or parent is one of those tables."""
+    restricts the audit to keys whose child or parent is one of those tables.
+
+    All references and all parent keys are stacked into two long tables and
+    checked with one anti join on (parent table, key)."""
     spark = next(iter(catalog.values())).sparkSession
     empty = spark.createDataFrame([], "table_name string, constraint_name string, child_id string, missing_value string")
-    frames = []
+    refs, parents = [], []
     for child, name, col, parent, parent_col in FOREIGN_KEYS:
         if only is not None and child not in only and parent not in only:
             continue
         pk = PRIMARY_KEYS[child]
-        refs = catalog[child].where(F.col(col).isNotNull()).select(
-            _key_text(pk).alias("child_id"), F.col(col).alias("_ref")
-        )
-        parents = catalog[parent].select(F.col(parent_col).alias("_ref"))
-        frames.append(
-            refs.join(parents, "_ref", "left_anti").select(
+        refs.append(
+            catalog[child].where(F.col(col).isNotNull()).select(
                 F.lit(child).alias("table_name"),
                 F.lit(name).alias("constraint_name"),
-                "child_id",
-                F.col("_ref").cast("string").alias("missing_value"),
+                _key_text(pk).alias("child_id"),
+                F.lit(parent).alias("parent_table"),
+                F.col(col).cast("string").alias("missing_value"),
             )
         )
-    return _union(frames, empty)
+        parents.append(
+            catalog[parent].select(
+                F.lit(parent).alias("parent_table"), F.col(parent_col).cast("string").alias("missing_value")
+            )
+        )
+    if not refs:
+        return empty
+    all_refs = reduce(DataFrame.unionByName, refs)
+    all_parents = reduce(DataFrame.unionByName, parents).distinct()
+    return all_refs.join(all_parents, ["parent_table", "missing_value"], "left_anti").select(
+        "table_name", "constraint_name", "child_id", "missing_value"
+    )
 
 
 def audit_row_rules(catalog: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
@@ -263,9 +286,9 @@ def audit_row_rules(catalog: dict[str, DataFrame], only: set[str] | None = None)
     return _union(frames, empty)
 
 
-def audit_summary(catalog: dict[str, DataFrame], sample: int = 20, only: set[str] | None = None) -> list[str]:
-    """Up to ``sample`` violations of any audit, described (empty when clean).
-    All three audits run as one job; ``only`` limits them to changed tables."""
+def audit_summary(catalog: dict[str, DataFrame], only: set[str] | None = None) -> list[str]:
+    """Violations of any audit per table and rule, with one example each
+    (empty when clean).  All three audits run as one aggregation job."""
     found = (
         audit_unique_keys(catalog, only).select(
             "table_name", "constraint_name", F.concat_ws(" x", "key_value", F.col("row_count").cast("string")).alias("what")
@@ -278,10 +301,11 @@ def audit_summary(catalog: dict[str, DataFrame], sample: int = 20, only: set[str
         .unionByName(
             audit_row_rules(catalog, only).select("table_name", F.col("rule_name").alias("constraint_name"), F.col("row_id").alias("what"))
         )
-        .limit(sample)
+        .groupBy("table_name", "constraint_name")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("what").alias("example"))
         .collect()
     )
-    return [f"{r.table_name}.{r.constraint_name}: {r.what}" for r in found]
+    return [f"{r.table_name}.{r.constraint_name}: {r.n} rows, e.g. {r.example}" for r in found]
 
 
 def validity_breakdown(items: DataFrame) -> DataFrame:
