@@ -4,8 +4,8 @@ feedback, and the tool family of a quote line from its text."""
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StringIndexer, VectorAssembler, IndexToString
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,21 +61,21 @@ def tool_family_model(lines: DataFrame, test_modulus: int = 5) -> DataFrame:
     """Train a text classifier on golden lines whose id is not divisible by
     ``test_modulus`` and predict the tool family of the others.
 
-    Words and word pairs of the quote text, hashed and IDF-weighted, feed a
-    multinomial naive Bayes model; predictions are families seen in training.
+    A quote line names its tool in a phrase of two or more words ("section
+    mill", "short catch overshot"), while part numbers and quantities are
+    noise, so the features are counts of adjacent word pairs of the letters
+    in the text.  A multinomial logistic regression maps them to a family;
+    predictions are families seen in training.
     """
     data = lines.select("golden_id", F.coalesce(F.col("rfq_text"), F.lit("")).alias("text"), "expected_tool_family")
     train = data.where(F.col("golden_id") % test_modulus != 0)
     test = data.where(F.col("golden_id") % test_modulus == 0)
-    indexer = StringIndexer(inputCol="expected_tool_family", outputCol="label", handleInvalid="keep").fit(train)
+    indexer = StringIndexer(inputCol="expected_tool_family", outputCol="label").fit(train)
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 16),
-        HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=1 << 16),
-        VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(smoothing=0.5, modelType="multinomial"),
+        CountVectorizer(inputCol="pairs", outputCol="features"),
+        LogisticRegression(maxIter=200, regParam=0.001, family="multinomial"),
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(train))
     predicted = model.transform(test)
