@@ -22,41 +22,58 @@ def _target_rate(train: DataFrame, key: str, prior: float, weight: float = 5.0)
     )
 
 
-def acceptance_model(feedback: DataFrame, cutoff: str) -> DataFrame:
-    """Train on labeled feedback before ``cutoff`` and score labeled feedback
-    on or after it.
+def fit_acceptance(train: DataFrame):
+    """Fit the acceptance model on labeled feedback rows (``shown_rank``,
+    ``user_code``, ``part_key``, ``accepted``) and return a function that
+    scores rows with the same columns (``accepted`` may be absent).
 
     Features: the shown rank (and its inverse) plus smoothed acceptance rates
-    per rank, user and normalized part number computed from training rows
-    only.  A logistic regression turns them into a probability.
+    per rank, user and normalized part number, computed from training rows
+    only; unseen keys get the overall rate.  A logistic regression turns
+    them into a probability.
     """
-    labeled = feedback.where(F.col("accepted").isNotNull()).select(
-        "feedback_id", "shown_rank", "user_code", normalize_part_number(F.col("part_number")).alias("part_key"),
-        "accepted", "feedback_at",
-    )
-    at = F.to_timestamp(F.lit(cutoff))
-    train = labeled.where(F.col("feedback_at") < at)
-    test = labeled.where(F.col("feedback_at") >= at)
     prior = train.agg(F.avg(F.col("accepted").cast("double"))).first()[0] or 0.5
+    rates = {key: _target_rate(train, key, prior) for key in ("shown_rank", "user_code", "part_key")}
 
     def featurize(df: DataFrame) -> DataFrame:
         out = df
-        for key in ("shown_rank", "user_code", "part_key"):
-            out = out.join(_target_rate(train, key, prior), key, "left").fillna(prior, subset=[f"{key}_rate"])
+        for key, rate in rates.items():
+            out = out.join(rate, key, "left").fillna(prior, subset=[f"{key}_rate"])
         return out.withColumn("rank_d", F.col("shown_rank").cast("double")).withColumn(
             "inv_rank", F.lit(1.0) / F.greatest(F.col("shown_rank").cast("double"), F.lit(1.0))
-        ).withColumn("label", F.col("accepted").cast("double"))
+        )
 
     assembler = VectorAssembler(
         inputCols=["rank_d", "inv_rank", "shown_rank_rate", "user_code_rate", "part_key_rate"], outputCol="features"
     )
-    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(featurize(train))
-    scored = model.transform(featurize(test))
-    return scored.select(
-        "feedback_id", vector_to_array(F.col("probability")).getItem(1).alias("acceptance_probability")
+    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(
+        featurize(train).withColumn("label", F.col("accepted").cast("double"))
+    )
+
+    def score(df: DataFrame) -> DataFrame:
+        return model.transform(featurize(df)).withColumn(
+            "acceptance_probability", vector_to_array(F.col("probability")).getItem(1)
+        )
+
+    return score
+
+
+def labeled_feedback(feedback: DataFrame) -> DataFrame:
+    return feedback.where(F.col("accepted").isNotNull()).select(
+        "feedback_id", "shown_rank", "user_code", normalize_part_number(F.col("part_number")).alias("part_key"),
+        "accepted", "feedback_at",
     )
 
 
+def acceptance_model(feedback: DataFrame, cutoff: str) -> DataFrame:
+    """Train on labeled feedback before ``cutoff`` and score labeled feedback
+    on or after it (see ``fit_acceptance``)."""
+    labeled = labeled_feedback(feedback)
+    at = F.to_timestamp(F.lit(cutoff))
+    score = fit_acceptance(labeled.where(F.col("feedback_at") < at))
+    return score(labeled.where(F.col("feedback_at") >= at)).select("feedback_id", "acceptance_probability")
+
+
 def tool_family_model(lines: DataFrame, test_modulus: int = 5) -> DataFrame:
     """Train a text classifier on golden lines whose id is not divisible by
     ``test_modulus`` and predict the tool family of the others.

@@ -13,11 +13,12 @@ from partcatalog.operators import aliases as al
 from partcatalog.operators import catalog_analytics as ca
 from partcatalog.operators import graph
 from partcatalog.operators import models
+from partcatalog.operators import retrieval
 from partcatalog.operators import search
 from partcatalog.operators import usage
 from partcatalog.plans.catalog import published_catalog
 from partcatalog.plans.catalog_queries import catalog_tables
-from partcatalog.plans.lookups import accepted_lookups, intake
+from partcatalog.plans.lookups import accepted_lookups, exact_part_lookup, intake
 from partcatalog.plans.records import item_records
 from partcatalog.sources import files as file_io
 from partcatalog.sources import tables
@@ -288,3 +289,69 @@ def append_catalog_version(
         "version_code", "product_family", "created_at", "is_active",
         (F.col("pricebook_version_id") > F.lit(first_max)).alias("appended"),
     )
+
+
+# -- retrieval beyond exact keys ------------------------------------------------------------
+def semantic_vector_retrieval(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
+    """Catalog items most similar to each golden line's text, by cosine of
+    hashed word and word-pair TF-IDF vectors, resolved to catalog rows."""
+    lines = tables.read_table(spark, source_dir, "golden_lines")
+    return retrieval.vector_retrieval(catalog_tables(spark, source_dir), lines, limit)
+
+
+def candidate_evidence_ranking(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
+    """One ranked candidate list per golden line, fusing exact, assembly,
+    alias, attribute and keyword evidence, with the kinds that contributed."""
+    cat = catalog_tables(spark, source_dir)
+    lines = tables.read_table(spark, source_dir, "golden_lines")
+    kind = F.lower(F.trim(F.col("lookup_kind")))
+    asked = lines.where(F.col("lookup_text").isNotNull() & kind.isin("part", "assembly")).select(
+        F.col("golden_id").alias("lookup_id"),
+        kind.alias("kind"),
+        F.when(kind == "part", normalize_part_number(F.col("lookup_text")))
+        .otherwise(assembly_query_key(F.col("lookup_text"))).alias("query_key"),
+        F.lit(layout.DEFAULT_RESULT_LIMIT).alias("effective_limit"),
+        F.lit(False).alias("effective_include_invalid"),
+        F.lit(True).alias("effective_active_only"),
+    ).where(F.col("query_key") != "")
+    context = search.item_context(cat)
+    exact = search.exact_lookup(context, asked.where(F.col("kind") == "part")).select(
+        F.col("lookup_id").alias("golden_id"), "part_id", F.lit("exact").alias("kind"), F.lit(1.0).alias("strength"))
+    assembly = search.assembly_lookup(context, asked.where(F.col("kind") == "assembly")).select(
+        F.col("lookup_id").alias("golden_id"), "part_id", F.lit("assembly").alias("kind"),
+        (F.lit(1.0) - F.col("assembly_match_rank") * F.lit(0.25)).alias("strength"))
+    aliases = al.alias_matches(cat, active_alias_entries(spark, source_dir), asked.where(F.col("kind") == "part")).select(
+        F.col("lookup_id").alias("golden_id"), "part_id", F.lit("alias").alias("kind"), F.lit(1.0).alias("strength"))
+    keyword = ca.keyword_hits(cat, lines, layout.DEFAULT_RESULT_LIMIT)
+    best = keyword.groupBy("golden_id").agg(F.max("score").alias("top"))
+    keyword = keyword.join(best, "golden_id").join(cat["pricebook_items"].select("pricebook_item_id", "part_id"),
+                                                   "pricebook_item_id").select(
+        "golden_id", "part_id", F.lit("keyword").alias("kind"), (F.col("score") / F.col("top")).alias("strength"))
+    sizes = lines.select("golden_id", F.explode(F.regexp_extract_all(
+        F.lower(F.coalesce("rfq_text", F.lit(""))), F.lit(r"(\d+ \d+/\d+|\d+\.\d+)"), 0)).alias("size"))
+    valid_items = cat["pricebook_items"].where(F.col("is_valid_candidate")).select("pricebook_item_id", "part_id")
+    attribute_sizes = cat["item_attributes"].select(
+        "pricebook_item_id", F.regexp_replace("attribute_value_normalized", r'\s*("|″|in)$', "").alias("size"))
+    attribute = sizes.join(attribute_sizes, "size").join(valid_items, "pricebook_item_id").select(
+        "golden_id", "part_id", F.lit("attribute").alias("kind"), F.lit(1.0).alias("strength"))
+    evidence = exact.unionByName(assembly).unionByName(aliases).unionByName(keyword).unionByName(attribute)
+    fused = retrieval.fuse_evidence(evidence, limit)
+    return fused.join(cat["parts"].select("part_id", "part_number"), "part_id").select(
+        "golden_id", "result_rank", "part_id", "part_number", "score", "explanation")
+
+
+def learned_candidate_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact-lookup candidates re-ranked by the acceptance probability a
+    model trained on all labeled user feedback gives them."""
+    feedback = tables.read_table(spark, source_dir, "match_feedback")
+    score = models.fit_acceptance(models.labeled_feedback(feedback))
+    candidates = exact_part_lookup(spark, source_dir)
+    features = candidates.select(
+        "lookup_id", "pricebook_item_id", F.col("result_rank").alias("shown_rank"),
+        F.lit(None).cast("string").alias("user_code"), F.col("part_number_normalized").alias("part_key"),
+    )
+    scored = score(features).select("lookup_id", "pricebook_item_id", "acceptance_probability")
+    return retrieval.rerank(candidates.select("lookup_id", "result_rank", "pricebook_item_id", "part_number"), scored).select(
+        "lookup_id", "learned_rank", "result_rank", "pricebook_item_id", "part_number",
+        F.round("acceptance_probability", 6).alias("acceptance_probability"),
+    )
