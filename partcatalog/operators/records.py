@@ -4,7 +4,7 @@ run over records."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partcatalog import layout
@@ -190,3 +190,90 @@ def part_spelling_variants(records: DataFrame) -> DataFrame:
         spelled.join(spellings.where(F.col("spellings") >= 2), "part_number_normalized", "left_semi")
         .select("part_number_normalized", "part_number", "record_count")
     )
+
+
+EXAMPLE_COLUMNS = ["source_row_number", "section_number", "title", "description", "part_number", "complete_assembly_number"]
+INVALID_SAMPLE_COLUMNS = ["source_row_number", "section_number", "title", "description", "part_number", "invalid_reason", "search_text"]
+
+
+def duplicate_part_samples(records: DataFrame, limit: int = 25, examples: int = 5) -> DataFrame:
+    """The most repeated non-blank normalized part numbers (count above 1,
+    ties to the first seen), each with its count and first ``examples`` rows
+    in source order.  Invalid rows count too."""
+    from partcatalog.functions.ordering import top_k_per_group
+
+    order = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(source_order(records))])
+    keyed = records.where(F.trim(F.col("part_number_normalized")) != "").withColumn("first_seen", order)
+    counts = (
+        keyed.groupBy("part_number_normalized")
+        .agg(F.count(F.lit(1)).alias("context_count"), F.min("first_seen").alias("first_seen"))
+        .where(F.col("context_count") > 1)
+        .orderBy(F.col("context_count").desc(), F.col("first_seen"))
+        .limit(limit)
+    )
+    ranked_keys = counts.withColumn(
+        "sample_rank", F.row_number().over(Window.orderBy(F.col("context_count").desc(), F.col("first_seen")))
+    ).drop("first_seen")
+    rows = keyed.join(F.broadcast(ranked_keys.select("part_number_normalized")), "part_number_normalized", "left_semi")
+    firsts = top_k_per_group(rows, ["part_number_normalized"], [F.col("first_seen")], examples, "example_rank")
+    return firsts.join(ranked_keys, "part_number_normalized").select(
+        F.col("sample_rank").cast("int"), "part_number_normalized", F.col("context_count").cast("long"),
+        F.col("example_rank").cast("int"), *EXAMPLE_COLUMNS,
+    )
+
+
+def invalid_row_samples(records: DataFrame, limit: int = 25) -> DataFrame:
+    """The first ``limit`` records in source order whose flag is exactly 'false'."""
+    invalid = records.where(F.col("is_valid_candidate") == "false")
+    first = invalid.orderBy(*source_order(invalid)).limit(limit)
+    return first.withColumn(
+        "sample_rank", F.row_number().over(Window.orderBy(*source_order(first))).cast("int")
+    ).select("sample_rank", *INVALID_SAMPLE_COLUMNS)
+
+
+QUALITY_REQUIRED = layout.RECORD_COLUMNS[:10] + ["is_valid_candidate", "invalid_reason", "search_text"]
+
+
+def quality_report(records: DataFrame, top: int = 20) -> DataFrame:
+    """A data-quality report over records in long form, one row per entry:
+    ``section`` is 'metric' (counts), 'missing_column', 'top_section_number',
+    'top_title', 'top_invalid_reason', 'duplicate_part' or 'invalid_row';
+    ``item_rank`` orders entries within a section."""
+    spark = records.sparkSession
+    schema = "section string, item_rank int, name string, value string, entry_count bigint"
+    missing = [c for c in QUALITY_REQUIRED if c not in records.columns]
+    pieces = [spark.createDataFrame([("missing_column", i + 1, c, None, None) for i, c in enumerate(missing)], schema)]
+    valid = F.col("is_valid_candidate") == "true"
+    key = F.col("part_number_normalized")
+    has_key = F.trim(key) != ""
+    metrics = records.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(valid).alias("valid_count"),
+        F.count_if(F.col("is_valid_candidate") == "false").alias("invalid_count"),
+        F.count_distinct(F.when(valid & has_key, key)).alias("unique_valid_part_numbers"),
+        (F.count_if(valid & has_key) - F.count_distinct(F.when(valid & has_key, key))).alias("duplicate_valid_part_numbers"),
+        F.count_if(F.trim(F.col("search_text")) == "").alias("empty_search_text"),
+    )
+    names = ["row_count", "valid_count", "invalid_count", "unique_valid_part_numbers", "duplicate_valid_part_numbers",
+             "empty_search_text"]
+    pieces.append(metrics.select(F.inline(F.array(*[
+        F.struct(F.lit("metric").alias("section"), F.lit(i + 1).alias("item_rank"), F.lit(n).alias("name"),
+                 F.lit(None).cast("string").alias("value"), F.col(n).cast("long").alias("entry_count"))
+        for i, n in enumerate(names)
+    ]))))
+    pieces.append(spark.createDataFrame([("metric", len(names) + 1, "column_count", None, len(records.columns))], schema))
+    for column in ["section_number", "title", "invalid_reason"]:
+        pieces.append(top_values(records, [column], top).select(
+            F.lit(f"top_{column}").alias("section"), F.col("value_rank").alias("item_rank"), F.lit(column).alias("name"),
+            "value", F.col("value_count").alias("entry_count")))
+    pieces.append(duplicate_part_samples(records).select(
+        F.lit("duplicate_part").alias("section"), ((F.col("sample_rank") - 1) * 100 + F.col("example_rank")).alias("item_rank"),
+        "part_number_normalized", F.to_json(F.struct(*EXAMPLE_COLUMNS)).alias("value"), "context_count"))
+    pieces.append(invalid_row_samples(records).select(
+        F.lit("invalid_row").alias("section"), "sample_rank", "part_number",
+        F.to_json(F.struct(*INVALID_SAMPLE_COLUMNS)).alias("value"), F.lit(None).cast("long")))
+    out = pieces[0]
+    for piece in pieces[1:]:
+        out = out.union(piece.toDF(*out.columns))
+    return out.select(*[F.col(c).cast(t) for c, t in
+                        [("section", "string"), ("item_rank", "int"), ("name", "string"), ("value", "string"), ("entry_count", "bigint")]])

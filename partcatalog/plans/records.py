@@ -129,3 +129,22 @@ def records_csv_roundtrip(spark: SparkSession, source_dir: str, csv_dir: str | N
     target = csv_dir or new_work_path(spark, "records-csv")
     file_io.write_records_csv(item_records(spark, source_dir), target)
     return file_io.read_records_csv(spark, target)
+
+
+def duplicate_part_samples(spark: SparkSession, source_dir: str, limit: int = 25) -> DataFrame:
+    """The most repeated normalized part numbers with their first rows."""
+    return rec.duplicate_part_samples(item_records(spark, source_dir), limit)
+
+
+def invalid_row_samples(spark: SparkSession, source_dir: str, limit: int = 25) -> DataFrame:
+    """The first invalid records in source order."""
+    return rec.invalid_row_samples(item_records(spark, source_dir), limit)
+
+
+def quality_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The data-quality report over all item records, in long form; with
+    ``output_dir`` also written as JSON."""
+    report = rec.quality_report(item_records(spark, source_dir).drop("physical_row"))
+    if output_dir is not None:
+        file_io.write_report(report, output_dir)
+    return report

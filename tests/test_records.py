@@ -115,3 +115,18 @@ def test_preview_and_census(spark):
     assert len(preview.sample_rows) == 3 and preview.sample_rows[0]["Part #"] == "9790"
     census = sheets.header_census(layouts).first()
     assert census.workbook_count == 1 and census.missing_required == [] and census.unknown_headers == []
+
+
+def test_duplicate_and_invalid_samples_and_quality_report(spark):
+    rows = [HEADERS_F1[:6]] + [["1", "1", "T", f"D{i}", "x", "P-1" if i % 2 else "N/A"] for i in range(7)]
+    records = build(spark, grid(spark, "dups.xlsx", rows))
+    samples = rec.duplicate_part_samples(records, limit=5, examples=2).orderBy("sample_rank", "example_rank").collect()
+    assert [(s.sample_rank, s.part_number_normalized, s.context_count, s.example_rank, s.source_row_number) for s in samples] == [
+        (1, "N/A", 4, 1, "2"), (1, "N/A", 4, 2, "4"), (2, "P-1", 3, 1, "3"), (2, "P-1", 3, 2, "5"),
+    ]
+    invalid = rec.invalid_row_samples(records, limit=2).orderBy("sample_rank").collect()
+    assert [r.source_row_number for r in invalid] == ["2", "4"]
+    report = {(r.section, r.name): r.entry_count for r in rec.quality_report(records.drop("physical_row")).collect()
+              if r.section == "metric"}
+    assert report[("metric", "row_count")] == 7 and report[("metric", "valid_count")] == 3
+    assert report[("metric", "unique_valid_part_numbers")] == 1 and report[("metric", "duplicate_valid_part_numbers")] == 2
