@@ -289,23 +289,86 @@ def append_versions(
 
 # -- the catalog a source folder yields, built once per session -------------------
 _PUBLISHED: dict[tuple[str, str], str] = {}
+_CODE_DIGEST: list[str] = []
+
+
+def _code_digest() -> str:
+    """Digest of this package's source, so a catalog built by other code is
+    never reused."""
+    if not _CODE_DIGEST:
+        import hashlib
+
+        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        digest = hashlib.sha256()
+        for folder, _, names in sorted(os.walk(package)):
+            for name in sorted(n for n in names if n.endswith(".py")):
+                path = os.path.join(folder, name)
+                digest.update(os.path.relpath(path, package).encode())
+                with open(path, "rb") as f:
+                    digest.update(f.read())
+        _CODE_DIGEST.append(digest.hexdigest())
+    return _CODE_DIGEST[0]
+
+
+def _source_key(spark: SparkSession, source_dir: str) -> str:
+    """Identity of the inputs of a load: the source tables' paths, sizes and
+    modification times, plus the code digest."""
+    import hashlib
+
+    jvm = spark._jvm
+    parts = [_code_digest()]
+    for name in ("sheet_rows", "workbook_files"):
+        path = jvm.org.apache.hadoop.fs.Path(tables.table_path(source_dir, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        for status in fs.listStatus(path):
+            parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
+def _shared_catalogs(spark: SparkSession) -> str:
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    from partcatalog.session import checkpoint_dir
+
+    return f"{(base or checkpoint_dir(spark)).rstrip('/')}/partcatalog-catalogs"
+
+
+def _complete_catalog(spark: SparkSession, folder: str, key: str) -> str | None:
+    """A fully published catalog for ``key`` under ``folder`` (its load
+    report written last), if any."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
+        name = status.getPath().getName()
+        if not name.startswith(key + "-"):
+            continue
+        reports = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_reports/*/load_report/_SUCCESS"))
+        if reports:
+            return f"{folder}/{name}"
+    return None
 
 
 def published_catalog(spark: SparkSession, source_dir: str) -> CatalogStore:
     """The catalog ``load_catalog`` publishes for ``source_dir``.
 
-    Built on first use into a fresh folder under the shared work folder and
-    reused by later jobs of the same application.
+    Built on first use under the shared work folder and reused while the
+    source tables and the code are unchanged, by later jobs of the same
+    application and by other applications sharing that folder.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-    root = _PUBLISHED.get(key)
-    if root is not None:
-        store = CatalogStore(spark, root)
-        if store.version() > 0:
-            return store
-    root = new_work_path(spark, "catalog")
-    load_catalog_into(spark, source_dir, root)
-    _PUBLISHED[key] = root
+    memo = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    root = _PUBLISHED.get(memo)
+    if root is not None and CatalogStore(spark, root).version() > 0:
+        return CatalogStore(spark, root)
+    folder = _shared_catalogs(spark)
+    key = _source_key(spark, source_dir)
+    root = _complete_catalog(spark, folder, key)
+    if root is None:
+        import uuid
+
+        root = f"{folder}/{key}-{uuid.uuid4().hex[:8]}"
+        load_catalog_into(spark, source_dir, root)
+    _PUBLISHED[memo] = root
     return CatalogStore(spark, root)
 
 

@@ -7,7 +7,7 @@ order."""
 from __future__ import annotations
 
 from partcatalog import layout
-from partcatalog.plans.records_sql import ITEM_RECORDS_SQL, clean, normalized, placeholder
+from partcatalog.plans.records_sql import ITEM_RECORDS_SQL, clean, placeholder
 
 
 def key(expr: str) -> str:
