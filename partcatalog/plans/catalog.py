@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partcatalog import layout
-from partcatalog.functions.text import key_form
 from partcatalog.operators import audits
 from partcatalog.operators import records as rec
 from partcatalog.operators import tables as tb
@@ -375,7 +374,3 @@ def published_catalog(spark: SparkSession, source_dir: str) -> CatalogStore:
 def load_report(store: CatalogStore) -> DataFrame:
     """The load reports written under a catalog root."""
     return store.spark.read.schema(REPORT_SCHEMA).json(f"{store.root}/_reports/*/load_report")
-
-
-def family_key(col: str = "product_family"):
-    return key_form(F.col(col))
