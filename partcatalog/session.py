@@ -20,8 +20,11 @@ SESSION_DEFAULTS = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "partcatalog") -> SparkSession:
-    """A local session for tests and single-machine runs (web UI off)."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "partcatalog", extra: dict[str, str] | None = None
+) -> SparkSession:
+    """A local session for tests and single-machine runs (web UI off);
+    ``extra`` adds settings."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -31,7 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "partc
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in SESSION_DEFAULTS.items():
+    for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
