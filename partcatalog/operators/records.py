@@ -277,3 +277,31 @@ def quality_report(records: DataFrame, top: int = 20) -> DataFrame:
         out = out.union(piece.toDF(*out.columns))
     return out.select(*[F.col(c).cast(t) for c, t in
                         [("section", "string"), ("item_rank", "int"), ("name", "string"), ("value", "string"), ("entry_count", "bigint")]])
+
+
+SAMPLE_RECORD_COLUMNS = [
+    "source_row_number", "section_number", "title", "description", "part_number", "complete_assembly_number",
+    "is_valid_candidate", "invalid_reason", "search_text",
+]
+
+
+def build_report(records: DataFrame, sample_limit: int = 10) -> DataFrame:
+    """The build summary as one row: the counts of ``build_summary``, the
+    records per invalid reason (most frequent first) and the first
+    ``sample_limit`` records in source order (nine columns).  The reason
+    counts (at most three rows) and the sample (at most ``sample_limit``
+    rows) are small by construction and are assembled on the driver."""
+    spark = records.sparkSession
+    counts = build_summary(records).first().asDict()
+    reasons = sorted(
+        ((r.invalid_reason, r.record_count) for r in invalid_reason_counts(records).collect()),
+        key=lambda x: (-x[1], x[0]),
+    )
+    sample = records.orderBy(*source_order(records)).limit(sample_limit).select(*SAMPLE_RECORD_COLUMNS).collect()
+    schema = (
+        ", ".join(f"{c} bigint" for c in counts)
+        + ", invalid_reason_counts array<struct<invalid_reason:string,record_count:bigint>>"
+        + ", sample_records array<struct<" + ",".join(f"{c}:string" for c in SAMPLE_RECORD_COLUMNS) + ">>"
+    )
+    row = (*counts.values(), reasons, [tuple(r) for r in sample])
+    return spark.createDataFrame([row], schema)

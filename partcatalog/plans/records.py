@@ -44,13 +44,13 @@ def build_item_records(spark: SparkSession, source_dir: str, output_dir: str | N
 
     With ``output_dir``, also writes the records as a headered CSV folder
     (``records/``, the 27 columns in order) and the build summary as JSON
-    (``summary/``).
+    (``summary/``: counts, records per invalid reason, first records).
     """
     records = item_records(spark, source_dir)
     if output_dir is not None:
         records = records.persist()
         file_io.write_records_csv(records, f"{output_dir.rstrip('/')}/records")
-        file_io.write_report(rec.build_summary(records), f"{output_dir.rstrip('/')}/summary")
+        file_io.write_report(rec.build_report(records), f"{output_dir.rstrip('/')}/summary")
     return records
 
 

@@ -130,3 +130,21 @@ def test_duplicate_and_invalid_samples_and_quality_report(spark):
               if r.section == "metric"}
     assert report[("metric", "row_count")] == 7 and report[("metric", "valid_count")] == 3
     assert report[("metric", "unique_valid_part_numbers")] == 1 and report[("metric", "duplicate_valid_part_numbers")] == 2
+
+
+def test_build_outputs_written(spark, small_dir, scratch):
+    import json
+    import os
+
+    from partcatalog.plans.records import build_item_records
+    from partcatalog.sources.files import read_records_csv
+
+    out = os.path.join(scratch, "build")
+    records = build_item_records(spark, small_dir, output_dir=out)
+    back = read_records_csv(spark, os.path.join(out, "records"))
+    assert back.count() == records.count()
+    summary_file = [f for f in os.listdir(os.path.join(out, "summary")) if f.endswith(".json")][0]
+    summary = json.loads(open(os.path.join(out, "summary", summary_file)).readline())
+    assert summary["row_count"] == records.count()
+    assert len(summary["sample_records"]) == min(10, records.count())
+    assert sum(r["record_count"] for r in summary["invalid_reason_counts"]) == summary["invalid_count"]
