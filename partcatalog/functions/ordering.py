@@ -29,7 +29,7 @@ def number_in_order(
     group_by: Sequence[str] = (),
     order_by: Sequence[str],
     int_col: str,
-    bucket_rows: int = BUCKET_ROWS,
+    bucket_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row within ``group_by``,
     ordered by ``order_by`` and then by the integer column ``int_col``.
@@ -37,10 +37,11 @@ def number_in_order(
     ``order_by`` + ``int_col`` must be unique within a group.  With no
     ``group_by`` this gives dense ids from 1 over the whole table.
     """
+    bucket_rows = bucket_rows or BUCKET_ROWS
     bucket = "_pc_bucket"
     offset = "_pc_offset"
     count = "_pc_count"
-    keyed = df.withColumn(bucket, F.floor(F.col(int_col) / F.lit(bucket_rows)))
+    keyed = df.withColumn(bucket, F.expr(f"CAST(`{int_col}` AS BIGINT) div {int(bucket_rows)}"))
     bucket_keys = [*group_by, *order_by, bucket]
     counts = keyed.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias(count))
     running = Window.orderBy(*order_by, bucket).rowsBetween(Window.unboundedPreceding, -1)

@@ -148,3 +148,16 @@ def test_build_outputs_written(spark, small_dir, scratch):
     assert summary["row_count"] == records.count()
     assert len(summary["sample_records"]) == min(10, records.count())
     assert sum(r["record_count"] for r in summary["invalid_reason_counts"]) == summary["invalid_count"]
+
+
+def test_row_numbers_across_buckets(spark, monkeypatch):
+    from partcatalog.functions import ordering
+
+    monkeypatch.setattr(ordering, "BUCKET_ROWS", 4)
+    rows = [["Sheet #", "Section #", "Title", "Description", "Part #"]]
+    for n in range(2, 40):
+        rows.append([] if n % 7 == 0 else ["1", "1", "T", f"D{n}", f"P{n}"])
+    g = grid(spark, "long.xlsx", rows)
+    got = [(r.physical_row, r.source_row_number) for r in build(spark, g.unionAll(g)).orderBy("physical_row").collect()]
+    kept = [n for n in range(2, 40) if n % 7 != 0]
+    assert got == [(n, str(1 + i + 1)) for i, n in enumerate(kept)]
