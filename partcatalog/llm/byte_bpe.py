@@ -12,6 +12,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from partcatalog.llm.texts import Memo, ddl, id_and_text, record_batch
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MARKS = ".,;:!?#$%&*"
 WIDE_SPACE = re.compile(r"\s\s\s")
-# Pieces and pre-tokens remembered per Python worker (up to twice as many).
-MEMO_PIECES = 400_000
+# Pieces remembered per Python worker (up to twice as many).
+MEMO_PIECES = 500_000
 MASK = (1 << 64) - 1
 
 
@@ -83,10 +84,15 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.pairs = [self.ranks.get(bytes((a, b))) for a in range(256) for b in range(256)]
         self.hash = PerfectHash(list(self.ranks))
+        self.token_of = {rank: token for token, rank in self.ranks.items()}
         self.slots: list[tuple[bytes, int]] = [(b"", 0)] * len(self.ranks)
         for token, rank in self.ranks.items():
             self.slots[self.hash.slot(token)] = (token, rank)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that token ids stand for."""
+        return b"".join(map(self.token_of.__getitem__, ids.tolist()))
+
     def whole(self, piece: bytes) -> int | None:
         """The id of a pre-token that is a token itself."""
         token, rank = self.slots[self.hash.slot(piece)]
@@ -128,28 +134,30 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.split = regex.compile(PATTERN).findall
-        self.tokens = Memo(self._token, MEMO_PIECES)
         self.pieces = Memo(self._spaced, MEMO_PIECES)
 
-    def _token(self, token: str) -> bytes:
-        data = token.encode()
-        whole = self.vocabulary.whole(data)
-        return np.array([whole] if whole is not None else self.vocabulary.merge(data), "<i4").tobytes()
+    def _tokens(self, tokens: list[str]) -> bytes:
+        ids: list[int] = []
+        for data in map(str.encode, tokens):
+            whole = self.vocabulary.whole(data)
+            ids += self.vocabulary.merge(data) if whole is None else (whole,)
+        return pack(f"<{len(ids)}i", *ids)
 
     def _spaced(self, piece: str) -> bytes:
+        """Ids of a piece with the space before it."""
         letters = piece.rstrip(MARKS)
-        if letters.isalpha():  # one word, perhaps with marks after it
-            ids = self.tokens[" " + letters]
-            return ids + self.tokens[piece[len(letters) :]] if len(letters) < len(piece) else ids
-        return b"".join(map(self.tokens.__getitem__, self.split(" " + piece)))
+        if not letters.isalpha():
+            return self._tokens(self.split(" " + piece))
+        if len(letters) == len(piece):
+            return self._tokens([" " + piece])
+        return self.pieces[letters] + self._tokens([piece[len(letters) :]])
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text.  Pre-tokens start at single spaces, so the
         pieces between them are encoded apart; only runs of three or more white
         space characters could reach across, and such texts are split whole."""
         first, *rest = [text] if WIDE_SPACE.search(text) else text.split(" ")
-        head = map(self.tokens.__getitem__, self.split(first))
-        return np.frombuffer(b"".join((*head, *map(self.pieces.__getitem__, rest))), "<i4")
+        return np.frombuffer(self._tokens(self.split(first)) + b"".join(map(self.pieces.__getitem__, rest)), "<i4")
 
 
 def share_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -163,10 +171,11 @@ def _encoder(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
-def encode_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Broadcast, decode: bool = False) -> DataFrame:
     """``(doc_id, ids array<int>)`` of every whole text, without special
-    tokens.  Null and empty texts have no ids."""
-    columns = {"doc_id": "long", "ids": "array<int>"}
+    tokens.  Null and empty texts have no ids.  With ``decode``, the column
+    ``decoded`` holds the bytes that the ids stand for."""
+    columns = {"doc_id": "long", "ids": "array<int>"} | ({"decoded": "binary"} if decode else {})
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value)
@@ -174,19 +183,7 @@ def encode_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
             ids = [encoder.encode(text.as_py().decode()) for text in batch.column(1)]
             if ids:
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield record_batch(columns, [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))])
+                made = [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))]
+                yield record_batch(columns, made + [list(map(ranks.value.decode, ids))] * decode)
 
     return id_and_text(docs).mapInArrow(work, ddl(columns))
-
-
-def decode_documents(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
-    """``(doc_id, ids, decoded binary)``: the bytes that the ids stand for."""
-    columns = {"doc_id": "long", "ids": "array<int>", "decoded": "binary"}
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_of = {rank: token for token, rank in ranks.value.ranks.items()}.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(token_of, ids.as_py())) for ids in batch.column(1)]
-            yield record_batch(columns, [batch.column(0), batch.column(1), texts])
-
-    return encoded.select("doc_id", "ids").mapInArrow(work, ddl(columns))

@@ -80,9 +80,9 @@ def byte_token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts and digests of every document's byte-level token ids, and of
     the text decoded from them."""
     ranks = byte_bpe.share_ranks(spark, tokenizer_file(BYTE_RANKS))
-    encoded = byte_bpe.encode_documents(read_table(spark, source_dir, "documents"), ranks)
+    encoded = byte_bpe.encode_documents(read_table(spark, source_dir, "documents"), ranks, decode=True)
     listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
-    return byte_bpe.decode_documents(encoded, ranks).select(
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
