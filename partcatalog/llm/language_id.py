@@ -22,6 +22,8 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 2000
 PROFILE_SIZE = 400
 DOCUMENT_SIZE = 300
+# Stands for what separates words; no letter has this code point.
+BREAK = 1
 # Code points per step; bounds memory for long texts.
 STEP = 1 << 20
 
@@ -36,15 +38,15 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams (1 to 3 characters of lower-cased words, a word's ends
     marked) as integers, and their counts.  No letters: none."""
     codes = np.frombuffer((" " + text.lower() + " ").encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    codes = np.where(letters()[codes], codes, 0)
-    codes = codes[np.concatenate(([True], (codes[1:] != 0) | (codes[:-1] != 0)))]
+    codes = np.where(letters()[codes], codes, BREAK)
+    codes = codes[np.concatenate(([True], (codes[1:] != BREAK) | (codes[:-1] != BREAK)))]
     found, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for i in range(0, len(codes) - 1, STEP):
         part = codes[i : i + STEP + 2]
         own = part[:STEP]
         two = (own[: len(part) - 1] << 21) | part[1 : len(own) + 1]
         three = (two[: len(part) - 2] << 21) | part[2 : len(two) + 2]
-        grams = np.concatenate((own[own != 0], two, three[(three >> 21) & 0x1FFFFF != 0]))
+        grams = np.concatenate((own[own != BREAK], two, three[(three >> 21) & 0x1FFFFF != BREAK]))
         new, n = np.unique(grams, return_counts=True)
         found, where = np.unique(np.concatenate((found, new)), return_inverse=True)
         counts = np.bincount(where, np.concatenate((counts, n)), len(found)).astype(np.int64)
@@ -54,8 +56,6 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 def top_ngrams(text: str, size: int) -> np.ndarray:
     """The most frequent n-grams of a text in order; ties to the smaller code."""
     found, counts = ngrams(text)
-    if not len(found) or found[-1] == 0:
-        return np.zeros(0, np.int64)
     return found[np.argsort(-counts, kind="stable")[:size]]
 
 

@@ -24,9 +24,9 @@ WINDOW = 4096
 # Cost of a cut in padding tokens: at a sentence end, and inside a sentence.
 SENTENCE_COST = 16
 INNER_COST = 64
-# Without a document or sentence end for this many tokens, windows may also end
-# inside the sentence, at steps of this length.
-LONG_SENTENCE = 512
+# Without a document or sentence end for this part of a window, windows may also
+# end inside the sentence, at steps of this length.
+INNER_PART = 8
 # Tokens that are planned at once.
 BLOCK_TOKENS = 1 << 20
 PIECE = {
@@ -64,13 +64,13 @@ def choose_cuts(places: list[int], costs: list[int], window: int) -> list[int]:
     return cuts[::-1]
 
 
-def cut_places(ids: np.ndarray, doc_ends: np.ndarray, sentence_ids: np.ndarray) -> tuple[list[int], list[int]]:
-    """Places where a window may end, with their costs."""
+def cut_places(ids: np.ndarray, doc_ends: np.ndarray, sentence_ids: np.ndarray, longest: int) -> tuple[list[int], list[int]]:
+    """Places where a window may end, with their costs, at most ``longest`` apart."""
     sentences = np.flatnonzero(sentence_ids[ids]) + 1
     places = np.unique(np.concatenate(([0], sentences, doc_ends, [len(ids)])))
     gaps = np.diff(places)
-    long = np.flatnonzero(gaps > LONG_SENTENCE)
-    inner = [np.arange(places[i] + LONG_SENTENCE, places[i + 1], LONG_SENTENCE) for i in long]
+    long = np.flatnonzero(gaps > longest)
+    inner = [np.arange(places[i] + longest, places[i + 1], longest) for i in long]
     inner = np.concatenate(inner) if inner else np.zeros(0, np.int64)
     places = np.sort(np.concatenate((places, inner)))
     costs = np.full(len(places), SENTENCE_COST)
@@ -105,7 +105,7 @@ class Packer:
             return
         rest = [ids[done:] for _, done, ids in self.docs]
         doc_ends = np.cumsum([len(r) for r in rest])
-        places, costs = cut_places(np.concatenate(rest), doc_ends, self.sentence_ids)
+        places, costs = cut_places(np.concatenate(rest), doc_ends, self.sentence_ids, max(1, self.window // INNER_PART))
         cuts = choose_cuts(places, costs, self.window)
         total = cuts.pop()
         begin = cuts[-1] if cuts else 0

@@ -249,7 +249,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``begin`` and ``end`` are bytes of the UTF-8 text, ``first_*`` the same
     passage in the earlier document.  A-Z count as a-z.  Rows with a null
     doc_id, null or short texts and repeats inside one document give no rows;
-    copies of a whole document are one passage.
+    copies of a whole document are one passage.  A passage that mostly repeats
+    itself, such as one word over and over, has too few seeds to be found.
     """
     texts = id_and_text(docs).where("doc_id is not null")
     seeds = texts.mapInArrow(_seed_batches, ddl(SEED)).repartition("deal").sortWithinPartitions("deal", "doc_id")
