@@ -52,7 +52,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     Each document is its token ids and ``end_id``; a null text is only
     ``end_id``.  Null doc_ids come first and are stored as the smallest 64-bit
-    integer; equal doc_ids are ordered by text.  A retried task writes the same
+    integer; equal doc_ids are ordered by a hash of the text.  A retried task writes the same
     bytes again and renames its finished files into place.
     """
     spark = docs.sparkSession
@@ -81,7 +81,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             os.replace(f"{draft}.{kind_of_file}", f"{base}.{kind_of_file}")
         yield record_batch(PART, [[part], [len(sizes)], [sum(sizes)]])
 
-    ordered = id_and_text(docs).repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Range bounds come from a sample of the keys, so a hash stands for the text.
+    order = ("doc_id", F.xxhash64("text"), "text")
+    ordered = id_and_text(docs).repartitionByRange(*order[:2]).sortWithinPartitions(*order)
     parts = sorted(ordered.mapInArrow(work, ddl(PART)).collect())  # one row per file
     bases = [0, *accumulate(p.tokens for p in parts)]
     index = {"dtype": kind, "parts": [{"part": p.part, "documents": p.documents, "base": b} for p, b in zip(parts, bases, strict=False)]}
