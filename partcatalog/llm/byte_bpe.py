@@ -147,7 +147,10 @@ class Encoder:
         """Ids of a piece with the space before it."""
         letters = piece.rstrip(MARKS)
         if not letters.isalpha():
-            return self._tokens(self.split(" " + piece))
+            first, *rest = self.split(" " + piece)
+            if first[1:].isalpha():  # a word that goes on after a line end or a mark
+                return self.pieces[first[1:]] + self._tokens(rest)
+            return self._tokens([first, *rest])
         if len(letters) == len(piece):
             return self._tokens([" " + piece])
         return self.pieces[letters] + self._tokens([piece[len(letters) :]])
