@@ -29,12 +29,13 @@ def number_in_order(
     group_by: Sequence[str] = (),
     order_by: Sequence[str],
     int_col: str,
+    then_by: Sequence[str] = (),
     bucket_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row within ``group_by``,
-    ordered by ``order_by`` and then by the integer column ``int_col``.
+    ordered by ``order_by``, the integer column ``int_col`` and ``then_by``.
 
-    ``order_by`` + ``int_col`` must be unique within a group.  With no
+    These columns together must be unique within a group.  With no
     ``group_by`` this gives dense ids from 1 over the whole table.
     """
     bucket_rows = bucket_rows or BUCKET_ROWS
@@ -50,7 +51,7 @@ def number_in_order(
             Window.unboundedPreceding, -1
         )
     offsets = counts.withColumn(offset, F.coalesce(F.sum(count).over(running), F.lit(0))).drop(count)
-    inner = Window.partitionBy(*bucket_keys).orderBy(int_col)
+    inner = Window.partitionBy(*bucket_keys).orderBy(int_col, *then_by)
     return (
         keyed.join(offsets, bucket_keys, "inner")
         .withColumn(out_col, (F.col(offset) + F.row_number().over(inner)).cast("long"))

@@ -158,7 +158,7 @@ COLUMN_RULES: dict[str, dict[str, tuple[bool, int | None]]] = {
         "child_part_id": (True, None), "parent_pricebook_item_id": (False, None),
         "child_pricebook_item_id": (False, None), "relationship_type_code": (True, 100),
         "relationship_source": (True, 100), "source_sheet": (False, 255), "source_row_number": (False, None),
-        "confidence_level": (True, 50), "is_verified": (True, None),
+        "confidence_level": (True, 50), "is_verified": (True, None), "created_at": (True, None),
     },
     "domain_synonyms": {
         "synonym_id": (True, None), "term": (True, 100), "term_normalized": (True, 100), "canonical_term": (True, 100),
@@ -173,8 +173,13 @@ COLUMN_RULES: dict[str, dict[str, tuple[bool, int | None]]] = {
 }
 
 
-def _key_text(cols: list[str]) -> Column:
-    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+def _key_values(cols: list[str]) -> Column:
+    return F.array(*[F.col(c).cast("string") for c in cols])
+
+
+def _key_text(values: Column) -> Column:
+    """Key values as readable text; keys are never compared in this form."""
+    return F.concat_ws("|", F.transform(values, lambda v: F.coalesce(v, F.lit(""))))
 
 
 def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
@@ -207,20 +212,22 @@ def audit_unique_keys(catalog: dict[str, DataFrame], only: set[str] | None = Non
             continue
         keys = [
             F.when(F.coalesce(F.expr(row_filter), F.lit(False)) if row_filter else F.lit(True),
-                   F.struct(F.lit(name).alias("constraint_name"), _key_text(cols).alias("key_value")))
+                   F.struct(F.lit(name).alias("constraint_name"), _key_values(cols).alias("key")))
             for t, name, cols, row_filter in checks
             if t == table
         ]
         frames.append(
             catalog[table]
             .select(F.explode(F.filter(F.array(*keys), lambda k: k.isNotNull())).alias("k"))
-            .select(F.lit(table).alias("table_name"), "k.constraint_name", "k.key_value")
+            .select(F.lit(table).alias("table_name"), "k.constraint_name", "k.key")
         )
-    long = _union(frames, empty.drop("row_count"))
-    return (
-        long.groupBy("table_name", "constraint_name", "key_value")
-        .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-        .where(F.col("row_count") > 1)
+    if not frames:
+        return empty
+    counted = reduce(DataFrame.unionByName, frames).groupBy("table_name", "constraint_name", "key").agg(
+        F.count(F.lit(1)).cast("long").alias("row_count")
+    )
+    return counted.where(F.col("row_count") > 1).select(
+        "table_name", "constraint_name", _key_text(F.col("key")).alias("key_value"), "row_count"
     )
 
 
@@ -228,11 +235,12 @@ def audit_foreign_keys(catalog: dict[str, DataFrame], only: set[str] | None = No
     """Child rows whose non-null reference has no parent row.  ``only``
     restricts the audit to keys whose child or parent is one of those tables.
 
-    All references and all parent keys are stacked into two long tables and
-    checked with one anti join on (parent table, key)."""
+    All references and all parent keys are stacked into two long tables.
+    Distinct references are checked with one anti join on (parent table, key),
+    and only missing ones are joined back to their rows."""
     spark = next(iter(catalog.values())).sparkSession
     empty = spark.createDataFrame([], "table_name string, constraint_name string, child_id string, missing_value string")
-    refs, parents = [], []
+    refs, parents = [], {}
     for child, name, col, parent, parent_col in FOREIGN_KEYS:
         if only is not None and child not in only and parent not in only:
             continue
@@ -241,21 +249,20 @@ def audit_foreign_keys(catalog: dict[str, DataFrame], only: set[str] | None = No
             catalog[child].where(F.col(col).isNotNull()).select(
                 F.lit(child).alias("table_name"),
                 F.lit(name).alias("constraint_name"),
-                _key_text(pk).alias("child_id"),
+                _key_text(_key_values(pk)).alias("child_id"),
                 F.lit(parent).alias("parent_table"),
                 F.col(col).cast("string").alias("missing_value"),
             )
         )
-        parents.append(
-            catalog[parent].select(
-                F.lit(parent).alias("parent_table"), F.col(parent_col).cast("string").alias("missing_value")
-            )
+        parents[parent] = catalog[parent].select(
+            F.lit(parent).alias("parent_table"), F.col(parent_col).cast("string").alias("missing_value")
         )
     if not refs:
         return empty
     all_refs = reduce(DataFrame.unionByName, refs)
-    all_parents = reduce(DataFrame.unionByName, parents).distinct()
-    return all_refs.join(all_parents, ["parent_table", "missing_value"], "left_anti").select(
+    keys = ["parent_table", "missing_value"]
+    missing = all_refs.select(*keys).distinct().join(reduce(DataFrame.unionByName, parents.values()), keys, "left_anti")
+    return all_refs.join(missing, keys).select(
         "table_name", "constraint_name", "child_id", "missing_value"
     )
 
@@ -279,7 +286,7 @@ def audit_row_rules(catalog: dict[str, DataFrame], only: set[str] | None = None)
         broken = F.array(*[F.when(~F.coalesce(rule, F.lit(True)), F.lit(name)) for name, rule in rules])
         frames.append(
             df.select(
-                _key_text(PRIMARY_KEYS[table]).alias("row_id"),
+                _key_text(_key_values(PRIMARY_KEYS[table])).alias("row_id"),
                 F.explode(F.filter(broken, lambda r: r.isNotNull())).alias("rule_name"),
             ).select(F.lit(table).alias("table_name"), "rule_name", "row_id")
         )

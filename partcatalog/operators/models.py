@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partcatalog.functions.text import normalize_part_number
+from partcatalog.functions.times import utc_instant
 
 
 def _target_rate(train: DataFrame, key: str, prior: float, weight: float = 5.0) -> DataFrame:
@@ -69,7 +70,7 @@ def acceptance_model(feedback: DataFrame, cutoff: str) -> DataFrame:
     """Train on labeled feedback before ``cutoff`` and score labeled feedback
     on or after it (see ``fit_acceptance``)."""
     labeled = labeled_feedback(feedback)
-    at = F.to_timestamp(F.lit(cutoff))
+    at = utc_instant(cutoff)
     score = fit_acceptance(labeled.where(F.col("feedback_at") < at))
     return score(labeled.where(F.col("feedback_at") >= at)).select("feedback_id", "acceptance_probability")
 
@@ -80,8 +81,8 @@ def tool_family_model(lines: DataFrame, test_modulus: int = 5) -> DataFrame:
 
     A quote line names its tool in a phrase of two or more words ("section
     mill", "short catch overshot"), while part numbers and quantities are
-    noise, so the features are counts of adjacent word pairs of the letters
-    in the text.  A multinomial logistic regression maps them to a family;
+    noise, so the features are hashed counts of adjacent word pairs of the
+    letters in the text.  A multinomial logistic regression maps them to a family;
     predictions are families seen in training.
     """
     data = lines.select("golden_id", F.coalesce(F.col("rfq_text"), F.lit("")).alias("text"), "expected_tool_family")
@@ -91,7 +92,7 @@ def tool_family_model(lines: DataFrame, test_modulus: int = 5) -> DataFrame:
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        CountVectorizer(inputCol="pairs", outputCol="features"),
+        HashingTF(inputCol="pairs", outputCol="features"),
         LogisticRegression(maxIter=200, regParam=0.001, family="multinomial"),
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(train))

@@ -238,11 +238,15 @@ def quality_report(records: DataFrame, top: int = 20) -> DataFrame:
     """A data-quality report over records in long form, one row per entry:
     ``section`` is 'metric' (counts), 'missing_column', 'top_section_number',
     'top_title', 'top_invalid_reason', 'duplicate_part' or 'invalid_row';
-    ``item_rank`` orders entries within a section."""
+    ``item_rank`` orders entries within a section.  Missing columns are listed;
+    counts that need one are null and lists that need one are empty."""
     spark = records.sparkSession
     schema = "section string, item_rank int, name string, value string, entry_count bigint"
     missing = [c for c in QUALITY_REQUIRED if c not in records.columns]
     pieces = [spark.createDataFrame([("missing_column", i + 1, c, None, None) for i, c in enumerate(missing)], schema)]
+    column_count = len(records.columns)
+    absent = [c for c in layout.RECORD_COLUMNS if c not in records.columns]
+    records = records.withColumns({c: F.lit(None).cast("string") for c in absent})
     valid = F.col("is_valid_candidate") == "true"
     key = F.col("part_number_normalized")
     has_key = F.trim(key) != ""
@@ -254,14 +258,15 @@ def quality_report(records: DataFrame, top: int = 20) -> DataFrame:
         (F.count_if(valid & has_key) - F.count_distinct(F.when(valid & has_key, key))).alias("duplicate_valid_part_numbers"),
         F.count_if(F.trim(F.col("search_text")) == "").alias("empty_search_text"),
     )
-    names = ["row_count", "valid_count", "invalid_count", "unique_valid_part_numbers", "duplicate_valid_part_numbers",
-             "empty_search_text"]
+    flag, number = "is_valid_candidate", "part_number_normalized"
+    names = {"row_count": [], "valid_count": [flag], "invalid_count": [flag], "unique_valid_part_numbers": [flag, number],
+             "duplicate_valid_part_numbers": [flag, number], "empty_search_text": ["search_text"]}
     pieces.append(metrics.select(F.inline(F.array(*[
         F.struct(F.lit("metric").alias("section"), F.lit(i + 1).alias("item_rank"), F.lit(n).alias("name"),
-                 F.lit(None).cast("string").alias("value"), F.col(n).cast("long").alias("entry_count"))
-        for i, n in enumerate(names)
+                 F.lit(None).cast("string").alias("value"), (F.lit(None) if set(needed) & set(absent) else F.col(n)).cast("long").alias("entry_count"))
+        for i, (n, needed) in enumerate(names.items())
     ]))))
-    pieces.append(spark.createDataFrame([("metric", len(names) + 1, "column_count", None, len(records.columns))], schema))
+    pieces.append(spark.createDataFrame([("metric", len(names) + 1, "column_count", None, column_count)], schema))
     for column in ["section_number", "title", "invalid_reason"]:
         pieces.append(top_values(records, [column], top).select(
             F.lit(f"top_{column}").alias("section"), F.col("value_rank").alias("item_rank"), F.lit(column).alias("name"),

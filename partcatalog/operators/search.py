@@ -4,8 +4,10 @@ requests in one job.
 
 Requests that share a query key and switches get the same ranked answer, so
 ranking runs once per distinct (key, include_invalid, active_only) and the
-ranked hits are joined back to the requests.  Ranking keeps at most 500 rows
-per key with a literal limit, which Spark applies before the shuffle.
+ranked hits are joined back to the requests.  Items are matched and ranked on
+a few narrow columns; texts and section data are joined to ranked items only.
+Ranking keeps at most 500 rows per key with a literal limit, which Spark
+applies before the shuffle.
 """
 
 from __future__ import annotations
@@ -40,9 +42,10 @@ HIT_COLUMNS = [
 SIGNATURE = ["query_key", "effective_include_invalid", "effective_active_only"]
 
 
-def item_context(catalog: dict[str, DataFrame]) -> DataFrame:
+def item_context(catalog: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
     """Every item with its part, version, section and search-text preview:
-    inner joins to parts and versions, left joins to sections and the index."""
+    inner joins to parts and versions, left joins to sections and the index.
+    ``keep`` names further columns of the items."""
     items = catalog["pricebook_items"]
     parts = catalog["parts"].select("part_id", "part_number", "part_number_normalized")
     versions = catalog["pricebook_versions"].select(
@@ -60,10 +63,22 @@ def item_context(catalog: dict[str, DataFrame]) -> DataFrame:
         .join(versions, "pricebook_version_id", "inner")
         .join(sections, "section_id", "left")
         .join(index, "pricebook_item_id", "left")
-        .select(*HIT_COLUMNS, "is_active", "version_created_at")
+        .select(*keep, *HIT_COLUMNS, "is_active", "version_created_at")
     )
 
 
+def match_keys(catalog: dict[str, DataFrame]) -> DataFrame:
+    """What matching and ranking need to know of every item."""
+    versions = catalog["pricebook_versions"].select(
+        "pricebook_version_id", "is_active", F.col("created_at").alias("version_created_at")
+    )
+    parts = catalog["parts"].select("part_id", F.col("part_number_normalized").alias("part_key"))
+    items = catalog["pricebook_items"].select(
+        "pricebook_item_id", "part_id", "pricebook_version_id", "is_valid_candidate", "complete_assembly_number"
+    )
+    return items.join(parts, "part_id").join(versions, "pricebook_version_id").drop("part_id", "pricebook_version_id")
+
+
 def lookup_intake(lookups: DataFrame, brand_words: list[str] | None = None) -> DataFrame:
     """Validate lookup requests (retries already removed): normalized kind
     and query key, defaults applied, and a status of ``unknown_kind``,
@@ -122,24 +137,51 @@ def _hit_order(extra: list[Column] | None = None) -> list[Column]:
     ]
 
 
-def _answer(accepted: DataFrame, ranked: DataFrame, extra: list[str]) -> DataFrame:
-    """Join ranked hits per signature back to each request, keeping ranks up
-    to the request's limit."""
+def _signatures(accepted: DataFrame) -> DataFrame:
+    """Distinct keys and switches, with the largest limit asked for."""
+    return accepted.groupBy(*SIGNATURE).agg(F.max("effective_limit").alias("largest_limit"))
+
+
+def _answer(
+    catalog: dict[str, DataFrame], accepted: DataFrame, hits: DataFrame, order: list[Column], extra: list[str]
+) -> DataFrame:
+    """Rank the hits of each signature, join the hit columns to the ranked
+    items and hand them to every request, up to the request's limit."""
+    ranked = top_k_per_group(hits, SIGNATURE, order, layout.MAX_RESULT_LIMIT).where(
+        F.col("result_rank") <= F.col("largest_limit")
+    ).select(*SIGNATURE, "pricebook_item_id", "result_rank", *extra)
+    items = ranked.join(catalog["pricebook_items"], "pricebook_item_id")
+    context = item_context({**catalog, "pricebook_items": items}, keep=(*SIGNATURE, "result_rank", *extra))
     return (
         accepted.select("lookup_id", "effective_limit", *SIGNATURE)
-        .join(ranked, SIGNATURE, "inner")
+        .join(context, SIGNATURE, "inner")
         .where(F.col("result_rank") <= F.col("effective_limit"))
         .select("lookup_id", F.col("result_rank").cast("int"), *HIT_COLUMNS, *extra)
     )
 
 
-def exact_lookup(context: DataFrame, accepted: DataFrame) -> DataFrame:
+def exact_lookup(catalog: dict[str, DataFrame], accepted: DataFrame) -> DataFrame:
     """Ranked catalog occurrences of each accepted part lookup's key: valid
     first, newer version, lower item id; at most the request's limit."""
-    signatures = accepted.select(*SIGNATURE).distinct()
-    hits = _scoped(signatures.join(context, context.part_number_normalized == signatures.query_key, "inner"))
-    ranked = top_k_per_group(hits, SIGNATURE, _hit_order(), layout.MAX_RESULT_LIMIT)
-    return _answer(accepted, ranked, [])
+    keys = match_keys(catalog)
+    signatures = _signatures(accepted)
+    hits = _scoped(signatures.join(keys, keys.part_key == signatures.query_key, "inner"))
+    return _answer(catalog, accepted, hits, _hit_order(), [])
+
+
+def answered(catalog: dict[str, DataFrame], accepted: DataFrame) -> DataFrame:
+    """``lookup_id`` of the accepted lookups of either kind that have a hit."""
+    keys = match_keys(catalog)
+    flags = ["is_valid_candidate", "is_active"]
+    parts = keys.select(F.col("part_key").alias("query_key"), *flags).distinct()
+    assemblies = keys.select(assembly_key(F.col("complete_assembly_number")).alias("k"), *flags).where("k != ''").distinct()
+    asked = accepted.select("kind", *SIGNATURE).distinct()
+    exact = _scoped(asked.where("kind = 'part'").join(parts, "query_key"))
+    by_assembly = asked.where("kind = 'assembly'")
+    matches = assembly_matches(assemblies.select("k").distinct(), by_assembly.select(F.col("query_key").alias("q")).distinct())
+    contained = _scoped(by_assembly.join(matches.withColumnRenamed("q", "query_key"), "query_key").join(assemblies, "k"))
+    found = exact.select("kind", *SIGNATURE).unionByName(contained.select("kind", *SIGNATURE))
+    return accepted.join(found, ["kind", *SIGNATURE], "left_semi").select("lookup_id")
 
 
 def assembly_matches(keys: DataFrame, queries: DataFrame) -> DataFrame:
@@ -173,22 +215,36 @@ def assembly_matches(keys: DataFrame, queries: DataFrame) -> DataFrame:
     return exact.unionByName(prefixed).unionByName(contained).groupBy("k", "q").agg(F.min("rank").alias("rank"))
 
 
-def assembly_lookup(context: DataFrame, accepted: DataFrame) -> DataFrame:
+def assembly_lookup(catalog: dict[str, DataFrame], accepted: DataFrame) -> DataFrame:
     """Catalog items whose complete assembly number matches each accepted
     assembly lookup, ranked by match rank, then as exact lookups."""
-    signatures = accepted.select(*SIGNATURE).distinct()
-    keyed = context.withColumn("k", assembly_key(F.col("complete_assembly_number"))).where(
-        F.col("k").isNotNull() & (F.col("k") != "")
-    )
-    keys = keyed.select("k").distinct()
-    queries = signatures.select(F.col("query_key").alias("q")).distinct()
-    matches = assembly_matches(keys, queries)
+    signatures = _signatures(accepted)
+    keyed = match_keys(catalog).withColumn("k", assembly_key(F.col("complete_assembly_number"))).where("k != ''")
+    matches = assembly_matches(keyed.select("k").distinct(), signatures.select(F.col("query_key").alias("q")).distinct())
     hits = _scoped(
         signatures.join(matches, signatures.query_key == matches.q, "inner").join(keyed, "k", "inner")
     ).withColumn("assembly_match_rank", F.col("rank").cast("int")).withColumn(
         "matched_assembly_number_normalized", F.col("query_key")
     )
-    ranked = top_k_per_group(
-        hits, SIGNATURE, _hit_order([F.col("assembly_match_rank").asc()]), layout.MAX_RESULT_LIMIT
+    return _answer(
+        catalog, accepted, hits, _hit_order([F.col("assembly_match_rank").asc()]),
+        ["matched_assembly_number_normalized", "assembly_match_rank"],
     )
-    return _answer(accepted, ranked, ["matched_assembly_number_normalized", "assembly_match_rank"])
+
+
+def single_lookup(
+    catalog: dict[str, DataFrame], part_number: str | None, include_invalid: bool = False, active_only: bool = True,
+    limit: int = layout.DEFAULT_RESULT_LIMIT,
+) -> DataFrame:
+    """The ranked hits of one part number.  A blank number and a limit outside
+    1 to 500 raise ``ValueError``; an unknown number gives no rows."""
+    if not 1 <= limit <= layout.MAX_RESULT_LIMIT:
+        raise ValueError(f"limit must be between 1 and {layout.MAX_RESULT_LIMIT}, not {limit}")
+    spark = catalog["parts"].sparkSession
+    asked = spark.createDataFrame(
+        [(0, part_number, limit, include_invalid, active_only)],
+        "lookup_id bigint, text string, effective_limit int, effective_include_invalid boolean, effective_active_only boolean",
+    ).withColumn("query_key", normalize_part_number(F.col("text")))
+    if not asked.first().query_key:
+        raise ValueError("part number is blank")
+    return exact_lookup(catalog, asked).drop("lookup_id")

@@ -8,12 +8,14 @@ DataFrame transformations keyed by workbook.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partcatalog import layout
 from partcatalog.functions.names import unique_header_names
-from partcatalog.functions.ordering import number_in_order, top_k_per_group
+from partcatalog.functions.ordering import top_k_per_group
 from partcatalog.functions.text import WHITESPACE_CLASS, clean_cells, clean_text
 
 
@@ -109,22 +111,25 @@ def kept_data_rows(grid: DataFrame, layouts: DataFrame) -> DataFrame:
     """Rows below each header with at least one non-empty cleaned cell, exact
     copies counted once, numbered: ``source_row_number`` = header row + rank
     among kept rows.  Cells stay as delivered; ``value_at`` cleans the ones
-    a job reads."""
-    below = (
+    a job reads.
+
+    The window over a sheet is bounded: the file format allows 1,048,576 rows.
+    """
+    in_sheet = Window.partitionBy("source_workbook", "source_sheet").orderBy("physical_row")
+    return (
         grid.where(has_content(F.col("cells")))
-        .dropDuplicates(["source_workbook", "source_sheet", "physical_row"])
         .join(
             layouts.select("source_workbook", "header_row", "names", "positions", "width"),
             "source_workbook",
             "inner",
         )
         .where(F.col("physical_row") > F.col("header_row"))
-    )
-    ranked = number_in_order(
-        below, "kept_rank", group_by=["source_workbook", "source_sheet"], order_by=[], int_col="physical_row"
-    )
-    return ranked.withColumn("source_row_number", (F.col("header_row") + F.col("kept_rank")).cast("int")).drop(
-        "kept_rank"
+        .withColumns({
+            "source_row_number": (F.col("header_row") + F.dense_rank().over(in_sheet)).cast("int"),
+            "copy": F.lag("physical_row").over(in_sheet).eqNullSafe(F.col("physical_row")),
+        })
+        .where(~F.col("copy"))
+        .drop("copy")
     )
 
 
@@ -179,31 +184,32 @@ def header_census(layouts: DataFrame) -> DataFrame:
     )
 
 
-def sheet_previews(layouts: DataFrame, rows: DataFrame, sample_limit: int = 10, sample_columns: int = 11) -> DataFrame:
-    """Per workbook: header row, kept-row count, column names (plus the two
+def sheet_previews(layouts: DataFrame, rows: DataFrame, sample_limit: int = 10) -> DataFrame:
+    """Per workbook: header row, kept-row count, column names (after the two
     lineage columns), required headers present and missing, non-empty counts
-    of the important headers present, and the first kept rows as maps."""
+    of the important headers present, and the first kept rows as maps of the
+    lineage columns and the leading important headers."""
     header_of = dict(layout.HEADER_COLUMNS)
-    fills = [
-        F.count_if(value_at(F.col("positions")[header_of[h]]) != "").alias(f"fill_{i}")
-        for i, h in enumerate(layout.IMPORTANT_HEADERS)
-    ]
-    counts = rows.groupBy("source_workbook").agg(F.count(F.lit(1)).alias("row_count"), *fills)
 
-    columns = F.concat(F.col("names"), F.array(F.lit("source_sheet"), F.lit("source_row_number")))
-    sample_names = F.slice(columns, 1, sample_columns)
-    sample_values = F.transform(
-        sample_names,
-        lambda n, i: F.when(i < F.col("width"), clean_text(F.get(F.col("cells"), i)))
-        .when(i == F.col("width"), F.col("source_sheet"))
-        .otherwise(F.col("source_row_number").cast("string")),
+    def present(headers: list[str], value: Callable[[str], Column], kind: str) -> Column:
+        """``(column, value)`` of those headers that the sheet has."""
+        pairs = [
+            F.when(F.col("positions")[header_of[h]] > 0, F.struct(F.lit(h).alias("column"), value(h).alias(kind)))
+            for h in headers
+        ]
+        return F.filter(F.array(*pairs), lambda p: p.isNotNull())
+
+    def cell(header: str) -> Column:
+        return value_at(F.col("positions")[header_of[header]])
+
+    fills = [F.count_if(cell(h) != "").alias(f"fill_{header_of[h]}") for h in layout.PREVIEW_HEADERS]
+    counts = rows.groupBy("source_workbook").agg(F.count(F.lit(1)).alias("row_count"), *fills)
+    lineage = F.create_map(
+        F.lit("__source_sheet"), F.col("source_sheet"), F.lit("__source_row_number"), F.col("source_row_number").cast("string")
     )
+    sampled = present(layout.PREVIEW_HEADERS[: layout.PREVIEW_SAMPLE_COLUMNS], cell, "value")
     firsts = top_k_per_group(
-        rows.select(
-            "source_workbook",
-            "physical_row",
-            F.map_from_arrays(sample_names, sample_values).alias("sample"),
-        ),
+        rows.select("source_workbook", "physical_row", F.map_concat(lineage, F.map_from_entries(sampled)).alias("sample")),
         ["source_workbook"],
         [F.col("physical_row")],
         sample_limit,
@@ -218,19 +224,9 @@ def sheet_previews(layouts: DataFrame, rows: DataFrame, sample_limit: int = 10,
             lambda s: s["sample"],
         ).alias("sample_rows")
     )
-
-    fill_structs = F.filter(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(h).alias("column"),
-                    F.col(f"fill_{i}").cast("long").alias("non_empty"),
-                    (F.col("positions")[header_of[h]] > 0).alias("present"),
-                )
-                for i, h in enumerate(layout.IMPORTANT_HEADERS)
-            ]
-        ),
-        lambda s: s["present"],
+    columns = F.concat(F.array(F.lit("__source_sheet"), F.lit("__source_row_number")), F.col("names"))
+    filled = present(
+        layout.PREVIEW_HEADERS, lambda h: F.coalesce(F.col(f"fill_{header_of[h]}"), F.lit(0)).cast("long"), "non_empty"
     )
     required = _lit_array(layout.REQUIRED_HEADERS)
     return (
@@ -244,20 +240,16 @@ def sheet_previews(layouts: DataFrame, rows: DataFrame, sample_limit: int = 10,
             F.size(columns).cast("int").alias("column_count"),
             F.filter(required, lambda h: F.array_contains("names", h)).alias("required_present"),
             F.filter(required, lambda h: ~F.array_contains("names", h)).alias("required_missing"),
-            F.transform(
-                fill_structs,
-                lambda s: F.struct(s["column"].alias("column"), F.coalesce(s["non_empty"], F.lit(0)).cast("long").alias("non_empty")),
-            ).alias("fill_counts"),
+            filled.alias("fill_counts"),
             F.coalesce(F.col("sample_rows"), F.array().cast("array<map<string,string>>")).alias("sample_rows"),
         )
     )
 
 
 def strip_text(c: Column) -> Column:
-    """Whitespace removed from both ends (every Unicode space, as Python's strip)."""
-    return F.regexp_replace(
-        F.coalesce(c, F.lit("")), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""
-    )
+    """White space removed from both ends and runs of it turned into one space
+    (every Unicode space, as Python's split)."""
+    return F.trim(F.regexp_replace(F.coalesce(c, F.lit("")), f"{WHITESPACE_CLASS}+", " "))
 
 
 def dense_headers(grid: DataFrame, scan_rows: int = layout.DENSE_HEADER_SCAN_ROWS) -> DataFrame:

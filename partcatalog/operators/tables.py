@@ -258,7 +258,7 @@ def build_search_index(items: DataFrame, text_version: str = "v1", offset: int =
     )
 
 
-def build_runs(versions: DataFrame, counts: DataFrame, load_time: dt.datetime) -> DataFrame:
+def build_runs(versions: DataFrame, counts: DataFrame, started_at: dt.datetime, finished_at: dt.datetime) -> DataFrame:
     """One successful ingestion run per accepted load (run id = version id)."""
     return versions.join(counts, versions.source_workbook_name == counts.source_workbook, "inner").select(
         F.col("pricebook_version_id").alias("ingestion_run_id"),
@@ -271,6 +271,6 @@ def build_runs(versions: DataFrame, counts: DataFrame, load_time: dt.datetime) -
         F.col("duplicate_valid_count").alias("duplicate_context_count"),
         F.lit(layout.STATUS_SUCCESS).alias("status"),
         F.lit(None).cast("string").alias("error_message"),
-        F.lit(load_time).cast("timestamp").alias("started_at"),
-        F.lit(load_time).cast("timestamp").alias("finished_at"),
+        F.lit(started_at).cast("timestamp").alias("started_at"),
+        F.lit(finished_at).cast("timestamp").alias("finished_at"),
     )

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partcatalog.functions.text import key_form
-
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 86_400_000_000
+from partcatalog.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, utc_month
 
 
 def delivery_lateness(files: DataFrame, threshold_days: float = 7.0) -> DataFrame:
@@ -21,7 +19,7 @@ def delivery_lateness(files: DataFrame, threshold_days: float = 7.0) -> DataFram
         files.where(F.col("product_family").isNotNull())
         .select(
             key_form(F.col("product_family")).alias("product_family"),
-            F.trunc(F.to_date("delivered_at"), "month").alias("delivery_month"),
+            utc_month("delivered_at").alias("delivery_month"),
             delay.alias("delay"),
         )
         .groupBy("product_family", "delivery_month")

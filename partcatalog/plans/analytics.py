@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from partcatalog import layout
 from partcatalog.functions.text import assembly_query_key, key_form, normalize_part_number
+from partcatalog.functions.times import utc_instant
 from partcatalog.operators import aliases as al
+from partcatalog.operators import audits
 from partcatalog.operators import catalog_analytics as ca
 from partcatalog.operators import graph
 from partcatalog.operators import models
 from partcatalog.operators import retrieval
 from partcatalog.operators import search
 from partcatalog.operators import usage
-from partcatalog.plans.catalog import published_catalog
+from partcatalog.plans.catalog import LoadRefused, published_catalog
 from partcatalog.plans.catalog_queries import catalog_tables
-from partcatalog.plans.lookups import accepted_lookups, exact_part_lookup, intake
+from partcatalog.plans.lookups import accepted_lookups, intake
 from partcatalog.plans.records import item_records
 from partcatalog.sources import files as file_io
 from partcatalog.sources import tables
@@ -52,6 +54,16 @@ def attribute_filter_search(
     return ca.attribute_filter(catalog_tables(spark, source_dir), attribute_name, value)
 
 
+def measurements_in_inches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored measurements as numbers, so that sizes written differently compare."""
+    return ca.measurements(catalog_tables(spark, source_dir))
+
+
+def part_specification_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each part's measurements changed from edition to edition of a family."""
+    return ca.specification_history(catalog_tables(spark, source_dir))
+
+
 def cross_reference_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog parts and their cross-reference numbers."""
     return ca.cross_references(catalog_tables(spark, source_dir))
@@ -70,23 +82,27 @@ def keyword_search(spark: SparkSession, source_dir: str, limit: int = 50) -> Dat
 
 
 # -- part graph -----------------------------------------------------------------------
-def derive_assembly_edges(spark: SparkSession, source_dir: str, publish: bool = False) -> DataFrame:
-    """Assembly-to-component edges derived from complete assembly numbers.
-
-    With ``publish``, the edges are written to the catalog's part
-    relationship table (replacing earlier derived rows) in one publish.
-    """
-    cat = catalog_tables(spark, source_dir)
-    edges = graph.assembly_edges(cat)
-    if publish:
-        store = published_catalog(spark, source_dir)
-        version = store.version()
-        txn = store.new_transaction()
-        path = store.stage(txn, "part_relationships", graph.as_relationships(edges))
-        current = store.manifest()
-        current["part_relationships"] = [path]
-        store.publish(current, version)
-    return edges
+def publish_assembly_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Derive the assembly edges and make them the catalog's part relationship
+    table, audited and published at once.  An unchanged catalog gives the same
+    rows and ids again, in place of the earlier ones."""
+    store = published_catalog(spark, source_dir)
+    version, current = store.version(), store.manifest()
+    txn = store.new_transaction()
+    edges = graph.as_relationships(graph.assembly_edges(store.tables())).withColumn("created_at", F.current_timestamp())
+    path = store.stage(txn, "part_relationships", edges)
+    staged = store.tables() | {"part_relationships": store.read("part_relationships", [path])}
+    if problems := audits.audit_summary(staged, only={"part_relationships"}):
+        store.discard(txn)
+        raise LoadRefused("derived edges failed their audits: " + "; ".join(problems))
+    store.publish(current | {"part_relationships": [path]}, version)
+    return staged["part_relationships"]
+
+
+def derive_assembly_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assembly-to-component edges derived from complete assembly numbers, as
+    published in the catalog's part relationship table."""
+    return publish_assembly_edges(spark, source_dir).select(*graph.EDGE_COLUMNS)
 
 
 def assembly_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,9 +239,8 @@ def golden_set_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(True).alias("effective_active_only"),
     )
     runnable = evaluated.where(F.col("query_key") != "")
-    context = search.item_context(cat)
-    hits = search.exact_lookup(context, runnable.where(F.col("kind") == "part")).unionByName(
-        search.assembly_lookup(context, runnable.where(F.col("kind") == "assembly")).drop(
+    hits = search.exact_lookup(cat, runnable.where(F.col("kind") == "part")).unionByName(
+        search.assembly_lookup(cat, runnable.where(F.col("kind") == "assembly")).drop(
             "matched_assembly_number_normalized", "assembly_match_rank"
         )
     )
@@ -278,7 +293,7 @@ def append_catalog_version(
     latest = tables.latest_deliveries(tables.workbook_files(spark, source_dir)).select(
         F.col("file_name").alias("source_workbook"), "delivered_at"
     )
-    at = F.to_timestamp(F.lit(cutoff))
+    at = utc_instant(cutoff)
     early = latest.where(F.col("delivered_at") < at).select("source_workbook")
     late = latest.where(F.col("delivered_at") >= at).select("source_workbook")
     load_catalog_into(spark, source_dir, target, workbooks=early)
@@ -314,10 +329,9 @@ def candidate_evidence_ranking(spark: SparkSession, source_dir: str, limit: int
         F.lit(False).alias("effective_include_invalid"),
         F.lit(True).alias("effective_active_only"),
     ).where(F.col("query_key") != "")
-    context = search.item_context(cat)
-    exact = search.exact_lookup(context, asked.where(F.col("kind") == "part")).select(
+    exact = search.exact_lookup(cat, asked.where(F.col("kind") == "part")).select(
         F.col("lookup_id").alias("golden_id"), "part_id", F.lit("exact").alias("kind"), F.lit(1.0).alias("strength"))
-    assembly = search.assembly_lookup(context, asked.where(F.col("kind") == "assembly")).select(
+    assembly = search.assembly_lookup(cat, asked.where(F.col("kind") == "assembly")).select(
         F.col("lookup_id").alias("golden_id"), "part_id", F.lit("assembly").alias("kind"),
         (F.lit(1.0) - F.col("assembly_match_rank") * F.lit(0.25)).alias("strength"))
     aliases = al.alias_matches(cat, active_alias_entries(spark, source_dir), asked.where(F.col("kind") == "part")).select(
@@ -345,7 +359,7 @@ def learned_candidate_ranking(spark: SparkSession, source_dir: str) -> DataFrame
     model trained on all labeled user feedback gives them."""
     feedback = tables.read_table(spark, source_dir, "match_feedback")
     score = models.fit_acceptance(models.labeled_feedback(feedback))
-    candidates = exact_part_lookup(spark, source_dir)
+    candidates = search.exact_lookup(catalog_tables(spark, source_dir), accepted_lookups(spark, source_dir, "part"))
     features = candidates.select(
         "lookup_id", "pricebook_item_id", F.col("result_rank").alias("shown_rank"),
         F.lit(None).cast("string").alias("user_code"), F.col("part_number_normalized").alias("part_key"),

@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from partcatalog.operators import audits
 from partcatalog.operators import records as rec
 from partcatalog.operators import tables as tb
 from partcatalog.plans.records import item_records
-from partcatalog.session import new_work_path
+from partcatalog.session import checkpoint_dir, new_work_path
 from partcatalog.sources import files as file_io
 from partcatalog.sources import tables
 from partcatalog.sources.catalog_store import CatalogStore, init_catalog
@@ -48,16 +49,41 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+# The manifest lists the load reports of a catalog under this name.
+LOAD_REPORTS = "load_reports"
+
+
 class LoadRefused(RuntimeError):
     """The target catalog already holds rows, or the staged tables failed an audit."""
 
 
+def _unfit_versions(loads: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """``source_workbook`` of loads whose version can't be stored: a required
+    value is missing or too long, or an earlier load has its version code."""
+    rules = audits.COLUMN_RULES["pricebook_versions"]
+    columns = {"product_family": "product_family", "version_code": "version_code", "version_name": "version_name",
+               "source_workbook": "source_workbook_name"}
+    unfit = F.lit(False)
+    for column, stored in columns.items():
+        unfit = unfit | F.col(column).isNull() | (F.length(column) > rules[stored][1])
+    first = loads.groupBy("version_code").agg(F.min(F.struct("created_at", "source_workbook")).alias("first"))
+    judged = loads.join(first, "version_code").withColumn(
+        "unfit", unfit | (F.col("first.source_workbook") != F.col("source_workbook"))
+    )
+    if existing is not None:
+        known = existing.select("version_code", F.lit(True).alias("known")).distinct()
+        judged = judged.join(known, "version_code", "left").withColumn("unfit", F.col("unfit") | F.col("known").isNotNull())
+    return judged.where("unfit").select("source_workbook")
+
+
 def plan_loads(
-    spark: SparkSession, records: DataFrame, files: DataFrame, files_root: str | None = None
+    spark: SparkSession, records: DataFrame, files: DataFrame, files_root: str | None = None,
+    existing_versions: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Per workbook with a version code: its version attributes, validation
     verdict and record counts.  Returns ``(report, loads)``; ``loads`` carries
-    what a version row needs."""
+    what a version row needs.  A workbook is refused for bad records and for
+    version attributes that can't be stored beside the other versions."""
     latest = tables.latest_deliveries(files)
     fingerprints = file_io.fingerprint_files(
         spark, latest.select("file_id", "file_name", "folder"), files_root
@@ -76,7 +102,8 @@ def plan_loads(
             "source_file_hash",
         )
     )
-    refused = rec.validate_records(records.drop("physical_row")).select("source_workbook").distinct()
+    invalid = rec.validate_records(records.drop("physical_row")).select("source_workbook")
+    refused = invalid.union(_unfit_versions(loads, existing_versions)).distinct()
     counts = tb.load_counts(records.join(loads.select("source_workbook"), "source_workbook", "left_semi"))
     report = (
         loads.join(refused.withColumn("refused", F.lit(True)), "source_workbook", "left")
@@ -106,7 +133,8 @@ def _write_tables(
     records: DataFrame,
     accepted: DataFrame,
     report: DataFrame,
-    load_time: dt.datetime,
+    started_at: dt.datetime,
+    load_time: dt.datetime | None,
     existing: dict[str, DataFrame] | None,
 ) -> dict[str, str]:
     """Build and stage the seven tables for the accepted loads."""
@@ -150,7 +178,7 @@ def _write_tables(
     index_path = store.stage(txn, "item_search_index", tb.build_search_index(items_wide, "v1", offsets["index"]))
     counts = report.where(F.col("status") == layout.STATUS_SUCCESS)
     new_only = versions.join(accepted.select(F.col("source_workbook").alias("source_workbook_name")), "source_workbook_name", "left_semi")
-    runs_path = store.stage(txn, "ingestion_runs", tb.build_runs(new_only, counts, load_time).coalesce(1))
+    runs_path = store.stage(txn, "ingestion_runs", tb.build_runs(new_only, counts, started_at, load_time or _now()).coalesce(1))
     return {
         "pricebook_versions": versions_path,
         "pricebook_sections": sections_path,
@@ -191,7 +219,7 @@ def _run_load(
             F.when(F.col("status") == layout.STATUS_SUCCESS, F.lit(layout.STATUS_DRY_RUN)).otherwise(F.col("status")),
         ).select(*REPORT_COLUMNS)
 
-    started = time.time()
+    started, started_at = time.time(), load_time or _now()
     store = init_catalog(spark, root)
     start_version = store.version()
     work = new_work_path(spark, "load")
@@ -201,7 +229,8 @@ def _run_load(
         records.write.parquet(f"{work}/records")
         records = spark.read.parquet(f"{work}/records")
         _log.info("load %s: records materialized (%.1fs)", root, time.time() - started)
-        report, loads = plan_loads(spark, records, files, files_root)
+        existing = store.tables() if append else None
+        report, loads = plan_loads(spark, records, files, files_root, existing and existing["pricebook_versions"])
         report.write.parquet(f"{work}/report")
         report = spark.read.parquet(f"{work}/report")
         loads.join(
@@ -209,8 +238,7 @@ def _run_load(
         ).write.parquet(f"{work}/accepted")
         accepted = spark.read.parquet(f"{work}/accepted")
         _log.info("load %s: report computed (%.1fs)", root, time.time() - started)
-        existing = store.tables() if append else None
-        staged = _write_tables(store, txn, work, records, accepted, report, load_time or _now(), existing)
+        staged = _write_tables(store, txn, work, records, accepted, report, started_at, load_time, existing)
         _log.info("load %s: tables staged (%.1fs)", root, time.time() - started)
         current = store.manifest()
         tables_now = {name: list(paths) for name, paths in current.items()}
@@ -219,24 +247,27 @@ def _run_load(
                 tables_now[name] = [path]
             else:
                 tables_now[name] = tables_now.get(name, []) + [path]
-        staged_catalog = {name: store.read(name, paths) for name, paths in tables_now.items()}
+        staged_catalog = {name: store.read(name, paths) for name, paths in tables_now.items() if name != LOAD_REPORTS}
         problems = audits.audit_summary(staged_catalog, only=set(staged))
         _log.info("load %s: audited staged tables (%.1fs)", root, time.time() - started)
         if problems:
             raise LoadRefused("staged catalog failed its audits: " + "; ".join(problems))
-        store.publish(tables_now, start_version)
-        report_path = f"{root.rstrip('/')}/_reports/{os.path.basename(txn)}/load_report"
+        report_path = f"{txn}/load_report"
         file_io.write_report(report, report_path)
+        tables_now[LOAD_REPORTS] = [*current.get(LOAD_REPORTS, []), report_path]
     except BaseException:
         store.discard(txn)
         raise
     finally:
         store.discard(work)
+    # The last step: nothing that may fail comes after it, and published data
+    # is never taken back.
+    store.publish(tables_now, start_version)
     return spark.read.schema(REPORT_SCHEMA).json(report_path)
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def load_catalog_into(
@@ -255,8 +286,7 @@ def load_catalog_into(
     Refuses the job when a loaded table already has rows.  A workbook whose
     records fail ``validate_records`` is refused and writes nothing.  The
     seven tables are staged, audited for unique keys, foreign keys and row
-    rules, then published at once; the load report is written as JSON under
-    ``<root>/_reports``.  A dry run computes the report and writes nothing.
+    rules, then published at once together with the load report (JSON).  A dry run computes the report and writes nothing.
     ``workbooks`` (a ``source_workbook`` column) restricts the load to those
     workbooks.  Returns the load report, one row per workbook with a version
     code.
@@ -287,7 +317,6 @@ def append_versions(
 
 
 # -- the catalog a source folder yields, built once per session -------------------
-_PUBLISHED: dict[tuple[str, str], str] = {}
 _CODE_DIGEST: list[str] = []
 
 
@@ -318,59 +347,43 @@ def _source_key(spark: SparkSession, source_dir: str) -> str:
     parts = [_code_digest()]
     for name in ("sheet_rows", "workbook_files"):
         path = jvm.org.apache.hadoop.fs.Path(tables.table_path(source_dir, name))
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        for status in fs.listStatus(path):
+        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            status = found.next()
             parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
 
 
 def _shared_catalogs(spark: SparkSession) -> str:
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    from partcatalog.session import checkpoint_dir
-
-    return f"{(base or checkpoint_dir(spark)).rstrip('/')}/partcatalog-catalogs"
+    return f"{checkpoint_dir(spark).rstrip('/')}/partcatalog-catalogs"
 
 
-def _complete_catalog(spark: SparkSession, folder: str, key: str) -> str | None:
-    """A fully published catalog for ``key`` under ``folder`` (its load
-    report written last), if any."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
-        name = status.getPath().getName()
-        if not name.startswith(key + "-"):
-            continue
-        reports = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_reports/*/load_report/_SUCCESS"))
-        if reports:
-            return f"{folder}/{name}"
-    return None
+def new_catalog_root(spark: SparkSession, source_dir: str) -> str:
+    """A fresh root for the catalog of ``source_dir`` in its present state;
+    ``published_catalog`` finds what is loaded there."""
+    return f"{_shared_catalogs(spark)}/{_source_key(spark, source_dir)}-{uuid.uuid4().hex[:8]}"
 
 
 def published_catalog(spark: SparkSession, source_dir: str) -> CatalogStore:
     """The catalog ``load_catalog`` publishes for ``source_dir``.
 
-    Built on first use under the shared work folder and reused while the
+    Loaded on first use under the shared work folder and reused while the
     source tables and the code are unchanged, by later jobs of the same
     application and by other applications sharing that folder.
     """
-    memo = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-    root = _PUBLISHED.get(memo)
-    if root is not None and CatalogStore(spark, root).version() > 0:
-        return CatalogStore(spark, root)
-    folder = _shared_catalogs(spark)
+    path = spark._jvm.org.apache.hadoop.fs.Path(_shared_catalogs(spark))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     key = _source_key(spark, source_dir)
-    root = _complete_catalog(spark, folder, key)
-    if root is None:
-        import uuid
-
-        root = f"{folder}/{key}-{uuid.uuid4().hex[:8]}"
-        load_catalog_into(spark, source_dir, root)
-    _PUBLISHED[memo] = root
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    for name in sorted(n for n in names if n.startswith(key + "-")):
+        store = CatalogStore(spark, f"{_shared_catalogs(spark)}/{name}")
+        if LOAD_REPORTS in store.manifest():
+            return store
+    root = new_catalog_root(spark, source_dir)
+    load_catalog_into(spark, source_dir, root)
     return CatalogStore(spark, root)
 
 
 def load_report(store: CatalogStore) -> DataFrame:
-    """The load reports written under a catalog root."""
-    return store.spark.read.schema(REPORT_SCHEMA).json(f"{store.root}/_reports/*/load_report")
+    """The reports of all loads that make up a catalog."""
+    return store.spark.read.schema(REPORT_SCHEMA).json(store.manifest()[LOAD_REPORTS])

@@ -14,7 +14,8 @@ from partcatalog import layout
 from partcatalog.functions.text import key_form
 from partcatalog.operators import audits
 from partcatalog.operators import search
-from partcatalog.plans.catalog import load_catalog_into, load_report, published_catalog
+from partcatalog.plans.catalog import load_catalog_into, load_report, new_catalog_root, published_catalog
+from partcatalog.session import new_work_path
 from partcatalog.sources import files as file_io
 from partcatalog.sources.catalog_store import CATALOG_SCHEMAS
 
@@ -22,14 +23,10 @@ from partcatalog.sources.catalog_store import CATALOG_SCHEMAS
 def load_catalog(
     spark: SparkSession, source_dir: str, root: str | None = None, dry_run: bool = False
 ) -> DataFrame:
-    """Load every workbook's records into the catalog at ``root`` (a fresh
-    folder under the shared work folder when omitted) and return the load
+    """Load every workbook's records into the empty catalog at ``root`` (a
+    fresh folder under the shared work folder when omitted) and return the load
     report, one row per workbook with a version code."""
-    if dry_run or root is not None:
-        from partcatalog.session import new_work_path
-
-        return load_catalog_into(spark, source_dir, root or new_work_path(spark, "catalog"), dry_run=dry_run)
-    return load_report(published_catalog(spark, source_dir))
+    return load_catalog_into(spark, source_dir, root or new_catalog_root(spark, source_dir), dry_run=dry_run)
 
 
 def catalog_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -155,7 +152,6 @@ def post_load_checks(
         F.coalesce(F.sum("valid_count"), F.lit(0)).alias("valid"),
         F.coalesce(F.sum("invalid_count"), F.lit(0)).alias("invalid"),
         F.coalesce(F.sum("index_count"), F.lit(0)).alias("index_rows"),
-        F.sort_array(F.collect_set("source_workbook")).alias("workbooks"),
     ).first().asDict()
     exp["runs"] = exp["versions"]
     exp.update(expected or {})
@@ -174,16 +170,15 @@ def post_load_checks(
             | F.col("source_sheet").isNull() | (F.trim("source_sheet") == "")
             | F.col("source_row_number").isNull()
         ).alias("missing_trace"),
-        F.count_if(
-            F.col("source_workbook").isNotNull() & ~F.col("source_workbook").isin(list(exp["workbooks"]) or [""])
-        ).alias("mismatch"),
     ).first()
+    loaded = items.where(F.col("source_workbook").isNotNull()).groupBy("source_workbook").count()
+    strays = loaded.join(accepted.select("source_workbook"), "source_workbook", "left_anti")
+    mismatch = strays.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     invalid_indexed = index.join(items.where(~F.col("is_valid_candidate")), "pricebook_item_id", "left_semi").count()
     per_family = versions.where(F.col("is_active")).groupBy(key_form(F.col("product_family")).alias("f")).count()
     families = versions.select(key_form(F.col("product_family")).alias("f")).distinct()
-    active_total = per_family.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    one_active = per_family.where(F.col("count") == 1).count()
     family_count = families.count()
-    one_each = families.join(per_family.where(F.col("count") == 1), "f", "left_anti").count() == 0
     expected_runs = accepted.select(
         F.col("source_workbook").alias("source_workbook_name"), "record_count", "valid_count", "invalid_count",
         "duplicate_valid_count",
@@ -219,12 +214,12 @@ def post_load_checks(
         eq("invalid_candidate_count", item_metrics["invalid"], exp["invalid"], "items flagged invalid"),
         eq("invalid_rows_in_search_index_count", invalid_indexed, 0, "invalid items must not be indexed"),
         eq("missing_traceability_count", item_metrics["missing_trace"], 0, "workbook, sheet and row are set"),
-        eq("source_workbook_mismatch_count", item_metrics["mismatch"], 0, "items come from the loaded workbooks"),
-        ("active_pricebook_version_count", one_each and family_count > 0, str(family_count), str(active_total),
+        eq("source_workbook_mismatch_count", mismatch, 0, "items come from the loaded workbooks"),
+        ("active_pricebook_version_count", one_active == family_count > 0, str(family_count), str(one_active),
          "exactly one active version per product family"),
         eq("ingestion_run_summary_match_count", run_matches, exp["runs"], "run counts equal the load report"),
         ("ingestion_statuses_allowed", bool(statuses) and set(statuses) <= set(allowed_statuses),
-         ",".join(sorted(allowed_statuses)), ",".join(statuses), "statuses are a non-empty subset of the allowed set"),
+         ", ".join(sorted(allowed_statuses)), ", ".join(statuses), "statuses are a non-empty subset of the allowed set"),
     ]
     return spark.createDataFrame(rows, "check_name string, passed boolean, expected string, actual string, details string")
 
@@ -232,12 +227,12 @@ def post_load_checks(
 def post_load_validation(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, fail_on_error: bool = True
 ) -> DataFrame:
-    """Reconcile the loaded catalog with its load report: 17 checks.  Fails
-    when a check fails; with ``output_dir`` writes the checks as JSON."""
+    """Reconcile the loaded catalog with its load report: 17 checks.  Writes
+    metrics and checks as JSON to ``output_dir`` (default: a fresh folder under
+    the shared work folder), then fails if a check failed."""
     store = published_catalog(spark, source_dir)
     checks = post_load_checks(store.tables(), load_report(store))
-    if output_dir is not None:
-        file_io.write_report(checks, output_dir)
+    file_io.write_report(checks, output_dir or new_work_path(spark, "post-load-checks"))
     if fail_on_error:
         failed = [r.check_name for r in checks.where(~F.col("passed")).select("check_name").collect()]
         if failed:

@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partcatalog import layout
 from partcatalog.functions.ordering import top_k_per_group
 from partcatalog.operators import search
 from partcatalog.plans.catalog_queries import catalog_tables
+from partcatalog.session import new_work_path
 from partcatalog.sources import tables
 
 
@@ -19,11 +21,11 @@ def intake(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lookup_request_intake(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """One row per distinct lookup: kind, query key, effective defaults and a
-    status; with ``quarantine_dir`` the non-accepted requests are written
-    there as Parquet."""
+    status.  The non-accepted requests are written as Parquet to
+    ``quarantine_dir`` (default: a fresh folder under the shared work folder)."""
     checked = intake(spark, source_dir)
-    if quarantine_dir is not None:
-        checked.where(F.col("status") != "accepted").write.mode("errorifexists").parquet(quarantine_dir)
+    quarantine_dir = quarantine_dir or new_work_path(spark, "lookup-quarantine")
+    checked.where(F.col("status") != "accepted").write.mode("errorifexists").parquet(quarantine_dir)
     return checked.select(*search.INTAKE_COLUMNS)
 
 
@@ -31,35 +33,49 @@ def accepted_lookups(spark: SparkSession, source_dir: str, kind: str) -> DataFra
     return intake(spark, source_dir).where((F.col("status") == "accepted") & (F.col("kind") == kind))
 
 
-def _rejected(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
-    return intake(spark, source_dir).where((F.col("status") != "accepted") & (F.col("kind") == kind)).select(
+def _write_rejected(spark: SparkSession, source_dir: str, kind: str, rejects_dir: str | None) -> None:
+    rejected = intake(spark, source_dir).where((F.col("status") != "accepted") & (F.col("kind") == kind)).select(
         "lookup_id", "request_id", "line_no", "kind", "query_key", F.col("status").alias("reason")
     )
+    rejected.write.mode("errorifexists").parquet(rejects_dir or new_work_path(spark, f"{kind}-lookup-rejects"))
 
 
 def exact_part_lookup(spark: SparkSession, source_dir: str, rejects_dir: str | None = None) -> DataFrame:
-    """Ranked catalog occurrences for every accepted part-number lookup; with
-    ``rejects_dir`` the rejected lookups and their reasons are written there."""
-    if rejects_dir is not None:
-        _rejected(spark, source_dir, "part").write.mode("errorifexists").parquet(rejects_dir)
-    context = search.item_context(catalog_tables(spark, source_dir))
-    return search.exact_lookup(context, accepted_lookups(spark, source_dir, "part"))
+    """Ranked catalog occurrences for every accepted part-number lookup.  The
+    rejected lookups and their reasons are written as Parquet to
+    ``rejects_dir`` (default: a fresh folder under the shared work folder)."""
+    _write_rejected(spark, source_dir, "part", rejects_dir)
+    return search.exact_lookup(catalog_tables(spark, source_dir), accepted_lookups(spark, source_dir, "part"))
 
 
 def assembly_number_lookup(spark: SparkSession, source_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Catalog items matching every accepted assembly-number lookup, ranked by
-    match quality; with ``rejects_dir`` the rejected lookups are written there."""
-    if rejects_dir is not None:
-        _rejected(spark, source_dir, "assembly").write.mode("errorifexists").parquet(rejects_dir)
-    context = search.item_context(catalog_tables(spark, source_dir))
-    return search.assembly_lookup(context, accepted_lookups(spark, source_dir, "assembly"))
+    match quality; rejected lookups are written as by ``exact_part_lookup``."""
+    _write_rejected(spark, source_dir, "assembly", rejects_dir)
+    return search.assembly_lookup(catalog_tables(spark, source_dir), accepted_lookups(spark, source_dir, "assembly"))
+
+
+def single_part_lookup(
+    spark: SparkSession, source_dir: str, part_number: str | None = None, include_invalid: bool = False,
+    active_only: bool = True, limit: int = layout.DEFAULT_RESULT_LIMIT,
+) -> DataFrame:
+    """Answer one part-number lookup.  Without a number, it is that of the
+    part with the most valid items in active versions.  Invalid requests raise
+    ``ValueError``; pass '' to look up a blank number."""
+    catalog = catalog_tables(spark, source_dir)
+    if part_number is None:
+        active = catalog["pricebook_versions"].where("is_active").select("pricebook_version_id")
+        listed = catalog["pricebook_items"].where("is_valid_candidate").join(active, "pricebook_version_id", "left_semi")
+        top = listed.groupBy("part_id").count().orderBy(F.desc("count"), "part_id").limit(1)
+        row = catalog["parts"].join(top, "part_id").select("part_number").first()
+        part_number = row.part_number if row else None
+    return search.single_lookup(catalog, part_number, include_invalid, active_only, limit)
 
 
 def answered_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted lookups (both kinds) that returned at least one hit."""
-    exact = exact_part_lookup(spark, source_dir).where(F.col("result_rank") == 1).select("lookup_id")
-    assembly = assembly_number_lookup(spark, source_dir).where(F.col("result_rank") == 1).select("lookup_id")
-    return exact.unionByName(assembly)
+    """Accepted lookups (both kinds) that have at least one hit."""
+    accepted = intake(spark, source_dir).where(F.col("status") == "accepted")
+    return search.answered(catalog_tables(spark, source_dir), accepted)
 
 
 def lookup_no_hit_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from partcatalog import layout
 from partcatalog.operators import records as rec
 from partcatalog.operators import sheets
+from partcatalog.session import new_work_path
 from partcatalog.sources import files as file_io
 from partcatalog.sources import tables
 
@@ -38,22 +39,37 @@ def item_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return rec.build_records(rows, workbook_versions(spark, source_dir))
 
 
+def stored_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``item_records``, built once and kept under the shared work folder, for
+    jobs that read them several times."""
+    path = new_work_path(spark, "records")
+    item_records(spark, source_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_item_records(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the Data sheets of all delivered workbooks into traceable item
     records with a validity verdict and search text.
 
-    With ``output_dir``, also writes the records as a headered CSV folder
-    (``records/``, the 27 columns in order) and the build summary as JSON
-    (``summary/``: counts, records per invalid reason, first records).
+    Also writes the records as a headered CSV folder (``records/``, the 27
+    columns in order) and the build summary as JSON (``summary/``: counts,
+    records per invalid reason, first records) under ``output_dir`` (default:
+    a fresh folder under the shared work folder).
     """
-    records = item_records(spark, source_dir)
-    if output_dir is not None:
-        records = records.persist()
-        file_io.write_records_csv(records, f"{output_dir.rstrip('/')}/records")
-        file_io.write_report(rec.build_report(records), f"{output_dir.rstrip('/')}/summary")
+    records = stored_records(spark, source_dir)
+    out = (output_dir or new_work_path(spark, "item-records")).rstrip("/")
+    file_io.write_records_csv(records, f"{out}/records")
+    file_io.write_report(rec.build_report(records), f"{out}/summary")
     return records
 
 
+def _reported(report: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Write a report as JSON to ``output_dir`` or else to a fresh folder
+    under the shared work folder, and return it."""
+    file_io.write_report(report, output_dir or new_work_path(report.sparkSession, name))
+    return report
+
+
 def detect_header_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Header row of every workbook's Data sheet, scored against the layout."""
     return sheets.detect_header_rows(data_sheet_grid(spark, source_dir)).drop("header_cells", "width")
@@ -77,20 +93,16 @@ def preview_data_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_workbooks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Inventory of the delivered workbook folder; with ``output_dir`` the
-    profile is also written as JSON."""
+    """Inventory of the delivered workbook folder, also written as JSON to
+    ``output_dir`` (default: a fresh folder under the shared work folder)."""
     profile = sheets.profile_files(tables.workbook_files(spark, source_dir), data_sheet_grid(spark, source_dir))
-    if output_dir is not None:
-        file_io.write_report(profile, output_dir)
-    return profile
+    return _reported(profile, output_dir, "workbook-profile")
 
 
 def build_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Counts over all item records; with ``output_dir`` also written as JSON."""
-    summary = rec.build_summary(item_records(spark, source_dir))
-    if output_dir is not None:
-        file_io.write_report(summary, output_dir)
-    return summary
+    """Counts over all item records, also written as JSON to ``output_dir``
+    (default: a fresh folder under the shared work folder)."""
+    return _reported(rec.build_summary(item_records(spark, source_dir)), output_dir, "build-summary")
 
 
 def invalid_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,8 +136,6 @@ def records_csv_roundtrip(spark: SparkSession, source_dir: str, csv_dir: str | N
     ``csv_dir`` defaults to a fresh folder under the session's shared work
     folder.  The result equals the written records exactly.
     """
-    from partcatalog.session import new_work_path
-
     target = csv_dir or new_work_path(spark, "records-csv")
     file_io.write_records_csv(item_records(spark, source_dir), target)
     return file_io.read_records_csv(spark, target)
@@ -142,9 +152,8 @@ def invalid_row_samples(spark: SparkSession, source_dir: str, limit: int = 25) -
 
 
 def quality_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The data-quality report over all item records, in long form; with
-    ``output_dir`` also written as JSON."""
-    report = rec.quality_report(item_records(spark, source_dir).drop("physical_row"))
-    if output_dir is not None:
-        file_io.write_report(report, output_dir)
-    return report
+    """The data-quality report over all item records, in long form, also
+    written as JSON to ``output_dir`` (default: a fresh folder under the shared
+    work folder)."""
+    report = rec.quality_report(stored_records(spark, source_dir).drop("physical_row"))
+    return _reported(report, output_dir, "quality-report")

@@ -69,7 +69,7 @@ CATALOG_SCHEMAS: dict[str, T.StructType] = {
         ("relationship_id", L), ("pricebook_version_id", L), ("parent_part_id", L), ("child_part_id", L),
         ("parent_pricebook_item_id", L), ("child_pricebook_item_id", L), ("relationship_type_code", S),
         ("relationship_source", S), ("source_sheet", S), ("source_row_number", I), ("confidence_level", S),
-        ("is_verified", B),
+        ("is_verified", B), ("created_at", TS),
     ),
     "domain_synonyms": _schema(
         ("synonym_id", L), ("term", S), ("term_normalized", S), ("canonical_term", S),

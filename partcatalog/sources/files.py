@@ -62,7 +62,7 @@ def read_records_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_report(report: DataFrame, path: str) -> None:
     """Save a report DataFrame as UTF-8 JSON lines, keeping null fields."""
-    report.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    report.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def fingerprint_files(spark: SparkSession, expected: DataFrame, root: str | None) -> DataFrame:

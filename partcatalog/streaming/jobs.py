@@ -3,7 +3,8 @@ volume, daily feedback and incremental workbook ingestion.
 
 Every job reads a folder of arriving Parquet files as a stream, keeps its
 progress in a checkpoint folder, and writes each micro-batch with an
-idempotent overwrite keyed by the batch id, so a stopped job restarted on
+idempotent overwrite keyed by the batch id.  What a batch needs to know about
+the past it reads from the batches before it, so a stopped job restarted on
 the same checkpoint resumes where it stopped without losing or repeating
 rows.  ``run_*`` functions start a query; the registered jobs drain the
 source with ``availableNow`` and return the final table.
@@ -18,26 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partcatalog import layout
+from partcatalog.functions.times import MICROS_PER_HOUR, utc_day, utc_hour
 from partcatalog.operators import records as rec
 from partcatalog.operators import search, sheets
 from partcatalog.session import new_work_path
 from partcatalog.sources import tables
 
-# Copies of a retried lookup share their received_at, and the stream arrives
-# in received_at order, so duplicates are dropped within this delay.
-DEDUPE_DELAY = "1 day"
 
-
-def read_arrivals(
-    spark: SparkSession, folder: str, pattern: str, schema, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Parquet files matching ``pattern`` in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def read_arrivals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of ``folder``, read as a stream."""
+    reader = spark.readStream.schema(spark.read.parquet(folder).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def _arrivals_path(source_dir: str, name: str) -> str:
+    """Where a source table can be read as a stream.  A pattern matches both
+    a table that is one file and one that is a folder of files."""
+    return f"{tables.table_path(source_dir, name)[:-1]}[t]"
+
+
 def _start(
     df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str, available_now: bool, name: str
 ) -> StreamingQuery:
@@ -50,70 +52,85 @@ def _batch_path(out: str, batch_id: int) -> str:
     return f"{out.rstrip('/')}/batch_id={batch_id:012d}"
 
 
-def _read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
+def _read_batches(spark: SparkSession, out: str, schema: str, before: int | None = None) -> DataFrame:
+    """What all batches, or those before batch ``before``, wrote under ``out``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", out).parquet(out).drop("batch_id")
+    written = spark.read.schema(f"{schema}, batch_id bigint").option("basePath", out).parquet(out)
+    return (written if before is None else written.where(F.col("batch_id") < before)).drop("batch_id")
 
 
-def _latest_snapshot(spark: SparkSession, out: str, schema) -> DataFrame:
-    """The output of the highest batch id written under ``out``."""
+def _latest_snapshot(spark: SparkSession, out: str, schema: str, before: int | None = None) -> DataFrame:
+    """The output of the highest batch id (below ``before``) written under ``out``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(out)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return spark.createDataFrame([], schema)
-    done = [
-        s.getPath().getName()
-        for s in fs.listStatus(path)
-        if s.getPath().getName().startswith("batch_id=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
+    names = [s.getPath().getName() for s in fs.listStatus(path) if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    done = [n for n in names if n.startswith("batch_id=") and (before is None or int(n.removeprefix("batch_id=")) < before)]
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{out.rstrip('/')}/{max(done)}")
 
 
+LOOKUP_SCHEMA = (
+    "lookup_id bigint, request_id bigint, line_no int, lookup_kind string, query_text string, include_invalid boolean, "
+    "active_only boolean, result_limit int, requested_at timestamp, received_at timestamp, received_day date"
+)
+
+
+def _first_arrivals(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """The lookups of a micro-batch that no earlier batch held, stored under
+    ``<out>/arrived`` by the UTC day they were received.
+
+    Copies of a lookup share their ``received_at``, so a batch is compared
+    only with the same days of earlier batches, however late it comes.
+    """
+    spark = batch.sparkSession
+    arrived = f"{out}/arrived"
+    rows = batch.dropDuplicates(["lookup_id"]).withColumn("received_day", utc_day("received_at"))
+    days = [r.received_day for r in rows.select("received_day").distinct().collect()]
+    known = _read_batches(spark, arrived, LOOKUP_SCHEMA, before=batch_id).where(F.col("received_day").isin(days))
+    fresh = rows.join(known.select("received_day", "lookup_id"), ["received_day", "lookup_id"], "left_anti")
+    path = _batch_path(arrived, batch_id)
+    fresh.repartition("received_day").write.mode("overwrite").partitionBy("received_day").parquet(path)
+    return spark.read.schema(LOOKUP_SCHEMA).parquet(path).drop("received_day")
+
+
 # -- hourly lookup volume ------------------------------------------------------------
 VOLUME_SCHEMA = "hour_start timestamp, kind string, lookup_count bigint, late_count bigint"
 
 
-def lookup_volume(stream: DataFrame) -> DataFrame:
-    """Distinct lookups per UTC hour of request and kind, and how many of them
-    were received more than an hour after the request."""
+def lookup_volume(lookups: DataFrame) -> DataFrame:
+    """Lookups per UTC hour of request and kind, and how many of them were
+    received more than an hour after the request."""
     kind = F.lower(F.trim(F.col("lookup_kind")))
-    late = (F.unix_micros("received_at") - F.unix_micros("requested_at")) > F.lit(3_600_000_000)
-    return (
-        stream.withWatermark("received_at", DEDUPE_DELAY)
-        .dropDuplicatesWithinWatermark(["lookup_id"])
-        .select(
-            F.date_trunc("hour", F.col("requested_at")).alias("hour_start"),
-            F.when(kind.isin("part", "assembly"), kind).otherwise(F.lit("unknown")).alias("kind"),
-            late.alias("late"),
-        )
-        .groupBy("hour_start", "kind")
-        .agg(F.count(F.lit(1)).alias("lookup_count"), F.count_if("late").alias("late_count"))
-    )
+    late = (F.unix_micros("received_at") - F.unix_micros("requested_at")) > F.lit(MICROS_PER_HOUR)
+    return lookups.groupBy(
+        utc_hour("requested_at").alias("hour_start"),
+        F.when(kind.isin("part", "assembly"), kind).otherwise(F.lit("unknown")).alias("kind"),
+    ).agg(F.count(F.lit(1)).alias("lookup_count"), F.count_if(late).alias("late_count"))
 
 
 def run_lookup_volume(
-    spark: SparkSession, folder: str, out: str, checkpoint: str, *, pattern: str = "*.parquet",
+    spark: SparkSession, folder: str, out: str, checkpoint: str, *,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain the hourly volume table at ``out``.  The aggregate is small
-    (hours x kinds), so each batch rewrites it whole: hours already emitted
-    are updated when late rows arrive."""
-    schema = _schema_of(spark, folder, pattern)
-    stream = read_arrivals(spark, folder, pattern, schema, max_files_per_trigger)
+    """Maintain the hourly volume table at ``<out>/table``.  Each batch adds
+    its new lookups to the table of the batch before it, which is small (hours
+    x kinds), so hours already emitted are updated when late rows arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
-
-    return _start(lookup_volume(stream), checkpoint, handle, "complete", available_now, f"lookup_volume_{id(out)}")
-
+        new = lookup_volume(_first_arrivals(batch, batch_id, out))
+        before = _latest_snapshot(batch.sparkSession, f"{out}/table", VOLUME_SCHEMA, before=batch_id)
+        total = before.unionByName(new).groupBy("hour_start", "kind").agg(
+            F.sum("lookup_count").alias("lookup_count"), F.sum("late_count").alias("late_count")
+        )
+        total.write.mode("overwrite").parquet(_batch_path(f"{out}/table", batch_id))
 
-def _schema_of(spark: SparkSession, folder: str, pattern: str):
-    return spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    stream = read_arrivals(spark, folder, max_files_per_trigger)
+    return _start(stream, checkpoint, handle, "append", available_now, f"lookup_volume_{id(out)}")
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -125,7 +142,7 @@ def _drain(query: StreamingQuery) -> None:
 def stream_lookup_volume_hourly(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Hourly lookup volume per kind, maintained from the lookup stream."""
     out = out or new_work_path(spark, "lookup-volume")
-    _drain(run_lookup_volume(spark, source_dir, f"{out}/table", f"{out}/_checkpoint", pattern="part_lookups.parquet"))
+    _drain(run_lookup_volume(spark, _arrivals_path(source_dir, "part_lookups"), out, f"{out}/_checkpoint"))
     return _latest_snapshot(spark, f"{out}/table", VOLUME_SCHEMA)
 
 
@@ -137,7 +154,7 @@ FEEDBACK_SCHEMA = (
 
 def feedback_daily(stream: DataFrame) -> DataFrame:
     return (
-        stream.groupBy(F.to_date("feedback_at").alias("feedback_day"))
+        stream.groupBy(utc_day("feedback_at").alias("feedback_day"))
         .agg(
             F.count(F.lit(1)).alias("feedback_count"),
             F.count_if(F.col("accepted").isNotNull()).alias("labeled_count"),
@@ -151,11 +168,10 @@ def feedback_daily(stream: DataFrame) -> DataFrame:
 
 
 def run_feedback_daily(
-    spark: SparkSession, folder: str, out: str, checkpoint: str, *, pattern: str = "*.parquet",
+    spark: SparkSession, folder: str, out: str, checkpoint: str, *,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    schema = _schema_of(spark, folder, pattern)
-    stream = read_arrivals(spark, folder, pattern, schema, max_files_per_trigger)
+    stream = read_arrivals(spark, folder, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
@@ -166,37 +182,33 @@ def run_feedback_daily(
 def stream_feedback_daily(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Daily feedback volume and acceptance, maintained from the feedback stream."""
     out = out or new_work_path(spark, "feedback-daily")
-    _drain(run_feedback_daily(spark, source_dir, f"{out}/table", f"{out}/_checkpoint", pattern="match_feedback.parquet"))
+    _drain(run_feedback_daily(spark, _arrivals_path(source_dir, "match_feedback"), f"{out}/table", f"{out}/_checkpoint"))
     return _latest_snapshot(spark, f"{out}/table", FEEDBACK_SCHEMA)
 
 
 # -- lookups answered as they arrive ------------------------------------------------------
 def run_lookups(
-    spark: SparkSession, folder: str, context: DataFrame, out: str, checkpoint: str, kind: str, *,
-    pattern: str = "*.parquet", max_files_per_trigger: int | None = None, available_now: bool = True,
+    spark: SparkSession, folder: str, catalog: dict[str, DataFrame], out: str, checkpoint: str, kind: str, *,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Answer lookups of ``kind`` ('part' or 'assembly') as they arrive.
 
-    Retried copies are dropped by lookup id; each micro-batch is validated,
-    answered against the static catalog ``context`` and appended to
-    ``<out>/answers``; rejected lookups go to ``<out>/quarantine``.
+    Each lookup is answered once, however often and however late its row
+    arrives: a micro-batch is validated, answered against the ``catalog``
+    tables and appended to ``<out>/answers``; rejected lookups go to
+    ``<out>/quarantine``.
     """
-    schema = _schema_of(spark, folder, pattern)
-    stream = (
-        read_arrivals(spark, folder, pattern, schema, max_files_per_trigger)
-        .withWatermark("received_at", DEDUPE_DELAY)
-        .dropDuplicatesWithinWatermark(["lookup_id"])
-    )
     answer = search.exact_lookup if kind == "part" else search.assembly_lookup
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = search.lookup_intake(batch).where(F.col("kind") == kind)
+        checked = search.lookup_intake(_first_arrivals(batch, batch_id, out)).where(F.col("kind") == kind)
         accepted = checked.where(F.col("status") == "accepted")
-        answer(context, accepted).write.mode("overwrite").parquet(_batch_path(f"{out}/answers", batch_id))
+        answer(catalog, accepted).write.mode("overwrite").parquet(_batch_path(f"{out}/answers", batch_id))
         checked.where(F.col("status") != "accepted").select(*search.INTAKE_COLUMNS).write.mode("overwrite").parquet(
             _batch_path(f"{out}/quarantine", batch_id)
         )
 
+    stream = read_arrivals(spark, folder, max_files_per_trigger)
     return _start(stream, checkpoint, handle, "append", available_now, f"lookups_{kind}_{id(out)}")
 
 
@@ -219,8 +231,8 @@ def _stream_lookups(spark: SparkSession, source_dir: str, kind: str, out: str |
     from partcatalog.plans.catalog_queries import catalog_tables
 
     out = out or new_work_path(spark, f"stream-{kind}-lookups")
-    context = search.item_context(catalog_tables(spark, source_dir))
-    _drain(run_lookups(spark, source_dir, context, out, f"{out}/_checkpoint", kind, pattern="part_lookups.parquet"))
+    folder = _arrivals_path(source_dir, "part_lookups")
+    _drain(run_lookups(spark, folder, catalog_tables(spark, source_dir), out, f"{out}/_checkpoint", kind))
     return read_answers(spark, out, kind)
 
 
@@ -238,22 +250,21 @@ def stream_assembly_lookups(spark: SparkSession, source_dir: str, out: str | Non
 DELIVERY_SCHEMA = "source_workbook string, delivered_at timestamp, delivered_file_id bigint, pricebook_version string"
 
 
+INGESTED_SCHEMA = ", ".join(f"{c} string" for c in layout.RECORD_COLUMNS) + ", physical_row int, delivered_file_id bigint"
+
+
 def run_ingest(
     spark: SparkSession, folder: str, sheet_rows: DataFrame, out: str, checkpoint: str, *,
-    pattern: str = "*.parquet", max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Ingest workbook deliveries as they arrive.
 
     Each micro-batch takes the latest delivery per file name, keeps only
-    those newer than what was already ingested, builds their item records
-    from ``sheet_rows`` and overwrites the records of exactly those
-    workbooks (dynamic partition overwrite on ``source_workbook``), so a
-    resent file replaces its earlier records instead of adding to them.
+    those newer than what earlier batches ingested, builds their item records
+    from ``sheet_rows`` and appends them to ``<out>/records``.  Readers take
+    the records of a file's latest delivery (``read_ingested``), so a resent
+    file replaces its earlier records instead of adding to them.
     """
-    schema = _schema_of(spark, folder, pattern)
-    stream = read_arrivals(spark, folder, pattern, schema, max_files_per_trigger)
-    records_out = f"{out}/records"
-    deliveries_out = f"{out}/deliveries"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = tables.latest_deliveries(batch).select(
@@ -262,38 +273,38 @@ def run_ingest(
             F.col("file_id").alias("delivered_file_id"),
             F.col("version_code").alias("pricebook_version"),
         )
-        seen = _read_batches(batch.sparkSession, deliveries_out, DELIVERY_SCHEMA)
-        newest_seen = seen.groupBy("source_workbook").agg(F.max(F.struct("delivered_at", "delivered_file_id")).alias("s"))
-        fresh = latest.join(newest_seen, "source_workbook", "left").where(
+        newest = _latest_ingested(batch.sparkSession, out, before=batch_id)
+        fresh = latest.join(newest, "source_workbook", "left").where(
             F.col("s").isNull() | (F.struct("delivered_at", "delivered_file_id") > F.col("s"))
         ).drop("s")
-        fresh.write.mode("overwrite").parquet(_batch_path(deliveries_out, batch_id))
-        fresh = batch.sparkSession.read.parquet(_batch_path(deliveries_out, batch_id))
+        path = _batch_path(f"{out}/deliveries", batch_id)
+        fresh.write.mode("overwrite").parquet(path)
+        fresh = batch.sparkSession.read.schema(DELIVERY_SCHEMA).parquet(path)
         grid = sheet_rows.join(fresh.select("source_workbook"), "source_workbook", "left_semi")
         _, rows = sheets.read_data_sheets(grid)
         records = rec.build_records(rows, fresh.select("source_workbook", "pricebook_version")).join(
             fresh.select("source_workbook", "delivered_file_id"), "source_workbook", "inner"
         )
-        (
-            records.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_workbook")
-            .parquet(records_out)
-        )
+        records.select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(_batch_path(f"{out}/records", batch_id))
 
+    stream = read_arrivals(spark, folder, max_files_per_trigger)
     return _start(stream, checkpoint, handle, "append", available_now, f"ingest_{id(out)}")
 
 
 INGESTED_COLUMNS = layout.RECORD_COLUMNS + ["physical_row", "delivered_file_id"]
 
 
+def _latest_ingested(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """``(source_workbook, s)``: time and file id of each workbook's latest delivery."""
+    seen = _read_batches(spark, f"{out}/deliveries", DELIVERY_SCHEMA, before)
+    return seen.groupBy("source_workbook").agg(F.max(F.struct("delivered_at", "delivered_file_id")).alias("s"))
+
+
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    path = f"{out}/records"
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
-        cols = ", ".join(f"{c} string" for c in layout.RECORD_COLUMNS)
-        return spark.createDataFrame([], f"{cols}, physical_row int, delivered_file_id bigint")
-    return spark.read.parquet(path).select(*INGESTED_COLUMNS)
+    """The records of every ingested workbook's latest delivery."""
+    records = _read_batches(spark, f"{out}/records", INGESTED_SCHEMA)
+    latest = _latest_ingested(spark, out).select("source_workbook", F.col("s.delivered_file_id").alias("delivered_file_id"))
+    return records.join(latest, ["source_workbook", "delivered_file_id"], "left_semi").select(*INGESTED_COLUMNS)
 
 
 def ingest_deliveries_incremental(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -301,5 +312,5 @@ def ingest_deliveries_incremental(spark: SparkSession, source_dir: str, out: str
     delivery from the workbook_files stream."""
     out = out or new_work_path(spark, "ingest")
     grid = tables.sheet_rows(spark, source_dir, layout.DATA_SHEET)
-    _drain(run_ingest(spark, source_dir, grid, out, f"{out}/_checkpoint", pattern="workbook_files.parquet"))
+    _drain(run_ingest(spark, _arrivals_path(source_dir, "workbook_files"), grid, out, f"{out}/_checkpoint"))
     return read_ingested(spark, out)

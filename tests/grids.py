@@ -10,11 +10,13 @@ HEADERS_F1 = [
     "Inside Diameter",
 ]
 
+# A full row, a short row that belongs to the same assembly, and a row without
+# a real part number.
 ROWS_F1 = [
-    ["1", "1010", "Series 10", "Complete Assembly", "1.5625", "9790", "N/A", "", "", "9790", "10.5", "5.25", "4.75",
-     "5", "5 7/8", "Yes", "6.125", "8.5", "3.25"],
-    ["1", "1010", "Series 10", "Top Sub", "1.5625", "9791", "N/A", "", "", "9790"],
-    ["1", "1010", "Series 10", "Placeholder Row", "1.5625", "N/A", "N/A", "", "", "9790"],
+    ["7", "3300", "Jar Tools", "Jar Body", "4.625", "JB-300", "X77", "Old Jar", "3 1/2", "JB-300", "88", "4.5", "4.25",
+     "3.5", "3 1/2", "No", "4.75", "6.25", "1.75"],
+    ["7", "3300", "Jar Tools", "Seal Ring", "4.625", "0042-S", "X78", "", "", "JB-300"],
+    ["7", "3300", "Jar Tools", "Spare", "4.625", "N/A", "", "", "", "JB-300"],
 ]
 
 GRID_SCHEMA = "source_workbook string, source_sheet string, physical_row int, cells array<string>"

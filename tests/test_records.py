@@ -23,8 +23,8 @@ def test_three_row_workbook(spark):
     assert "N/A" not in first.search_text
     assert third.is_valid_candidate == "false" and third.invalid_reason == "placeholder_part_number"
     assert second.search_text == (
-        "Part Number: 9791 | Description: Top Sub | Title: Series 10 | Section: 1010 | Sheet: 1 | "
-        "Complete Assembly Number: 9790 | Overshot OD: 1.5625"
+        "Part Number: 0042-S | Description: Seal Ring | Title: Jar Tools | Section: 3300 | Sheet: 7 | "
+        "Logan Part Number: X78 | Complete Assembly Number: JB-300 | Overshot OD: 4.625"
     )
     assert all(v is not None for r in records for v in r)
     assert list(records[0].asDict())[: len(layout.RECORD_COLUMNS)] == layout.RECORD_COLUMNS
@@ -99,7 +99,7 @@ def test_summary_counts_and_top_values(spark):
     }
     top = rec.top_values(records, ["title", "invalid_reason"]).collect()
     assert {(r.column_name, r.value_rank, r.value, r.value_count) for r in top} == {
-        ("title", 1, "Series 10", 3), ("invalid_reason", 1, "placeholder_part_number", 1),
+        ("title", 1, "Jar Tools", 3), ("invalid_reason", 1, "placeholder_part_number", 1),
     }
 
 
@@ -107,12 +107,12 @@ def test_preview_and_census(spark):
     layouts, rows = sheets.read_data_sheets(three_row_workbook(spark))
     preview = sheets.sheet_previews(layouts, rows).first()
     assert preview.header_row == 1 and preview.row_count == 3
-    assert preview.columns[-2:] == ["source_sheet", "source_row_number"]
+    assert preview.columns[:3] == ["__source_sheet", "__source_row_number", "Sheet #"]
     assert preview.column_count == len(HEADERS_F1) + 2
     assert preview.required_missing == []
     fills = {f.column: f.non_empty for f in preview.fill_counts}
     assert fills["Part #"] == 3 and fills["Total Length"] == 1 and "Shoe OD" in fills
-    assert len(preview.sample_rows) == 3 and preview.sample_rows[0]["Part #"] == "9790"
+    assert len(preview.sample_rows) == 3 and preview.sample_rows[0]["Part #"] == "JB-300"
     census = sheets.header_census(layouts).first()
     assert census.workbook_count == 1 and census.missing_required == [] and census.unknown_headers == []
 

@@ -44,10 +44,10 @@ def requests(spark, rows):
 
 
 def test_exact_lookup_order_and_switches(spark):
-    context = search.item_context(tiny_catalog(spark))
+    catalog = tiny_catalog(spark)
     asked = requests(spark, [(1, "P-1", 50, False, True), (2, "P-1", 50, False, False), (3, "P-1", 1, False, False),
                              (4, "N/A", 50, True, False), (5, "N/A", 50, False, False)])
-    hits = search.exact_lookup(context, asked).collect()
+    hits = search.exact_lookup(catalog, asked).collect()
     by = {}
     for h in hits:
         by.setdefault(h.lookup_id, []).append((h.result_rank, h.pricebook_item_id))
@@ -59,8 +59,8 @@ def test_exact_lookup_order_and_switches(spark):
 
 
 def test_assembly_ranks(spark):
-    context = search.item_context(tiny_catalog(spark))
-    hits = search.assembly_lookup(context, requests(spark, [(1, "47264", 50, False, False), (2, "472", 50, False, False)]))
+    catalog = tiny_catalog(spark)
+    hits = search.assembly_lookup(catalog, requests(spark, [(1, "47264", 50, False, False), (2, "472", 50, False, False)]))
     got = sorted((h.lookup_id, h.result_rank, h.pricebook_item_id, h.assembly_match_rank) for h in hits.collect())
     assert got == [(1, 1, 5, 0), (1, 2, 1, 0), (1, 3, 2, 1), (1, 4, 3, 2)]
 

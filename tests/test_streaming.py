@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from partcatalog.layout import DATA_SHEET
 from partcatalog.plans import lookups as lk
 from partcatalog.plans import records as rc
 from partcatalog.plans.catalog_queries import catalog_tables
-from partcatalog.operators import search
 from partcatalog.sources import tables
 from partcatalog.streaming import jobs as st
 
@@ -40,11 +41,11 @@ def test_stream_lookups_resume_without_loss_or_repeats(spark, small_dir, scratch
     retried = lookups.orderBy("received_at").limit(3)
     staged = write_in_order(lookups.unionByName(retried), "received_at", scratch, 4)
     inbox, out = f"{scratch}/inbox", f"{scratch}/out"
-    context = search.item_context(catalog_tables(spark, small_dir))
+    catalog = catalog_tables(spark, small_dir)
     for i, piece in enumerate(staged):
         deliver(piece, inbox, i)
         if i in (1, 3):  # stop after the second and the fourth arrival, then restart
-            query = st.run_lookups(spark, inbox, context, out, f"{out}/_checkpoint", "part", max_files_per_trigger=1)
+            query = st.run_lookups(spark, inbox, catalog, out, f"{out}/_checkpoint", "part", max_files_per_trigger=1)
             query.awaitTermination()
     answers = st.read_answers(spark, out, "part")
     expected = lk.exact_part_lookup(spark, small_dir)
@@ -74,6 +75,44 @@ def test_hourly_volume_counts_late_rows_once(spark, small_dir, scratch):
     inbox, out = f"{scratch}/inbox", f"{scratch}/out"
     for i, piece in enumerate(staged):
         deliver(piece, inbox, i)
-        st.run_lookup_volume(spark, inbox, f"{out}/table", f"{out}/_checkpoint").awaitTermination()
+        st.run_lookup_volume(spark, inbox, out, f"{out}/_checkpoint").awaitTermination()
     got = st._latest_snapshot(spark, f"{out}/table", st.VOLUME_SCHEMA)
     assert got.agg(F.sum("lookup_count")).first()[0] == lookups.select("lookup_id").distinct().count()
+
+
+def test_lookup_that_arrives_days_late_is_answered_once(spark, small_dir, scratch):
+    lookups = spark.read.parquet(os.path.join(small_dir, "part_lookups.parquet")).dropDuplicates(["lookup_id"])
+    newest_first = lookups.withColumn("_order", -F.unix_micros("received_at"))
+    staged = write_in_order(newest_first.unionByName(newest_first.limit(4)), "_order", scratch, 3)
+    inbox, out = f"{scratch}/inbox", f"{scratch}/out"
+    for i, piece in enumerate(staged):
+        deliver(piece, inbox, i)
+        st.run_lookup_volume(spark, inbox, out, f"{out}/_checkpoint").awaitTermination()
+    got = st._latest_snapshot(spark, f"{out}/table", st.VOLUME_SCHEMA)
+    assert got.agg(F.sum("lookup_count")).first()[0] == lookups.count()
+
+
+def test_ingest_stopped_between_its_writes_loses_nothing(spark, small_dir, scratch, monkeypatch):
+    inbox, out = f"{scratch}/inbox", f"{scratch}/out"
+    deliver(write_in_order(tables.workbook_files(spark, small_dir), "delivered_at", scratch, 1)[0], inbox, 0)
+    grid = tables.sheet_rows(spark, small_dir, DATA_SHEET)
+
+    def ingest():
+        st.run_ingest(spark, inbox, grid, out, f"{out}/_checkpoint").awaitTermination()
+
+    with monkeypatch.context() as broken:
+        broken.setattr(st.rec, "build_records", lambda *_: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            ingest()
+    assert os.path.exists(f"{out}/deliveries") and not os.path.exists(f"{out}/records")
+    ingest()
+    expected = rc.item_records(spark, small_dir)
+    got = st.read_ingested(spark, out)
+    assert normalized(got.select(*expected.columns).collect(), expected.columns) == normalized(expected.collect(), expected.columns)
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
+    feedback = spark.read.parquet(os.path.join(small_dir, "match_feedback.parquet"))
+    feedback.repartition(3).write.parquet(f"{scratch}/match_feedback.parquet")
+    got, expected = (st.stream_feedback_daily(spark, d) for d in (scratch, small_dir))
+    assert normalized(got.collect(), got.columns) == normalized(expected.collect(), got.columns)

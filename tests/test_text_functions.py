@@ -52,9 +52,9 @@ def test_is_placeholder(spark, raw, expected):
 @pytest.mark.parametrize(
     "part, description, expected",
     [
-        ("", "Top Sub", "blank_part_number"),
-        ("None", "Top Sub", "blank_part_number"),
-        ("N/A", "Top Sub", "placeholder_part_number"),
+        ("", "Seal Ring", "blank_part_number"),
+        ("None", "Seal Ring", "blank_part_number"),
+        ("N/A", "Seal Ring", "placeholder_part_number"),
         ("9790", "", "blank_description"),
         ("9790", "Complete Assembly", ""),
     ],
@@ -93,13 +93,13 @@ def test_search_text_skips_blanks_and_placeholders(spark):
     from partcatalog import layout
 
     values = {c: "" for _, c in layout.SEARCH_FIELDS}
-    values.update(part_number="9791", description="Top Sub", title="Series 10", section_number="1010",
-                  sheet_number="1", logan_part_number="N/A", complete_assembly_number="9790", overshot_od="1.5625")
+    values.update(part_number="0042-S", description="Seal Ring", title="Jar Tools", section_number="3300",
+                  sheet_number="7", logan_part_number="N/A", complete_assembly_number="JB-300", overshot_od="4.625")
     df = spark.createDataFrame([tuple(values.values())], ", ".join(f"{c} string" for c in values))
     got = df.select(text.search_text({c: F.col(c) for c in values}).alias("s")).first()["s"]
     assert got == (
-        "Part Number: 9791 | Description: Top Sub | Title: Series 10 | Section: 1010 | Sheet: 1 | "
-        "Complete Assembly Number: 9790 | Overshot OD: 1.5625"
+        "Part Number: 0042-S | Description: Seal Ring | Title: Jar Tools | Section: 3300 | Sheet: 7 | "
+        "Complete Assembly Number: JB-300 | Overshot OD: 4.625"
     )
 
 
