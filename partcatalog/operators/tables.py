@@ -26,7 +26,7 @@ from partcatalog.functions.text import (
 
 def with_source_order(records: DataFrame) -> DataFrame:
     """Adds ``row_int``, the integer row number used for source order."""
-    return records.withColumn("row_int", F.col("source_row_number").cast("int"))
+    return records.withColumn("row_int", F.col("source_row_number").try_cast("int"))
 
 
 def section_values(records: DataFrame) -> DataFrame:
@@ -57,15 +57,16 @@ def part_key(records: DataFrame) -> DataFrame:
     return records.withColumn("part_key", F.substring(F.col("part_number_normalized"), 1, layout.WIDTH_PART))
 
 
-def load_counts(records: DataFrame) -> DataFrame:
-    """Per workbook: the counts a load report and an ingestion run carry."""
+def load_counts(records: DataFrame, key: str = "source_workbook") -> DataFrame:
+    """Per load (``key`` names the column that tells loads apart): the counts a
+    load report and an ingestion run carry."""
     recs = part_key(section_values(records.withColumn("pricebook_version_id", F.lit(0))))
     valid = F.col("is_valid_candidate") == "true"
     section = F.concat_ws("\u0001", "sec_number_key", "sec_sheet_key", "sec_title_key", "sec_source_sheet")
     attributes = F.size(
         F.filter(F.array(*[F.col(a) for a in layout.ATTRIBUTE_NAMES]), lambda v: F.trim(F.coalesce(v, F.lit(""))) != "")
     )
-    return recs.groupBy("source_workbook").agg(
+    return recs.groupBy(key).agg(
         F.count(F.lit(1)).cast("long").alias("record_count"),
         F.count_if(valid).cast("long").alias("valid_count"),
         F.count_if(F.col("is_valid_candidate") == "false").cast("long").alias("invalid_count"),
@@ -87,7 +88,7 @@ def build_versions(loads: DataFrame, offset: int = 0) -> DataFrame:
     ``loads`` has ``source_workbook``, ``product_family``, ``version_code``,
     ``version_name``, ``created_at`` and ``source_file_hash``.
     """
-    ids = Window.orderBy("source_workbook")
+    ids = Window.orderBy("source_workbook", "version_code")
     return loads.select(
         (F.row_number().over(ids) + F.lit(offset)).cast("long").alias("pricebook_version_id"),
         "product_family",
@@ -260,7 +261,7 @@ def build_search_index(items: DataFrame, text_version: str = "v1", offset: int =
 
 def build_runs(versions: DataFrame, counts: DataFrame, started_at: dt.datetime, finished_at: dt.datetime) -> DataFrame:
     """One successful ingestion run per accepted load (run id = version id)."""
-    return versions.join(counts, versions.source_workbook_name == counts.source_workbook, "inner").select(
+    return versions.join(counts, "version_code", "inner").select(
         F.col("pricebook_version_id").alias("ingestion_run_id"),
         "pricebook_version_id",
         "source_workbook_name",

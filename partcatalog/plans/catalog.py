@@ -14,6 +14,7 @@ import logging
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,8 +137,10 @@ def _write_tables(
     started_at: dt.datetime,
     load_time: dt.datetime | None,
     existing: dict[str, DataFrame] | None,
+    key: str,
 ) -> dict[str, str]:
-    """Build and stage the seven tables for the accepted loads."""
+    """Build and stage the seven tables for the accepted loads.  ``key`` is
+    the column of ``records`` and ``accepted`` that tells loads apart."""
     spark = store.spark
     offsets = {"version": 0, "section": 0, "part": 0, "item": 0, "attribute": 0, "index": 0}
     old_versions = None
@@ -159,10 +162,10 @@ def _write_tables(
     versions_path = store.stage(txn, "pricebook_versions", tb.mark_active(all_versions).coalesce(1))
     versions = spark.read.parquet(versions_path)
 
-    version_ids = versions.select("pricebook_version_id", F.col("source_workbook_name").alias("source_workbook"))
-    loaded = records.join(accepted.select("source_workbook"), "source_workbook", "left_semi").join(
-        version_ids, "source_workbook", "inner"
+    version_ids = accepted.select(key, "version_code").join(
+        versions.select("pricebook_version_id", "version_code"), "version_code"
     )
+    loaded = records.join(version_ids.drop("version_code"), key, "inner")
     recs = tb.part_key(tb.section_values(tb.with_source_order(loaded)))
 
     sections_path = store.stage(txn, "pricebook_sections", tb.build_sections(recs, offsets["section"]))
@@ -177,7 +180,7 @@ def _write_tables(
     attributes_path = store.stage(txn, "item_attributes", tb.build_item_attributes(items_wide, offsets["attribute"]))
     index_path = store.stage(txn, "item_search_index", tb.build_search_index(items_wide, "v1", offsets["index"]))
     counts = report.where(F.col("status") == layout.STATUS_SUCCESS)
-    new_only = versions.join(accepted.select(F.col("source_workbook").alias("source_workbook_name")), "source_workbook_name", "left_semi")
+    new_only = versions.join(accepted.select("version_code"), "version_code", "left_semi")
     runs_path = store.stage(txn, "ingestion_runs", tb.build_runs(new_only, counts, started_at, load_time or _now()).coalesce(1))
     return {
         "pricebook_versions": versions_path,
@@ -190,35 +193,47 @@ def _write_tables(
     }
 
 
-def _run_load(
-    spark: SparkSession,
-    source_dir: str,
-    root: str,
-    *,
-    dry_run: bool,
-    load_time: dt.datetime | None,
-    files_root: str | None,
-    workbooks: DataFrame | None,
-    append: bool,
-) -> DataFrame:
+def _open_empty(spark: SparkSession, root: str) -> CatalogStore:
+    """The catalog at ``root``; refused when a loaded table already has rows."""
     store = CatalogStore(spark, root)
-    if not append and store.version() > 0:
+    if store.version() > 0:
         nonempty = require_empty_target(store).collect()
         if nonempty:
             names = ", ".join(f"{r.table_name} ({r.row_count} rows)" for r in nonempty)
             raise LoadRefused(f"target catalog is not empty: {names}")
+    return store
 
-    records = item_records(spark, source_dir)
-    if workbooks is not None:
-        records = records.join(workbooks, "source_workbook", "left_semi")
-    files = tables.workbook_files(spark, source_dir)
-    if dry_run:
-        report, _ = plan_loads(spark, records, files, files_root)
-        return report.withColumn(
-            "status",
-            F.when(F.col("status") == layout.STATUS_SUCCESS, F.lit(layout.STATUS_DRY_RUN)).otherwise(F.col("status")),
-        ).select(*REPORT_COLUMNS)
 
+def as_dry_run(report: DataFrame) -> DataFrame:
+    """A load report for a run that writes nothing."""
+    succeeds = F.col("status") == layout.STATUS_SUCCESS
+    return report.withColumn("status", F.when(succeeds, F.lit(layout.STATUS_DRY_RUN)).otherwise(F.col("status")))
+
+
+# Given the stored records and the catalog's versions (None for an empty
+# catalog), a plan returns the load report and the version attributes of loads.
+LoadPlan = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
+
+
+def publish_loads(
+    spark: SparkSession,
+    root: str,
+    records: DataFrame,
+    plan: LoadPlan,
+    *,
+    key: str = "source_workbook",
+    load_time: dt.datetime | None = None,
+    append: bool = False,
+) -> str:
+    """Load records into the catalog at ``root`` and return the path of the
+    load report (JSON).
+
+    The loads that ``plan`` reports as successful fill the seven tables, which
+    are staged, audited and published at once together with the report.
+    ``key`` is the column that tells loads apart.
+    """
+    if not append:
+        _open_empty(spark, root)
     started, started_at = time.time(), load_time or _now()
     store = init_catalog(spark, root)
     start_version = store.version()
@@ -230,15 +245,14 @@ def _run_load(
         records = spark.read.parquet(f"{work}/records")
         _log.info("load %s: records materialized (%.1fs)", root, time.time() - started)
         existing = store.tables() if append else None
-        report, loads = plan_loads(spark, records, files, files_root, existing and existing["pricebook_versions"])
+        report, loads = plan(records, existing and existing["pricebook_versions"])
         report.write.parquet(f"{work}/report")
         report = spark.read.parquet(f"{work}/report")
-        loads.join(
-            report.where(F.col("status") == layout.STATUS_SUCCESS).select("source_workbook"), "source_workbook", "left_semi"
-        ).write.parquet(f"{work}/accepted")
+        successful = report.where(F.col("status") == layout.STATUS_SUCCESS).select(key)
+        loads.join(successful, key, "left_semi").write.parquet(f"{work}/accepted")
         accepted = spark.read.parquet(f"{work}/accepted")
         _log.info("load %s: report computed (%.1fs)", root, time.time() - started)
-        staged = _write_tables(store, txn, work, records, accepted, report, started_at, load_time, existing)
+        staged = _write_tables(store, txn, work, records, accepted, report, started_at, load_time, existing, key)
         _log.info("load %s: tables staged (%.1fs)", root, time.time() - started)
         current = store.manifest()
         tables_now = {name: list(paths) for name, paths in current.items()}
@@ -263,6 +277,32 @@ def _run_load(
     # The last step: nothing that may fail comes after it, and published data
     # is never taken back.
     store.publish(tables_now, start_version)
+    return report_path
+
+
+def _run_load(
+    spark: SparkSession,
+    source_dir: str,
+    root: str,
+    *,
+    dry_run: bool,
+    load_time: dt.datetime | None,
+    files_root: str | None,
+    workbooks: DataFrame | None,
+    append: bool,
+) -> DataFrame:
+    records = item_records(spark, source_dir)
+    if workbooks is not None:
+        records = records.join(workbooks, "source_workbook", "left_semi")
+    files = tables.workbook_files(spark, source_dir)
+
+    def plan(stored: DataFrame, versions: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        return plan_loads(spark, stored, files, files_root, versions)
+
+    if dry_run:
+        _open_empty(spark, root)
+        return as_dry_run(plan(records, None)[0])
+    report_path = publish_loads(spark, root, records, plan, load_time=load_time, append=append)
     return spark.read.schema(REPORT_SCHEMA).json(report_path)
 
 
