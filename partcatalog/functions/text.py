@@ -119,7 +119,11 @@ def assembly_key(c: Column | str) -> Column:
     return F.when(col.isNull() | (F.trim(col) == ""), F.lit(None).cast("string")).otherwise(key)
 
 
+def word_runs(c: Column | str) -> Column:
+    """Lower-cased maximal runs of Unicode letters or digits, with repeats."""
+    return F.regexp_extract_all(F.lower(F.coalesce(_col(c), F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
 def word_tokens(c: Column | str) -> Column:
-    """Distinct lower-cased maximal runs of Unicode letters or digits."""
-    found = F.regexp_extract_all(F.lower(F.coalesce(_col(c), F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.array_distinct(found)
+    """The distinct ``word_runs`` of a text."""
+    return F.array_distinct(word_runs(c))

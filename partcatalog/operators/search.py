@@ -12,7 +12,7 @@ applies before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partcatalog import layout
@@ -232,6 +232,51 @@ def assembly_lookup(catalog: dict[str, DataFrame], accepted: DataFrame) -> DataF
     )
 
 
+MIN_MENTION = 4
+
+
+def part_mentions(catalog: dict[str, DataFrame], texts: DataFrame) -> DataFrame:
+    """Catalog parts whose number stands in a text, for ``texts`` with
+    ``lookup_id`` and ``text``.
+
+    A number counts where letters or digits neither precede nor follow it and
+    where it is not inside a longer number's mention.  Part numbers hold no
+    spaces, so every distinct word is searched once: its pieces between such
+    boundaries, at most as long as a stored number, are joined to the parts.
+    """
+    words = texts.select("lookup_id", F.explode(F.split(F.upper(clean_text("text")), " ")).alias("word")).distinct()
+    marked = words.select("word").distinct().where(F.length("word") >= MIN_MENTION).select(
+        "word", F.concat(F.lit(" "), F.regexp_replace("word", r"[\p{L}\p{Nd}]", "a"), F.lit(" ")).alias("marks")
+    )  # marks has 'a' for a letter or digit; position i of the word is i + 1 there
+    starts = F.filter(F.sequence(F.lit(1), F.length("word")), lambda i: F.substring("marks", i, 1) != "a")
+    lengths = F.sequence(F.lit(MIN_MENTION), F.lit(layout.WIDTH_PART))
+    ends = F.filter(
+        F.transform(lengths, lambda n: F.col("start") + n),
+        lambda end: (end <= F.length("word") + 1) & (F.substring("marks", end + 1, 1) != "a"),
+    )
+    pieces = marked.select("word", "marks", F.explode(starts).alias("start")).select(
+        "word", "start", F.explode(ends).alias("end")
+    ).withColumn("key", F.substring("word", F.col("start"), F.col("end") - F.col("start")))
+    parts = catalog["parts"].where(~F.col("is_placeholder") & (F.length("part_number_normalized") >= MIN_MENTION))
+    found = pieces.join(parts.withColumnRenamed("part_number_normalized", "key"), "key")
+    # A mention lies inside a longer one if one that starts no later ends
+    # later, or one that starts earlier ends no earlier.
+    earlier = Window.partitionBy("word").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = found.withColumn("reached", F.max("end").over(earlier)).where("reached IS NULL OR reached < end")
+    mentions = words.join(whole.select("word", "part_id", "part_number").distinct(), "word").select(
+        "lookup_id", "part_id", "part_number"
+    ).distinct()
+    active = catalog["pricebook_versions"].where("is_active").select("pricebook_version_id")
+    listed = (
+        catalog["pricebook_items"].where("is_valid_candidate")
+        .join(active, "pricebook_version_id", "left_semi")
+        .groupBy("part_id").agg(F.count(F.lit(1)).alias("active_item_count"))
+    )
+    return mentions.join(listed, "part_id", "left").select(
+        "lookup_id", "part_id", "part_number", F.coalesce("active_item_count", F.lit(0)).cast("long").alias("active_item_count")
+    )
+
+
 def single_lookup(
     catalog: dict[str, DataFrame], part_number: str | None, include_invalid: bool = False, active_only: bool = True,
     limit: int = layout.DEFAULT_RESULT_LIMIT,

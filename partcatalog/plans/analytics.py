@@ -81,6 +81,12 @@ def keyword_search(spark: SparkSession, source_dir: str, limit: int = 50) -> Dat
     return ca.keyword_hits(catalog_tables(spark, source_dir), lines, limit)
 
 
+def catalog_search_by_text(spark: SparkSession, source_dir: str, limit: int = 50) -> DataFrame:
+    """Indexed items ranked for each golden line by free-text relevance."""
+    lines = tables.read_table(spark, source_dir, "golden_lines")
+    return ca.text_hits(catalog_tables(spark, source_dir), lines, limit)
+
+
 # -- part graph -----------------------------------------------------------------------
 def publish_assembly_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Derive the assembly edges and make them the catalog's part relationship

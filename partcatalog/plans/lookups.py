@@ -110,3 +110,13 @@ def popular_part_lookups(spark: SparkSession, source_dir: str, limit: int = 20)
         counted, ["kind"], [F.col("lookup_count").desc(), F.col("query_key").asc()], limit, "popularity_rank"
     )
     return ranked.select("kind", F.col("popularity_rank").cast("int"), "query_key", "lookup_count")
+
+
+def free_text_part_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog parts whose number is written inside the text of an accepted
+    part lookup that the exact lookup can't answer."""
+    catalog = catalog_tables(spark, source_dir)
+    accepted = accepted_lookups(spark, source_dir, "part")
+    unanswered = accepted.join(search.answered(catalog, accepted), "lookup_id", "left_anti").select("lookup_id")
+    typed = tables.part_lookups(spark, source_dir).select("lookup_id", F.col("query_text").alias("text"))
+    return search.part_mentions(catalog, typed.join(unanswered, "lookup_id", "left_semi"))

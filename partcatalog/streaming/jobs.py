@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -186,6 +186,83 @@ def stream_feedback_daily(spark: SparkSession, source_dir: str, out: str | None
     return _latest_snapshot(spark, f"{out}/table", FEEDBACK_SCHEMA)
 
 
+# -- answer latency -----------------------------------------------------------------------
+LATENCY_SCHEMA = (
+    "hour_start timestamp, lookup_count bigint, answered_count bigint, mean_latency_seconds double, "
+    "max_latency_seconds double, p95_latency_seconds double"
+)
+TIMED_SCHEMA = "lookup_id bigint, requested_at timestamp, answered_at timestamp, request_day date"
+
+
+def answer_latency(timed: DataFrame) -> DataFrame:
+    """Per UTC hour of request: lookups, answered lookups and the mean, largest
+    and 95th-percentile latency of the answered ones.  ``timed`` has one row
+    per lookup.  The percentile comes from running counts of distinct
+    latencies, which spill to disk however busy an hour is."""
+    micros = F.unix_micros("answered_at") - F.unix_micros("requested_at")
+    hourly = timed.select(utc_hour("requested_at").alias("hour_start"), micros.alias("micros"))
+    totals = hourly.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("lookup_count"), F.count("micros").alias("answered_count"),
+        (F.avg("micros") / 1e6).alias("mean_latency_seconds"), (F.max("micros") / 1e6).alias("max_latency_seconds"),
+    )
+    up_to = Window.partitionBy("hour_start").orderBy("micros")
+    covered = hourly.where("micros IS NOT NULL").groupBy("hour_start", "micros").count().withColumn(
+        "covered", F.sum("count").over(up_to)
+    )
+    p95 = covered.join(totals.select("hour_start", "answered_count"), "hour_start").where(
+        "covered * 100 >= answered_count * 95"
+    ).groupBy("hour_start").agg((F.min("micros") / 1e6).alias("p95_latency_seconds"))
+    return totals.join(p95, "hour_start", "left")
+
+
+def run_answer_latency(
+    spark: SparkSession, lookups_folder: str, answers_folder: str, out: str, checkpoint: str, *,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Maintain the hourly latency table at ``<out>/table`` from the streams of
+    lookups and of answers, whichever of the two comes first.
+
+    The stream's state holds the request time and earliest answer of every
+    lookup, for an answer may come at any time; on a cluster use the RocksDB
+    state store.  A batch stores the lookups that it changed by day of request
+    and computes the hours of those days again.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        path = _batch_path(f"{out}/timed", batch_id)
+        changed = batch.where("requested_at IS NOT NULL").withColumn("request_day", utc_day("requested_at"))
+        changed.repartition("request_day").write.mode("overwrite").partitionBy("request_day").parquet(path)
+        days = [r.request_day for r in spark.read.schema(TIMED_SCHEMA).parquet(path).select("request_day").distinct().collect()]
+        timed = _read_batches(spark, f"{out}/timed", TIMED_SCHEMA, before=batch_id + 1).where(F.col("request_day").isin(days))
+        latest = timed.groupBy("lookup_id").agg(
+            F.min("requested_at").alias("requested_at"), F.min("answered_at").alias("answered_at")
+        )
+        before = _latest_snapshot(spark, f"{out}/table", LATENCY_SCHEMA, before=batch_id)
+        table = before.where(~utc_day("hour_start").isin(days)).unionByName(answer_latency(latest))
+        table.write.mode("overwrite").parquet(_batch_path(f"{out}/table", batch_id))
+
+    never = F.lit(None).cast("timestamp")
+    asked = read_arrivals(spark, lookups_folder, max_files_per_trigger).select(
+        "lookup_id", "requested_at", never.alias("answered_at")
+    )
+    answers = read_arrivals(spark, answers_folder, max_files_per_trigger).select(
+        "lookup_id", never.alias("requested_at"), "answered_at"
+    )
+    times = asked.unionByName(answers).groupBy("lookup_id").agg(
+        F.min("requested_at").alias("requested_at"), F.min("answered_at").alias("answered_at")
+    )
+    return _start(times, checkpoint, handle, "update", available_now, f"answer_latency_{id(out)}")
+
+
+def lookup_latency_by_hour(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Hourly answer latency, maintained from the lookup and answer streams."""
+    out = out or new_work_path(spark, "answer-latency")
+    _drain(run_answer_latency(
+        spark, _arrivals_path(source_dir, "part_lookups"), _arrivals_path(source_dir, "lookup_answers"), out, f"{out}/_checkpoint"
+    ))
+    return _latest_snapshot(spark, f"{out}/table", LATENCY_SCHEMA)
+
+
 # -- lookups answered as they arrive ------------------------------------------------------
 def run_lookups(
     spark: SparkSession, folder: str, catalog: dict[str, DataFrame], out: str, checkpoint: str, kind: str, *,

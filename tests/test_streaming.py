@@ -3,6 +3,7 @@ the batch result: nothing lost, nothing repeated."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -116,3 +117,25 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
     feedback.repartition(3).write.parquet(f"{scratch}/match_feedback.parquet")
     got, expected = (st.stream_feedback_daily(spark, d) for d in (scratch, small_dir))
     assert normalized(got.collect(), got.columns) == normalized(expected.collect(), got.columns)
+
+
+def test_answer_latency_takes_late_lookups_and_answers(spark, scratch):
+    """Two arrivals, with a restart in between; rows are made up."""
+    lookups, answers, out = f"{scratch}/lookups", f"{scratch}/answers", f"{scratch}/latency"
+    at = dt.datetime(2026, 5, 1, 10, tzinfo=dt.timezone.utc)
+
+    def after(seconds: float) -> dt.datetime:
+        return at + dt.timedelta(seconds=seconds)
+
+    def arrive(asked: list[tuple], answered: list[tuple]) -> list[tuple]:
+        spark.createDataFrame(asked, "lookup_id bigint, requested_at timestamp").write.mode("append").parquet(lookups)
+        spark.createDataFrame(answered, "lookup_id bigint, answered_at timestamp").write.mode("append").parquet(answers)
+        st._drain(st.run_answer_latency(spark, lookups, answers, out, f"{out}/_checkpoint"))
+        table = st._latest_snapshot(spark, f"{out}/table", st.LATENCY_SCHEMA)
+        return [tuple(r)[1:] for r in table.orderBy("hour_start").collect()]
+
+    # Lookup 3 is asked in the next hour; the answer to 4 comes before the lookup.
+    first = arrive([(1, at), (1, at), (2, at), (3, after(3600))], [(1, after(5)), (1, after(90)), (4, after(2.5)), (9, at)])
+    assert first == [(2, 1, 5.0, 5.0, 5.0), (1, 0, None, None, None)]
+    second = arrive([(4, after(0.5)), (1, at)], [(1, after(3)), (2, after(10))])
+    assert second == [(3, 3, 5.0, 10.0, 10.0), (1, 0, None, None, None)]
