@@ -4,11 +4,11 @@ evaluation.  Each takes the session and the source folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partcatalog import layout
-from partcatalog.functions.text import assembly_query_key, key_form, normalize_part_number
+from partcatalog.functions.text import assembly_key, assembly_query_key, key_form, normalize_part_number
 from partcatalog.functions.times import utc_instant
 from partcatalog.operators import aliases as al
 from partcatalog.operators import audits
@@ -322,40 +322,45 @@ def semantic_vector_retrieval(spark: SparkSession, source_dir: str, limit: int =
 
 def candidate_evidence_ranking(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
     """One ranked candidate list per golden line, fusing exact, assembly,
-    alias, attribute and keyword evidence, with the kinds that contributed."""
+    alias, attribute and keyword evidence, with the kinds that contributed.
+    Evidence is combined per part before the list is cut."""
     cat = catalog_tables(spark, source_dir)
     lines = tables.read_table(spark, source_dir, "golden_lines")
     kind = F.lower(F.trim(F.col("lookup_kind")))
-    asked = lines.where(F.col("lookup_text").isNotNull() & kind.isin("part", "assembly")).select(
-        F.col("golden_id").alias("lookup_id"),
-        kind.alias("kind"),
+    asked = lines.where(F.col("lookup_text").isNotNull()).select(
+        "golden_id", kind.alias("kind"),
         F.when(kind == "part", normalize_part_number(F.col("lookup_text")))
-        .otherwise(assembly_query_key(F.col("lookup_text"))).alias("query_key"),
-        F.lit(layout.DEFAULT_RESULT_LIMIT).alias("effective_limit"),
-        F.lit(False).alias("effective_include_invalid"),
-        F.lit(True).alias("effective_active_only"),
-    ).where(F.col("query_key") != "")
-    exact = search.exact_lookup(cat, asked.where(F.col("kind") == "part")).select(
-        F.col("lookup_id").alias("golden_id"), "part_id", F.lit("exact").alias("kind"), F.lit(1.0).alias("strength"))
-    assembly = search.assembly_lookup(cat, asked.where(F.col("kind") == "assembly")).select(
-        F.col("lookup_id").alias("golden_id"), "part_id", F.lit("assembly").alias("kind"),
-        (F.lit(1.0) - F.col("assembly_match_rank") * F.lit(0.25)).alias("strength"))
-    aliases = al.alias_matches(cat, active_alias_entries(spark, source_dir), asked.where(F.col("kind") == "part")).select(
-        F.col("lookup_id").alias("golden_id"), "part_id", F.lit("alias").alias("kind"), F.lit(1.0).alias("strength"))
-    keyword = ca.keyword_hits(cat, lines, layout.DEFAULT_RESULT_LIMIT)
-    best = keyword.groupBy("golden_id").agg(F.max("score").alias("top"))
-    keyword = keyword.join(best, "golden_id").join(cat["pricebook_items"].select("pricebook_item_id", "part_id"),
-                                                   "pricebook_item_id").select(
-        "golden_id", "part_id", F.lit("keyword").alias("kind"), (F.col("score") / F.col("top")).alias("strength"))
+        .when(kind == "assembly", assembly_query_key(F.col("lookup_text"))).alias("query_key"),
+    ).where("query_key != ''")
+    by_part, by_assembly = asked.where("kind = 'part'"), asked.where("kind = 'assembly'")
+    active = cat["pricebook_versions"].where("is_active").select("pricebook_version_id")
+    items = cat["pricebook_items"].where("is_valid_candidate").join(active, "pricebook_version_id", "left_semi")
+
+    def evidence(found: DataFrame, name: str, strength: Column) -> DataFrame:
+        return found.select("golden_id", "part_id", F.lit(name).alias("kind"), strength.alias("strength"))
+
+    numbers = cat["parts"].select("part_id", F.col("part_number_normalized").alias("query_key"))
+    exact = by_part.join(numbers, "query_key").join(items.select("part_id"), "part_id", "left_semi")
+    stored = items.select("part_id", assembly_key("complete_assembly_number").alias("k")).where("k != ''").distinct()
+    matches = search.assembly_matches(stored.select("k").distinct(), by_assembly.select(F.col("query_key").alias("q")).distinct())
+    assembly = by_assembly.join(matches.withColumnRenamed("q", "query_key"), "query_key").join(stored, "k")
+    aliases = al.alias_matches(
+        cat, active_alias_entries(spark, source_dir), by_part.withColumnRenamed("golden_id", "lookup_id")
+    ).withColumnRenamed("lookup_id", "golden_id")
     sizes = lines.select("golden_id", F.explode(F.regexp_extract_all(
-        F.lower(F.coalesce("rfq_text", F.lit(""))), F.lit(r"(\d+ \d+/\d+|\d+\.\d+)"), 0)).alias("size"))
-    valid_items = cat["pricebook_items"].where(F.col("is_valid_candidate")).select("pricebook_item_id", "part_id")
-    attribute_sizes = cat["item_attributes"].select(
-        "pricebook_item_id", F.regexp_replace("attribute_value_normalized", r'\s*("|″|in)$', "").alias("size"))
-    attribute = sizes.join(attribute_sizes, "size").join(valid_items, "pricebook_item_id").select(
-        "golden_id", "part_id", F.lit("attribute").alias("kind"), F.lit(1.0).alias("strength"))
-    evidence = exact.unionByName(assembly).unionByName(aliases).unionByName(keyword).unionByName(attribute)
-    fused = retrieval.fuse_evidence(evidence, limit)
+        F.lower(F.coalesce("rfq_text", F.lit(""))), F.lit(r"(\d+ \d+/\d+|\d+\.\d+)"), 0)).alias("size")).distinct()
+    listed_sizes = cat["item_attributes"].select(
+        "pricebook_item_id", F.regexp_replace("attribute_value_normalized", r'\s*("|″|in)$', "").alias("size")
+    ).join(sizes.select("size").distinct(), "size", "left_semi").join(items.select("pricebook_item_id", "part_id"), "pricebook_item_id")
+    attribute = sizes.join(listed_sizes.select("size", "part_id").distinct(), "size")
+    named = (
+        evidence(exact, "exact", F.lit(1.0))
+        .unionByName(evidence(assembly, "assembly", F.lit(1.0) - F.col("rank") * F.lit(0.25)))
+        .unionByName(evidence(aliases, "alias", F.lit(1.0)))
+        .unionByName(evidence(attribute, "attribute", F.lit(1.0)))
+    )
+    words = ca.keyword_parts(cat, lines, named.select("golden_id", "part_id"), limit)
+    fused = retrieval.fuse_evidence(named.unionByName(evidence(words, "keyword", F.col("strength"))), limit)
     return fused.join(cat["parts"].select("part_id", "part_number"), "part_id").select(
         "golden_id", "result_rank", "part_id", "part_number", "score", "explanation")
 

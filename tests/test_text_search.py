@@ -71,3 +71,12 @@ def test_part_mentions_take_whole_and_longest_numbers(spark):
     assert {r.part_id: (r.part_number, r.active_item_count) for r in found} == {
         1: ("4711", 2), 2: ("4711-a", 0), 5: ("99 / 100", 0), 6: ("ÄB12", 0),
     }
+
+
+def test_keyword_parts_scores_leading_and_listed_parts(spark):
+    texts = [(2, 5, "Top Sub"), (2, 4, "top sub"), (3, 6, "Top Sub Guide"), (3, 7, "Guide"), (3, 7, "Guide Top"), (1, 8, "Top Sub Guide")]
+    catalog = small_catalog(spark, texts)
+    lines = spark.createDataFrame([(1, "top sub guide"), (2, "SUB top"), (3, "none")], "golden_id bigint, rfq_text string")
+    listed = spark.createDataFrame([(1, 7), (1, 8), (2, 7), (3, 7)], "golden_id bigint, part_id bigint")
+    found = {(r.golden_id, r.part_id): r.strength for r in ca.keyword_parts(catalog, lines, listed, 1).collect()}
+    assert found == {(1, 6): 1.0, (1, 7): 2 / 3, (2, 4): 1.0, (2, 7): 0.5}
