@@ -33,6 +33,8 @@ NEAR, FAR = 8, 64  # words that an alignment may skip at once
 SEED = {"deal": "long", "doc_id": "long", "place": "long", "other_id": "long", "other_place": "long"}
 LINK = {"doc_id": "long", "place": "long", "other_id": "long", "other_place": "long"}
 CHAIN = {"doc_id": "long", "begin": "long", "end": "long", "other_id": "long", "other_begin": "long", "other_end": "long"}
+# Where the fragments of the chain start, in bytes after begin and other_begin.
+CHAIN |= {"starts": "array<int>", "other_starts": "array<int>"}
 PASSAGE = {"doc_id": "long", "begin": "long", "end": "long", "n_words": "long", "similarity": "double"}
 PASSAGE |= {"first_doc_id": "long", "first_begin": "long", "first_end": "long"}
 
@@ -89,9 +91,10 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield record_batch(LINK, [rows[1, later], rows[2, later], rows[1, first], rows[2, first]])
 
 
-def chains(places: np.ndarray, others: np.ndarray) -> list[tuple[int, int, int, int]]:
+def chains(places: np.ndarray, others: np.ndarray) -> list[tuple[int, int, int, int, list[tuple[int, int]]]]:
     """Best chains of the seeds that two documents share: first and last place
-    in either text.  Chains of a single seed are left out."""
+    in either text, and where each fragment starts in both.  Chains of a single
+    seed are left out."""
     order = np.argsort(places, kind="stable")
     places, others = places[order], others[order]
     # Neighbouring seeds at the same distance in both texts are one fragment.
@@ -100,7 +103,8 @@ def chains(places: np.ndarray, others: np.ndarray) -> list[tuple[int, int, int,
     edges = np.flatnonzero(cut)
     firsts, lasts = edges[:-1], edges[1:] - 1
     if len(firsts) == 1:
-        return [(int(places[0]), int(places[-1]), int(others[0]), int(others[-1]))] if len(places) > 1 else []
+        x, y = int(places[0]), int(others[0])
+        return [(x, int(places[-1]), y, int(others[-1]), [(x, y)])] if len(places) > 1 else []
     x0, x1 = places[firsts].tolist(), places[lasts].tolist()
     y0, y1 = others[firsts].tolist(), others[lasts].tolist()
     own = ((lasts - firsts + 1) * SEED_SCORE - 2 * GAP_COST * (places[lasts] - places[firsts])).tolist()
@@ -128,12 +132,13 @@ def chains(places: np.ndarray, others: np.ndarray) -> list[tuple[int, int, int,
     found, used = [], [False] * len(own)
     for i in sorted(range(len(own)), key=lambda k: -score[k]):
         last, seeds = i, 0
-        first = -1
+        starts = []
         while i >= 0 and not used[i]:
-            used[i], first, seeds = True, i, seeds + int(lasts[i] - firsts[i]) + 1
+            used[i], seeds = True, seeds + int(lasts[i] - firsts[i]) + 1
+            starts.append((x0[i], y0[i]))
             i = back[i]
         if seeds > 1:
-            found.append((x0[first], x1[last], y0[first], y1[last]))
+            found.append((starts[-1][0], x1[last], starts[-1][1], y1[last], starts[::-1]))
     return found
 
 
@@ -147,8 +152,9 @@ def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for a, b in zip([0, *edges], [*edges, rows.shape[1]], strict=True):
             if b - a > 1:
                 doc, other = int(rows[0, a]), int(rows[2, a])
-                out += [(doc, x0, x1, other, y0, y1) for x0, x1, y0, y1 in chains(rows[1, a:b], rows[3, a:b])]
-        return record_batch(CHAIN, list(zip(*out, strict=True)) or [[]] * 6)
+                for x0, x1, y0, y1, starts in chains(rows[1, a:b], rows[3, a:b]):
+                    out.append((doc, x0, x1, other, y0, y1, [x - x0 for x, _ in starts], [y - y0 for _, y in starts]))
+        return record_batch(CHAIN, list(zip(*out, strict=True)) or [[]] * 8)
 
     for batch in batches:
         held = np.concatenate((held, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
@@ -195,33 +201,47 @@ def _runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
     return runs
 
 
-def align(a: np.ndarray, b: np.ndarray, i: int, j: int) -> list[tuple[int, int, int, int, float]]:
-    """Similar passages around the shared word ``a[i]``, ``b[j]``: first and end
-    word in either text and the share of equal words.
-
-    A passage never falls behind: counted from its start, at least
-    MIN_SIMILARITY of its words are equal at every point.
-    """
-    before = [(i - x - n, j - y - n, n) for x, y, n in reversed(_runs(a[:i][::-1], b[:j][::-1]))]
-    runs = before + [(i + x, j + y, n) for x, y, n in _runs(a[i:], b[j:])]
+def _similar(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, float]]:
+    """Passages among matching runs.  Counted from its start, at least
+    MIN_SIMILARITY of a passage's words are equal at every point.  It ends where
+    it is furthest ahead of that share; the next one may start right there."""
     price = MIN_SIMILARITY / (1 - MIN_SIMILARITY)
     found = []
-    score = best = 0.0
-    start = end = None
-    equal = equal_at_best = 0
-    for x, y, n in [*runs, (len(a) + FAR * 9, len(b) + FAR * 9, 0)]:
-        if end is not None:
-            score -= price * max(x - last[0], y - last[1])
-            if score <= 0 or not n:
-                size = max(end[0] - start[0], end[1] - start[1])
-                if end[0] - start[0] >= MIN_WORDS and equal_at_best >= MIN_SIMILARITY * size:
-                    found.append((start[0], end[0], start[1], end[1], equal_at_best / size))
-                end = None
-        if end is None:
-            start, score, best, equal = (x, y), 0.0, 0.0, 0
-        score, equal, last = score + n, equal + n, (x + n, y + n)
-        if end is None or score > best:
-            best, end, equal_at_best = score, last, equal
+    k = 0
+    while k < len(runs):
+        x0, y0, _ = x1, y1, _ = runs[k]
+        score = best = 0.0
+        equal = 0
+        for at in range(k, len(runs)):
+            x, y, n = runs[at]
+            score -= price * max(x - x1, y - y1)
+            if score <= 0 and equal:
+                break
+            score, equal, x1, y1 = score + n, equal + n, x + n, y + n
+            if score > best:
+                best, end, equal_at_best, k = score, (x1, y1), equal, at + 1
+        if end[0] - x0 >= MIN_WORDS:
+            found.append((x0, end[0], y0, end[1], equal_at_best / max(end[0] - x0, end[1] - y0)))
+    return found
+
+
+def align(a: np.ndarray, b: np.ndarray, starts: list[tuple[int, int]]) -> list[tuple[int, int, int, int, float]]:
+    """Similar passages around the shared words ``a[i]``, ``b[j]`` of ``starts``:
+    first and end word in either text and the share of equal words.
+
+    Every start is aligned, unless a passage covers it or an earlier alignment
+    came through it and so has judged it.
+    """
+    found: list[tuple[int, int, int, int, float]] = []
+    passed: dict[int, list[tuple[int, int]]] = {}
+    for i, j in starts:
+        if any(p[0] <= i < p[1] for p in found) or any(x <= i < end for x, end in passed.get(i - j, ())):
+            continue
+        before = [(i - x - n, j - y - n, n) for x, y, n in reversed(_runs(a[:i][::-1], b[:j][::-1]))]
+        runs = before + [(i + x, j + y, n) for x, y, n in _runs(a[i:], b[j:])]
+        for x, y, n in runs:
+            passed.setdefault(x - y, []).append((x, x + n))
+        found += [p for p in _similar(runs) if not any(q[0] <= p[0] and p[1] <= q[1] for q in found)]
     return found
 
 
@@ -232,9 +252,9 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if row["own"] is None or row["other"] is None:
                 continue
             (a, a_from, a_to), (b, b_from, b_to) = words(row["own"].lower()), words(row["other"].lower())
-            i = int(np.searchsorted(a_from, row["begin"] - row["own_from"]))
-            j = int(np.searchsorted(b_from, row["other_begin"] - row["other_from"]))
-            for x0, x1, y0, y1, share in align(a, b, i, j):
+            i = np.searchsorted(a_from, np.array(row["starts"]) + (row["begin"] - row["own_from"]))
+            j = np.searchsorted(b_from, np.array(row["other_starts"]) + (row["other_begin"] - row["other_from"]))
+            for x0, x1, y0, y1, share in align(a, b, list(zip(i.tolist(), j.tolist(), strict=True))):
                 own = row["own_from"] + int(a_from[x0]), row["own_from"] + int(a_to[x1 - 1])
                 first = row["other_from"] + int(b_from[y0]), row["other_from"] + int(b_to[y1 - 1])
                 out.append((row["doc_id"], *own, x1 - x0, share, row["other_id"], *first))

@@ -96,3 +96,24 @@ def test_repeated_passages(spark, odd_docs, no_docs):
     assert left[20] == dict(rows)[20]
     assert {None, 3, 4, 5, 7, 8, 23, 24} <= set(left)
     assert passages.repeated_passages(no_docs).count() == 0
+
+
+def spans(found, doc_id: int, text: str) -> list[str]:
+    """The distinct passages of a document, in order."""
+    cuts = sorted({(r.begin, r.end) for r in found if r.doc_id == doc_id})
+    return [text.encode()[a:b].decode() for a, b in cuts]
+
+
+def test_all_passages_of_a_frame_are_found(spark):
+    header, footer = prose(60, 60), prose(61, 60)
+    texts = {i: f"{header} {prose(70 + i, n)} {footer}" for i, n in enumerate((300, 100, 250, 500))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert {i: spans(found, i, texts[i]) for i in texts} == {0: []} | dict.fromkeys((1, 2, 3), [header, footer])
+
+
+def test_a_passage_after_a_gap_stands_alone():
+    a = np.arange(400)
+    b = a.copy()
+    b[200:230] = -1  # 30 other words cost more than the 100 words after them give
+    assert [p[:2] for p in passages.align(a[:330], b[:330], [(5, 5)])] == [(0, 200), (230, 330)]
