@@ -40,39 +40,40 @@ PASSAGE |= {"first_doc_id": "long", "first_begin": "long", "first_end": "long"}
 
 
 def text_seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Kept seeds of a text, each once, and the bytes at which they start."""
+    """Kept seeds of a text, at all of their places, and the bytes at which they start."""
     hashes, starts, _ = words(text.lower())
     if len(hashes) < MIN_WORDS:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     seeds = shingles(hashes, SEED_WORDS)
     runs = np.lib.stride_tricks.sliding_window_view(seeds, SEED_RUN)
     kept = np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
-    values, first = np.unique(seeds[kept], return_index=True)
-    return values.view(np.int64), starts[kept[first]]
+    return seeds[kept].view(np.int64), starts[kept]
 
 
 def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Seeds of all texts.  Within a batch, only the smallest doc_id stands for
-    a seed; the others are linked to it at once, so a seed that very many
-    documents share reaches the shuffle at most once per batch."""
+    a seed; the others are linked to its first place at once, so of the documents
+    that share a seed, one per batch reaches the shuffle under it."""
     for batch in batches:
         found = [text_seeds(text.as_py()) for text in batch.column(1)]
         if not found:
             continue
         seeds, places = (np.concatenate(part) for part in zip(*found, strict=True))
         ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s, _ in found])
-        order = np.lexsort((ids, seeds))
+        order = np.lexsort((places, ids, seeds))
         seeds, places, ids = seeds[order], places[order], ids[order]
         new = np.ones(len(seeds), bool)
         new[1:] = seeds[1:] != seeds[:-1]
         first = np.maximum.accumulate(np.where(new, np.arange(len(seeds)), 0))
-        spread = np.where(new, seeds, seeds ^ ids * 0x9E3779B97F4A7C1)
-        others = pa.array(ids[first], mask=new), pa.array(places[first], mask=new)
+        stands = ids == ids[first]
+        spread = np.where(stands, seeds, seeds ^ ids * 0x9E3779B97F4A7C1)
+        others = pa.array(ids[first], mask=stands), pa.array(places[first], mask=stands)
         yield record_batch(SEED, [spread, ids, places, *others])
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by seed and doc_id: link each document to the first one."""
+    """Rows sorted by seed, doc_id and place: link every place in a document to
+    the first place in the first document."""
     last = np.zeros((3, 0), np.int64)
     for batch in batches:
         linked = batch.filter(batch.column(3).is_valid())
@@ -84,7 +85,7 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             new = np.ones(rows.shape[1], bool)
             new[1:] = rows[0, 1:] != rows[0, :-1]
             first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            later = ~new
+            later = rows[1] != rows[1, first]
             later[: last.shape[1]] = False
             last = rows[:, first[-1:]]
             first = first[later]
@@ -142,6 +143,21 @@ def chains(places: np.ndarray, others: np.ndarray) -> list[tuple[int, int, int,
     return found
 
 
+def _joined(found: list[tuple[int, int, int, int, list[tuple[int, int]]]]) -> list[tuple[int, int, int, int, list[tuple[int, int]]]]:
+    """Chains of two documents, those that lie close together in both texts made
+    one, so that text which repeats many times is not read again for each copy."""
+    out: list[tuple[int, int, int, int, list[tuple[int, int]]]] = []
+    for x0, x1, y0, y1, starts in sorted(found):
+        if out:
+            a0, a1, b0, b1, before = out[-1]
+            if x0 <= a1 + 2 * FLANK and b0 - 2 * FLANK <= y1 and y0 <= b1 + 2 * FLANK:
+                before.extend(starts)
+                out[-1] = (a0, max(a1, x1), min(b0, y0), max(b1, y1), before)
+                continue
+        out.append((x0, x1, y0, y1, starts))
+    return out
+
+
 def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by pair of documents: chain the seeds of each pair."""
     held = np.zeros((4, 0), np.int64)
@@ -152,7 +168,7 @@ def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for a, b in zip([0, *edges], [*edges, rows.shape[1]], strict=True):
             if b - a > 1:
                 doc, other = int(rows[0, a]), int(rows[2, a])
-                for x0, x1, y0, y1, starts in chains(rows[1, a:b], rows[3, a:b]):
+                for x0, x1, y0, y1, starts in _joined(chains(rows[1, a:b], rows[3, a:b])):
                     out.append((doc, x0, x1, other, y0, y1, [x - x0 for x, _ in starts], [y - y0 for _, y in starts]))
         return record_batch(CHAIN, list(zip(*out, strict=True)) or [[]] * 8)
 
@@ -264,7 +280,7 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per passage of at least ``MIN_WORDS`` words that an earlier
     document (smaller doc_id) also holds, up to differences in a fifth of the
-    words.
+    words.  Every copy of a passage in the later document has its row.
 
     ``begin`` and ``end`` are bytes of the UTF-8 text, ``first_*`` the same
     passage in the earlier document.  A-Z count as a-z.  Rows with a null
@@ -273,7 +289,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     itself, such as one word over and over, has too few seeds to be found.
     """
     texts = id_and_text(docs).where("doc_id is not null")
-    seeds = texts.mapInArrow(_seed_batches, ddl(SEED)).repartition("deal").sortWithinPartitions("deal", "doc_id")
+    seeds = texts.mapInArrow(_seed_batches, ddl(SEED)).repartition("deal").sortWithinPartitions("deal", "doc_id", "place")
     links = seeds.mapInArrow(_link_batches, ddl(LINK)).where("other_id < doc_id")
     pairs = links.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place")
     found = pairs.mapInArrow(_chain_batches, ddl(CHAIN))

@@ -117,3 +117,14 @@ def test_a_passage_after_a_gap_stands_alone():
     b = a.copy()
     b[200:230] = -1  # 30 other words cost more than the 100 words after them give
     assert [p[:2] for p in passages.align(a[:330], b[:330], [(5, 5)])] == [(0, 200), (230, 330)]
+
+
+def test_every_copy_of_a_passage_is_found(spark):
+    notice, other = prose(80, 70), prose(81, 200)
+    own = [prose(90 + i, 150) for i in range(4)]
+    texts = {1: f"{other} {notice}", 2: f" {notice} ".join(own), 3: " ".join([notice] * 40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert spans(found, 2, texts[2]) == [notice] * 3
+    left = {r.doc_id: r.text.split() for r in passages.remove_repeated_passages(docs).collect()}
+    assert left == {1: texts[1].split(), 2: " ".join(own).split()}
