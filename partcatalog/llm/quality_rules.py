@@ -43,19 +43,30 @@ MARKED_SHARE = 0.3
 REPEATED_SHARE = 0.5
 # Lines of fewer words are only judged by navigation, boilerplate and symbols.
 SHORT_LINE = 6
-# A line of this many words must end a sentence somewhere.
+# A line of this many words must end a sentence somewhere; notices in it are
+# taken out by the sentence.
 LONG_LINE = 24
 # A document is rejected when its lines lose more than this share of its words.
 LOST_SHARE = 0.5
 
 
+def without_notices(line: str, notices: Sequence[str] = NOTICES) -> str:
+    """``line`` without the sentences that hold a notice phrase."""
+    ends = [m.end() for m in SENTENCE_END.finditer(line)]
+    sentences = [line[a:b] for a, b in zip([0, *ends], [*ends, len(line)], strict=True)]
+    kept = [s for s in sentences if not any(phrase in s.lower() for phrase in notices)]
+    return line if len(kept) == len(sentences) else "".join(kept).rstrip()
+
+
 def line_fault(line: str, notices: Sequence[str] = NOTICES) -> str | None:
     """The rule that ``line`` fails, or None: ``boilerplate``, ``navigation``,
-    ``symbols``, ``shouting``, ``repetition`` or ``punctuation``."""
+    ``symbols``, ``shouting``, ``repetition`` or ``punctuation``.  A long line
+    is boilerplate only if sentences with notices make up most of it."""
     parts = line.split()
     n = len(parts)
     if notices and any(phrase in line.lower() for phrase in notices):
-        return "boilerplate"
+        if n < LONG_LINE or 2 * len(without_notices(line, notices).split()) < n:
+            return "boilerplate"
     if sum(map(line.count, SEPARATORS)) > MARKED_SHARE * n:
         return "navigation"
     if sum(map(line.count, "#*$%&|<>")) > max(1, MARKED_SHARE * n):
@@ -72,7 +83,8 @@ def line_fault(line: str, notices: Sequence[str] = NOTICES) -> str | None:
 
 
 def clean_lines(text: str) -> tuple[str, int, int]:
-    """The text without failing lines, its words before and its words after."""
+    """The text without failing lines and without the notices in long lines, its
+    words before and its words after."""
     kept, before, after = [], 0, 0
     lowered = text.lower()
     notices = [phrase for phrase in NOTICES if phrase in lowered]
@@ -80,6 +92,9 @@ def clean_lines(text: str) -> tuple[str, int, int]:
         n = len(line.split())
         before += n
         if not n or line_fault(line, notices) is None:
+            if notices:
+                line = without_notices(line, notices)
+                n = len(line.split())
             kept.append(line)
             after += n
     return "\n".join(kept), before, after

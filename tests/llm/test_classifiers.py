@@ -96,6 +96,15 @@ def test_line_rules(line, fault):
     assert quality_rules.line_fault(line) == fault
 
 
+def test_a_notice_in_a_long_line_costs_only_its_sentence():
+    prose = "The old mill by the river was turned into a small museum. " * 12
+    line = prose + "Read our privacy policy here. " + prose.strip()
+    cleaned, before, after = quality_rules.clean_lines(line + "\nSee the terms of service.")
+    assert cleaned == (prose + prose).strip()
+    assert before - after == 10
+    assert quality_rules.line_fault("All rights reserved by the owner of this page and " + "of others " * 20) == "boilerplate"
+
+
 PAGE = """<!doctype html><html><head><title>No</title><script>if (a < b) x = "</p>";</script></head><body>
 <header><a href="/">Shop name</a></header><nav><ul><li><a href="/a">Menu one</a><li><a href="/b">Menu two</a></ul></nav>
 <article><header><h1>Old bridges</h1></header><p>The   first bridge was built of stone &amp; wood,\n and it still stands.
