@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from partcatalog.llm.texts import ddl, record_batch
 
 DROPPED = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "head", "title"}
-DROPPED |= {"form", "button", "select", "textarea", "canvas", "audio", "video"}
+DROPPED |= {"button", "select", "textarea", "canvas", "audio", "video"}
+FORM_PARTS = {"label", "legend", "datalist", "output"}  # dropped inside a form
+HEAD_TAGS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark"}
 INLINE |= {"q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -34,6 +36,8 @@ FRAME_WORDS = set(
     " footer header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
     " related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# First words of names that tell how a page is laid out, such as has-sidebar.
+LAYOUT_WORDS = {"has", "with", "no", "without"}
 
 # Blocks labelled by hand.  Columns: words of the block before, of the block and
 # of the block after; share of linked words of the same three; whether the block
@@ -127,6 +131,16 @@ def trained_tree(table: str = LABELLED) -> Node:
     return train_tree(data[:, :FEATURES], data[:, FEATURES])
 
 
+def names_frame(names: str) -> bool:
+    """Whether one of the class names or ids marks the frame of a page."""
+    for name in names.lower().split():
+        parts = [part for part in re.split(r"[^a-z]+", name) if part]
+        layout = parts and parts[0] in LAYOUT_WORDS or parts[:2] == ["content", "sidebar"]
+        if not layout and not FRAME_WORDS.isdisjoint(parts):
+            return True
+    return False
+
+
 @dataclass
 class Block:
     text: str
@@ -137,24 +151,33 @@ class Block:
 
 
 class BlockReader(HTMLParser):
-    """Flattens a page into text blocks; inline tags do not end a block."""
+    """Flattens a page into text blocks; inline tags do not end a block.
+
+    ``<main>`` stands in no frame, whatever is around it.  Nor does an
+    ``<article>``, unless the frame began in or after another article, as
+    comments and teasers do.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag, dropped, frame, article
+        # Tag, dropped, frame, article, frame that began in or after an article.
+        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
+        self.articles = False
         self.pieces: list[str] = []
         self.words = self.linked = self.links = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            _, _, frame, article = self.open[-1]
+            _, _, frame, article, _ = self.open[-1]
             words = text.count(" ") + 1
             self.blocks.append(Block(text, words, min(1.0, self.linked / words), frame, article))
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.handle_endtag("head")  # its end tag may be left out
         if tag in INLINE:
             self.links += tag == "a"
             return
@@ -164,16 +187,18 @@ class BlockReader(HTMLParser):
             return
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()  # a paragraph ends where the next one begins
-        _, dropped, frame, article = self.open[-1]
-        if tag in ARTICLE_TAGS and not frame:
-            article = True
-        named = " ".join(v for k, v in attrs if k in ("class", "id") and v).lower()
+        _, dropped, frame, article, late = self.open[-1]
+        if tag in ARTICLE_TAGS and (tag == "main" or not frame or not late):
+            frame, article, late = False, True, False
+            self.articles = self.articles or not dropped
+        named = " ".join(v for k, v in attrs if k in ("class", "id") and v)
         role = next((v for k, v in attrs if k == "role"), None)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        if tag not in ("html", "body", *ARTICLE_TAGS):
-            frame = frame or tag in FRAME_TAGS or role in FRAME_ROLES or tag == "header" and not article
-            frame = frame or bool(named and not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", named)))
-        self.open.append((tag, dropped or hidden or tag in DROPPED, frame, article))
+        if tag not in ("html", "body", *ARTICLE_TAGS) and not frame:
+            frame = tag in FRAME_TAGS or role in FRAME_ROLES or tag == "header" and not article or names_frame(named)
+            late = frame and self.articles
+        control = tag in FORM_PARTS and any(outer[0] == "form" for outer in self.open)
+        self.open.append((tag, dropped or hidden or control or tag in DROPPED, frame, article, late))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -191,6 +216,8 @@ class BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.open[-1][1]:
             self.pieces.append(data)
             if self.links:

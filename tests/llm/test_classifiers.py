@@ -127,6 +127,25 @@ def test_main_text(spark):
     assert found[4] == found[0]
 
 
+STORY = "The first bridge was built of stone and wood, and it still stands near the old mill by the river. " * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class='content-sidebar-wrap'><article><p>{}</p></article><div class='sidebar'>Other pages</div></div>",
+        "<body><div class='sidebar-layout'><main><p>{}</p></main></div>",
+        "<body><div class='page has-sidebar'><p>{}</p></div>",
+        "<body><form><p>{}</p><label>Mail</label><select><option>One</select><button>Send</button></form>",
+        "<head><title>No</title><meta name='a'><body><p>{}</p>",
+        "<head><title>No</title><p>{}</p>",
+        "<body><article><p>{}</p></article><div class='comments'><article><p>I walked there last year and liked it.</p></article></div>",
+    ],
+)
+def test_main_text_inside_wrappers(page):
+    assert html_text.main_text(page.format(STORY), html_text.trained_tree()) == STORY.strip()
+
+
 def test_top_inner_products(spark, monkeypatch):
     monkeypatch.setattr(top_vectors, "VECTOR_BLOCK", 700)
     monkeypatch.setattr(top_vectors, "QUERY_BLOCK", 7)
