@@ -38,8 +38,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Reject documents without letters and those unlike any language that the
-    labelled documents are written in."""
-    found = language_id.identify_languages(docs, language_id.learn_profiles(docs), carry=True)
+    labelled documents are written in.  Without labelled documents no language
+    is known, and all documents with letters stay."""
+    profiles = language_id.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, profiles, carry=True)
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return found.where(known).select("document.*")
 

@@ -30,3 +30,10 @@ def test_empty_table_passes_through(spark, no_docs, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir).checkpoint()
     assert docs.count() == 0
+
+
+def test_documents_stay_when_no_language_is_labelled(spark, odd_docs, small_dir):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small_dir)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 6, 7, 8, 10, 11, 11]
