@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partcatalog.llm import byte_bpe, html_text, language_id, packing, passages, pu_quality, quality_rules, simhash
-from partcatalog.llm import token_files, top_vectors
+from partcatalog.llm import byte_bpe, html_text, language_id, ngram_join, packing, passages, pu_quality, quality_rules
+from partcatalog.llm import simhash, token_files, top_vectors
 from partcatalog.llm.word_tokens import tokenizer_file
 from partcatalog.session import new_work_path
 from partcatalog.sources.tables import read_table
@@ -101,3 +101,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_table(spark, source_dir, "documents"))
     shown = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", shown.alias("fingerprint"), "component_id")
+
+
+def overlapping_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return ngram_join.ngram_groups(read_table(spark, source_dir, "documents"), size=3, percent=90)

@@ -18,6 +18,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<int>": pa.list_(pa.int32()),
+    "array<long>": pa.list_(pa.int64()),
     "array<double>": pa.list_(pa.float64()),
 }
 
