@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partcatalog.llm import byte_bpe, html_text, language_id, ngram_join, packing, passages, pu_quality, quality_rules
-from partcatalog.llm import simhash, token_files, top_vectors
+from partcatalog.llm import byte_bpe, html_text, language_id, lexical_search, ngram_join, packing, passages, pu_quality
+from partcatalog.llm import quality_rules, simhash, token_files, top_vectors, whitening
 from partcatalog.llm.word_tokens import tokenizer_file
 from partcatalog.session import new_work_path
 from partcatalog.sources.tables import read_table
@@ -106,3 +106,32 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def overlapping_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return ngram_join.ngram_groups(read_table(spark, source_dir, "documents"), size=3, percent=90)
+
+
+def lexical_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by shared words."""
+    return lexical_search.best_documents(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), k=10
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components of all embeddings, one
+    row per component."""
+    whole = top_vectors.whole_numbers(F.col("embedding"), 1024)
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", F.transform(whole, lambda x: x + 100_000).alias("vector"))
+    fitted = whitening.fit_whitening(vectors, k=8)
+    shares = F.array(*[F.lit(float(x)) for x in fitted.explained]).cast("array<double>")
+    return (
+        whitening.whiten(vectors, fitted)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(fitted.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(shares, F.col("place")).alias("explained"),
+            F.lit(fitted.identity_error).alias("identity_error"),
+        )
+    )
