@@ -4,12 +4,14 @@ Documents that share word seeds are compared as pairs of a document and an
 earlier one.  Their common seeds are chained: a chain keeps the order in both
 texts and pays for gaps, and a Fenwick tree finds the best chain to extend.  The
 text around each chain is then aligned word by word, so a passage may differ in
-single words.
+single words.  A chain whose match goes on beyond the text cut out for it is
+aligned again with more text, until its end is found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partcatalog.llm.texts import ddl, id_and_text, record_batch, shingles, words
+from partcatalog.session import new_work_path
 
 SEED_WORDS = 5
 # Of every run of this many seeds the smallest is kept, so texts that share
@@ -27,7 +30,8 @@ MIN_SIMILARITY = 0.8
 SEED_SCORE = 30.0
 GAP_COST = 0.05  # per byte passed over in either text
 SAME_RUN = 200  # bytes between seeds that are joined without chaining
-FLANK = 600  # bytes around a chain that the alignment may still use
+FLANK = 1000  # bytes around a chain that are cut out for its alignment at first
+WIDEN = 8  # how many times more bytes are cut out when a match goes on beyond them
 NEAR, FAR = 8, 64  # words that an alignment may skip at once
 
 SEED = {"deal": "long", "doc_id": "long", "place": "long", "other_id": "long", "other_place": "long"}
@@ -35,8 +39,8 @@ LINK = {"doc_id": "long", "place": "long", "other_id": "long", "other_place": "l
 CHAIN = {"doc_id": "long", "begin": "long", "end": "long", "other_id": "long", "other_begin": "long", "other_end": "long"}
 # Where the fragments of the chain start, in bytes after begin and other_begin.
 CHAIN |= {"starts": "array<int>", "other_starts": "array<int>"}
-PASSAGE = {"doc_id": "long", "begin": "long", "end": "long", "n_words": "long", "similarity": "double"}
-PASSAGE |= {"first_doc_id": "long", "first_begin": "long", "first_end": "long"}
+# A passage, or a chain to align again, which has no n_words yet.
+ALIGNED = {**CHAIN, "n_words": "long", "similarity": "double"}
 
 
 def text_seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -184,9 +188,14 @@ def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield chained(held)
 
 
-def _runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+class CutShortError(Exception):
+    """The match may go on where a text was cut."""
+
+
+def _runs(a: np.ndarray, b: np.ndarray, a_cut: bool = False, b_cut: bool = False) -> list[tuple[int, int, int]]:
     """Matching runs (start in a, start in b, length) from the start of both
-    texts on, passing over small differences."""
+    texts on, passing over small differences.  Raises ``CutShortError`` if they
+    come near the end of a text that goes on there."""
     i = j = 0
     runs = []
     while i < len(a) and j < len(b):
@@ -214,6 +223,8 @@ def _runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
                 break
         else:
             break
+    if a_cut and i + FAR + 2 > len(a) or b_cut and j + FAR + 2 > len(b):
+        raise CutShortError
     return runs
 
 
@@ -241,85 +252,127 @@ def _similar(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int,
     return found
 
 
-def align(a: np.ndarray, b: np.ndarray, starts: list[tuple[int, int]]) -> list[tuple[int, int, int, int, float]]:
+def align(
+    a: np.ndarray, b: np.ndarray, starts: list[tuple[int, int]], a_cut: tuple[bool, bool] = (False, False), b_cut: tuple[bool, bool] = (False, False)
+) -> list[tuple[int, int, int, int, float]]:
     """Similar passages around the shared words ``a[i]``, ``b[j]`` of ``starts``:
     first and end word in either text and the share of equal words.
 
     Every start is aligned, unless a passage covers it or an earlier alignment
-    came through it and so has judged it.
+    came through it and so has judged it.  ``a_cut`` and ``b_cut`` tell whether
+    more text stands before and after the words given; if a match may go on
+    there, ``CutShortError`` is raised.
     """
     found: list[tuple[int, int, int, int, float]] = []
     passed: dict[int, list[tuple[int, int]]] = {}
     for i, j in starts:
         if any(p[0] <= i < p[1] for p in found) or any(x <= i < end for x, end in passed.get(i - j, ())):
             continue
-        before = [(i - x - n, j - y - n, n) for x, y, n in reversed(_runs(a[:i][::-1], b[:j][::-1]))]
-        runs = before + [(i + x, j + y, n) for x, y, n in _runs(a[i:], b[j:])]
+        before = [(i - x - n, j - y - n, n) for x, y, n in reversed(_runs(a[:i][::-1], b[:j][::-1], a_cut[0], b_cut[0]))]
+        runs = before + [(i + x, j + y, n) for x, y, n in _runs(a[i:], b[j:], a_cut[1], b_cut[1])]
         for x, y, n in runs:
             passed.setdefault(x - y, []).append((x, x + n))
         found += [p for p in _similar(runs) if not any(q[0] <= p[0] and p[1] <= q[1] for q in found)]
     return found
 
 
+def _whole_words(piece: bytes, start: int, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple[bool, bool]]:
+    """Words that lie whole in a ``piece`` cut out of a text at byte ``start``,
+    their places in the text, and whether the text goes on before and after."""
+    hashes, begins, ends = words(piece.lower())
+    cut = start > 0, len(piece) == wanted
+    first = int(cut[0] and len(begins) and begins[0] == 0)
+    last = len(hashes) - int(cut[1] and len(ends) and ends[-1] == len(piece))
+    return hashes[first:last], begins[first:last] + start, ends[first:last] + start, cut
+
+
 def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages of every chain, or the chain itself if its text was cut too short."""
     for batch in batches:
         out = []
         for row in batch.to_pylist():
             if row["own"] is None or row["other"] is None:
                 continue
-            (a, a_from, a_to), (b, b_from, b_to) = words(row["own"].lower()), words(row["other"].lower())
-            i = np.searchsorted(a_from, np.array(row["starts"]) + (row["begin"] - row["own_from"]))
-            j = np.searchsorted(b_from, np.array(row["other_starts"]) + (row["other_begin"] - row["other_from"]))
-            for x0, x1, y0, y1, share in align(a, b, list(zip(i.tolist(), j.tolist(), strict=True))):
-                own = row["own_from"] + int(a_from[x0]), row["own_from"] + int(a_to[x1 - 1])
-                first = row["other_from"] + int(b_from[y0]), row["other_from"] + int(b_to[y1 - 1])
-                out.append((row["doc_id"], *own, x1 - x0, share, row["other_id"], *first))
-        yield record_batch(PASSAGE, list(zip(*out, strict=True)) or [[]] * 8)
-
+            a, a_from, a_to, a_cut = _whole_words(row["own"], row["own_from"], row["own_wanted"])
+            b, b_from, b_to, b_cut = _whole_words(row["other"], row["other_from"], row["other_wanted"])
+            i = np.searchsorted(a_from, np.array(row["starts"]) + row["begin"])
+            j = np.searchsorted(b_from, np.array(row["other_starts"]) + row["other_begin"])
+            try:
+                found = align(a, b, list(zip(i.tolist(), j.tolist(), strict=True)), a_cut, b_cut)
+            except CutShortError:
+                out.append((*[row[name] for name in CHAIN], None, None))
+                continue
+            for x0, x1, y0, y1, share in found:
+                own, first = (int(a_from[x0]), int(a_to[x1 - 1])), (int(b_from[y0]), int(b_to[y1 - 1]))
+                out.append((row["doc_id"], *own, row["other_id"], *first, None, None, x1 - x0, share))
+        yield record_batch(ALIGNED, list(zip(*out, strict=True)) or [[]] * len(ALIGNED))
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """One row per passage of at least ``MIN_WORDS`` words that an earlier
-    document (smaller doc_id) also holds, up to differences in a fifth of the
-    words.  Every copy of a passage in the later document has its row.
 
-    ``begin`` and ``end`` are bytes of the UTF-8 text, ``first_*`` the same
-    passage in the earlier document.  A-Z count as a-z.  Rows with a null
-    doc_id, null or short texts and repeats inside one document give no rows;
-    copies of a whole document are one passage.  A passage that mostly repeats
-    itself, such as one word over and over, has too few seeds to be found.
-    """
-    texts = id_and_text(docs).where("doc_id is not null")
-    seeds = texts.mapInArrow(_seed_batches, ddl(SEED)).repartition("deal").sortWithinPartitions("deal", "doc_id", "place")
-    links = seeds.mapInArrow(_link_batches, ddl(LINK)).where("other_id < doc_id")
-    pairs = links.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place")
-    found = pairs.mapInArrow(_chain_batches, ddl(CHAIN))
+def _align_chains(texts: DataFrame, found: DataFrame, flank: int) -> DataFrame:
+    """Align chains within ``flank`` bytes around them in both texts."""
 
     def side(name: str, doc: str, begin: str, end: str) -> F.Column:
-        start = F.greatest(F.col(begin) - FLANK, F.lit(0))
-        return F.struct(F.lit(name).alias("side"), F.col(doc).alias("id"), start.alias("from"), (F.col(end) + FLANK).alias("to"))
+        start = F.greatest(F.col(begin) - flank, F.lit(0))
+        return F.struct(F.lit(name).alias("side"), F.col(doc).alias("id"), start.alias("from"), (F.col(end) + flank - start).alias("wanted"))
 
     sides = F.array(side("own", "doc_id", "begin", "end"), side("other", "other_id", "other_begin", "other_end"))
     wanted = found.withColumn("s", F.explode(sides)).select(*CHAIN, "s.*")
-    cut = F.substring("text", (F.col("from") + 1).cast("int"), (F.col("to") - F.col("from")).cast("int"))
-    slices = wanted.join(texts.withColumnRenamed("doc_id", "id"), "id").select(*CHAIN, "side", "from", cut.alias("slice"))
-    both = slices.groupBy(*CHAIN).agg(
+    piece = F.substring("text", (F.col("from") + 1).cast("int"), F.col("wanted").cast("int"))
+    pieces = wanted.join(texts.withColumnRenamed("doc_id", "id"), "id").select(*CHAIN, "side", "from", "wanted", piece.alias("piece"))
+    both = pieces.groupBy(*CHAIN).agg(
         *[
             F.max(F.when(F.col("side") == name, F.col(column))).alias(alias)
             for name in ("own", "other")
-            for column, alias in (("slice", name), ("from", f"{name}_from"))
+            for column, alias in (("piece", name), ("from", f"{name}_from"), ("wanted", f"{name}_wanted"))
         ]
     )
-    return both.mapInArrow(_align_batches, ddl(PASSAGE)).distinct()
+    return both.mapInArrow(_align_batches, ddl(ALIGNED))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """One row per passage of at least ``MIN_WORDS`` words that an earlier
+    document (smaller doc_id) also holds, up to differences in a fifth of the
+    words.  Every copy of a passage in the later document has its row.
+
+    ``begin`` and ``end`` are bytes of the UTF-8 text, at which words begin and
+    end; ``first_*`` is the same passage in the earlier document.  A-Z count as
+    a-z.  Rows with a null doc_id, null or short texts and repeats inside one
+    document give no rows; copies of a whole document are one passage.  A passage
+    that mostly repeats itself, such as one word over and over, has too few seeds
+    to be found.
+    """
+    spark = docs.sparkSession
+    folder = new_work_path(spark, "passages")
+    texts = id_and_text(docs).where("doc_id is not null")
+    seeds = texts.mapInArrow(_seed_batches, ddl(SEED)).repartition("deal").sortWithinPartitions("deal", "doc_id", "place")
+    links = seeds.mapInArrow(_link_batches, ddl(LINK)).where("other_id < doc_id")
+    pairs = links.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place")
+    left = pairs.mapInArrow(_chain_batches, ddl(CHAIN))
+    flank, passages = FLANK, []
+    while True:
+        path = f"{folder}/{len(passages)}"
+        _align_chains(texts, left, flank).write.parquet(f"{path}/aligned")
+        aligned = spark.read.parquet(f"{path}/aligned")
+        passages.append(aligned.where("n_words is not null"))
+        # Written apart, so that Spark knows how few they are when it joins them.
+        aligned.where("n_words is null").select(*CHAIN).write.parquet(f"{path}/left")
+        left = spark.read.parquet(f"{path}/left")
+        if left.isEmpty():
+            break
+        flank *= WIDEN
+    first = [F.col(f"other_{name}").alias(f"first_{alias}") for name, alias in (("id", "doc_id"), ("begin", "begin"), ("end", "end"))]
+    return reduce(DataFrame.unionByName, passages).select("doc_id", "begin", "end", "n_words", "similarity", *first).distinct()
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that an earlier document holds.  Other
-    columns stay; a document that loses all of its words is dropped, while one
-    that had none stays."""
+    columns stay, whatever their names; a document that loses all of its words is
+    dropped, while one that had none stays."""
     spans = repeated_passages(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("cuts"))
-    columns = {name: kind for name, kind in docs.dtypes}
-    cut = docs.join(spans.withColumnRenamed("doc_id", "cut_id"), F.col("doc_id") == F.col("cut_id"), "left")
-    data = F.col("text").cast("binary")
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"))
+    cut = rows.join(spans, F.col("document.doc_id") == F.col("doc_id"), "left")
+    text = F.col("document.text")
+    data = text.cast("binary")
     # Pieces between the cuts: from the end of all cuts so far to the next one.
     state = F.aggregate(
         "cuts",
@@ -330,5 +383,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         ),
     )
     rest = F.concat(state["kept"], F.substring(data, (state["at"] + 1).cast("int"), F.length(data)))
-    shorter = cut.withColumn("text", F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.trim(rest.cast("string"))))
-    return shorter.where(F.col("cuts").isNull() | F.col("text").rlike(r"\S")).select(*columns)
+    shorter = cut.select("document", "cuts", F.when(F.col("cuts").isNull(), text).otherwise(F.trim(rest.cast("string"))).alias("shorter"))
+    kept = shorter.where(F.col("cuts").isNull() | F.col("shorter").rlike(r"\S"))
+    return kept.select(*[(F.col("shorter") if name == "text" else F.col(f"document.`{name}`")).alias(name) for name in docs.columns])

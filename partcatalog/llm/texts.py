@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ARROW_TYPES = {
     "long": pa.int64(),
@@ -82,7 +83,9 @@ def map_texts(
     """
     out = {"doc_id": "long", **columns}
     texts = id_and_text(docs, carry)
-    schema = ddl(out) + (f", document {texts.schema['document'].dataType.simpleString()}" if carry else "")
+    schema = StructType.fromDDL(ddl(out))
+    if carry:
+        schema = schema.add(texts.schema["document"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_text = measure()

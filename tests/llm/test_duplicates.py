@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from conftest import SCHEMA, prose
 
@@ -128,3 +129,47 @@ def test_every_copy_of_a_passage_is_found(spark):
     assert spans(found, 2, texts[2]) == [notice] * 3
     left = {r.doc_id: r.text.split() for r in passages.remove_repeated_passages(docs).collect()}
     assert left == {1: texts[1].split(), 2: " ".join(own).split()}
+
+
+def long_words(seed: int, n: int, letters: str) -> list[str]:
+    rng = np.random.default_rng(seed)
+    return ["".join(rng.choice(list(letters), rng.integers(8, 40))) for _ in range(n)]
+
+
+@pytest.mark.parametrize("letters", ["éèàüñøabc", "漢字仮名交文書本日語"])
+def test_passages_are_followed_to_their_ends(spark, letters):
+    """Document 1 holds the first words of what 2 and 3 share, so these words
+    link 3 to it and not to document 2."""
+    texts = {}
+    for k in range(6):
+        shared = long_words(k, 245, letters)
+        own = [long_words(100 + 10 * k + i, 150, letters) for i in range(5)]
+        texts[10 * k + 1] = own[0] + shared[:45]
+        texts[10 * k + 2] = own[1] + shared
+        texts[10 * k + 3] = own[2] + shared + own[3]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in passages.remove_repeated_passages(docs).collect()}
+    for k in range(6):
+        own, later = texts[10 * k + 2], texts[10 * k + 3]
+        assert left[10 * k + 2] == own
+        assert left[10 * k + 3] == later[:150] + later[-150:]
+
+
+def test_a_match_that_reaches_a_cut_is_not_judged():
+    a = np.arange(300)
+    assert passages.align(a, a, [(100, 100)]) == [(0, 300, 0, 300, 1.0)]
+    for a_cut, b_cut in [((True, False), (False, False)), ((False, False), (False, True))]:
+        with pytest.raises(passages.CutShortError):
+            passages.align(a, a, [(100, 100)], a_cut, b_cut)
+
+
+def test_columns_of_any_name_stay(spark):
+    shared = prose(50, 90)
+    rows = [(i, f"{prose(200 + i, 80)} {shared}", [1], i, "x") for i in (1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cuts array<int>, cut_id long, `a.b` string")
+    left = passages.remove_repeated_passages(docs)
+    assert left.columns == docs.columns
+    assert {r.doc_id: (r.text.strip(), r.cuts, r.cut_id, r["a.b"]) for r in left.collect()} == {
+        1: (rows[0][1], [1], 1, "x"),
+        2: (prose(202, 80), [1], 2, "x"),
+    }
