@@ -49,10 +49,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
-    Documents without a doc_id stay."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, radius=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group: that with the smallest doc_id,
+    or any if none has one.  Rows are told apart by doc_id and text, so of
+    repeated rows one stays, and texts that share a doc_id are judged each for
+    itself."""
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    texts = rows.select(F.col("key").alias("doc_id"), F.col("document.text").alias("text"))
+    groups = simhash.near_duplicate_groups(texts, shingle_words=3, radius=3).select(F.col("doc_id").alias("key"), "component_id")
+    ids = rows.select("key", F.col("document.doc_id").alias("doc_id")).distinct()
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("key"))
+    first = groups.distinct().join(ids, "key").groupBy("component_id").agg(F.min_by("key", order).alias("key")).select("key")
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
