@@ -166,7 +166,7 @@ def validate_records(records: DataFrame) -> DataFrame:
     rules = F.array(
         F.when(clean_text(F.col("part_number")) == "", F.lit("blank_part_number")),
         F.when(clean_text(F.col("part_number_normalized")) == "", F.lit("blank_part_number_normalized")),
-        F.when(~F.coalesce(F.col("source_row_number").rlike("^[0-9]+$"), F.lit(False)), F.lit("bad_row_number")),
+        F.when(~F.coalesce(F.col("source_row_number").rlike(r"\A[0-9]+\z"), F.lit(False)), F.lit("bad_row_number")),
     )
     return records.select(
         "source_workbook",

@@ -170,10 +170,13 @@ def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fingerprint_workbooks(spark: SparkSession, source_dir: str, files_root: str | None = None) -> DataFrame:
-    """SHA-256 of every expected workbook file under ``files_root`` (at
-    ``<folder>/<file_name>``); null when the file is absent or no root is given."""
+    """SHA-256 of every expected workbook file: of its bytes in the table
+    ``workbook_contents`` or, given ``files_root``, of the file at
+    ``<files_root>/<folder>/<file_name>``.  Null when the file is absent."""
     files = tables.workbook_files(spark, source_dir).select("file_id", "file_name", "folder")
-    return file_io.fingerprint_files(spark, files, files_root)
+    if files_root is not None:
+        return file_io.fingerprint_files(spark, files, files_root)
+    return file_io.fingerprint_contents(files, tables.workbook_contents(spark, source_dir))
 
 
 def feedback_acceptance_by_rank(spark: SparkSession, source_dir: str) -> DataFrame:

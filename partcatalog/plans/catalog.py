@@ -15,12 +15,15 @@ import os
 import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partcatalog import layout
+from partcatalog.functions.text import clean_text
 from partcatalog.operators import audits
 from partcatalog.operators import records as rec
 from partcatalog.operators import tables as tb
@@ -58,63 +61,51 @@ class LoadRefused(RuntimeError):
     """The target catalog already holds rows, or the staged tables failed an audit."""
 
 
-def _unfit_versions(loads: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """``source_workbook`` of loads whose version can't be stored: a required
-    value is missing or too long, or an earlier load has its version code."""
+def _storable(loads: DataFrame) -> Column:
+    """Whether a load's version attributes are given and fit their columns."""
     rules = audits.COLUMN_RULES["pricebook_versions"]
     columns = {"product_family": "product_family", "version_code": "version_code", "version_name": "version_name",
                "source_workbook": "source_workbook_name"}
-    unfit = F.lit(False)
-    for column, stored in columns.items():
-        unfit = unfit | F.col(column).isNull() | (F.length(column) > rules[stored][1])
-    first = loads.groupBy("version_code").agg(F.min(F.struct("created_at", "source_workbook")).alias("first"))
-    judged = loads.join(first, "version_code").withColumn(
-        "unfit", unfit | (F.col("first.source_workbook") != F.col("source_workbook"))
-    )
-    if existing is not None:
-        known = existing.select("version_code", F.lit(True).alias("known")).distinct()
-        judged = judged.join(known, "version_code", "left").withColumn("unfit", F.col("unfit") | F.col("known").isNotNull())
-    return judged.where("unfit").select("source_workbook")
+    fits = [(clean_text(c) != "") & (F.length(c) <= rules[stored][1]) for c, stored in columns.items()]
+    return reduce(and_, fits)
 
 
 def plan_loads(
-    spark: SparkSession, records: DataFrame, files: DataFrame, files_root: str | None = None,
-    existing_versions: DataFrame | None = None,
+    records: DataFrame, latest: DataFrame, fingerprints: DataFrame, existing_versions: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Per workbook with a version code: its version attributes, validation
-    verdict and record counts.  Returns ``(report, loads)``; ``loads`` carries
-    what a version row needs.  A workbook is refused for bad records and for
-    version attributes that can't be stored beside the other versions."""
-    latest = tables.latest_deliveries(files)
-    fingerprints = file_io.fingerprint_files(
-        spark, latest.select("file_id", "file_name", "folder"), files_root
-    ).select("file_name", F.col("sha256").alias("source_file_hash"))
-    workbooks = records.select("source_workbook").distinct()
+    """Per workbook with a version code: its version attributes, verdict and
+    record counts, also for one without records.  Returns ``(report, loads)``;
+    ``loads`` carries what a version row needs.
+
+    ``latest`` holds the latest delivery of every workbook and ``fingerprints``
+    the ``sha256`` of files by ``file_id``.  A workbook is refused if it has no
+    Data sheet, has bad records, lacks a version attribute or has one that is too
+    long, or if the catalog or an accepted workbook that was delivered earlier
+    has its version code.
+    """
     loads = (
-        workbooks.join(latest, workbooks.source_workbook == latest.file_name, "inner")
-        .where(F.col("version_code").isNotNull())
-        .join(fingerprints, "file_name", "left")
-        .select(
-            "source_workbook",
-            "product_family",
-            "version_code",
-            "version_name",
-            F.col("delivered_at").alias("created_at"),
-            "source_file_hash",
-        )
+        latest.where(clean_text("version_code") != "")
+        .join(fingerprints.select("file_id", F.col("sha256").alias("source_file_hash")), "file_id", "left")
+        .withColumnsRenamed({"file_name": "source_workbook", "delivered_at": "created_at"})
+        .select("source_workbook", "product_family", "version_code", "version_name", "created_at", "source_file_hash", "has_data_sheet")
     )
-    invalid = rec.validate_records(records.drop("physical_row")).select("source_workbook")
-    refused = invalid.union(_unfit_versions(loads, existing_versions)).distinct()
+    invalid = rec.validate_records(records.drop("physical_row")).select("source_workbook", F.lit(True).alias("invalid")).distinct()
     counts = tb.load_counts(records.join(loads.select("source_workbook"), "source_workbook", "left_semi"))
-    report = (
-        loads.join(refused.withColumn("refused", F.lit(True)), "source_workbook", "left")
-        .join(counts, "source_workbook", "inner")
-        .withColumn(
-            "status",
-            F.when(F.col("refused"), F.lit(layout.STATUS_REFUSED)).otherwise(F.lit(layout.STATUS_SUCCESS)),
-        )
+    judged = loads.join(invalid, "source_workbook", "left").join(counts, "source_workbook", "left").withColumn(
+        "fit",
+        _storable(loads) & F.col("invalid").isNull() & (F.col("record_count").isNotNull() | F.coalesce("has_data_sheet", F.lit(False))),
     )
-    return report.select(*REPORT_COLUMNS), loads
+    if existing_versions is not None:
+        known = existing_versions.select("version_code", F.lit(True).alias("known")).distinct()
+        judged = judged.join(known, "version_code", "left").withColumn("fit", F.col("fit") & F.col("known").isNull())
+    order = F.when(F.col("fit"), F.struct("created_at", "source_workbook"))
+    first = judged.groupBy("version_code").agg(F.min(order)["source_workbook"].alias("first"))
+    accepted = F.col("fit") & (F.col("first") == F.col("source_workbook"))
+    report = judged.join(first, "version_code").withColumn(
+        "status", F.when(accepted, F.lit(layout.STATUS_SUCCESS)).otherwise(F.lit(layout.STATUS_REFUSED))
+    )
+    figures = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in REPORT_COLUMNS[3:]]
+    return report.select(*REPORT_COLUMNS[:3], *figures), loads.drop("has_data_sheet")
 
 
 def require_empty_target(store: CatalogStore) -> DataFrame:
@@ -294,10 +285,16 @@ def _run_load(
     records = item_records(spark, source_dir)
     if workbooks is not None:
         records = records.join(workbooks, "source_workbook", "left_semi")
-    files = tables.workbook_files(spark, source_dir)
+    latest = tables.latest_deliveries(tables.workbook_files(spark, source_dir))
+    if workbooks is not None:
+        latest = latest.join(workbooks.withColumnRenamed("source_workbook", "file_name"), "file_name", "left_semi")
+    if files_root is None:
+        fingerprints = file_io.fingerprint_contents(latest, tables.workbook_contents(spark, source_dir))
+    else:
+        fingerprints = file_io.fingerprint_files(spark, latest, files_root)
 
     def plan(stored: DataFrame, versions: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        return plan_loads(spark, stored, files, files_root, versions)
+        return plan_loads(stored, latest, fingerprints, versions)
 
     if dry_run:
         _open_empty(spark, root)
@@ -323,8 +320,8 @@ def load_catalog_into(
     """Load every workbook's records as one catalog version into the empty
     catalog at ``root``, all or nothing.
 
-    Refuses the job when a loaded table already has rows.  A workbook whose
-    records fail ``validate_records`` is refused and writes nothing.  The
+    Refuses the job when a loaded table already has rows.  A workbook that
+    ``plan_loads`` refuses writes nothing; one without records is a version without items.  The
     seven tables are staged, audited for unique keys, foreign keys and row
     rules, then published at once together with the load report (JSON).  A dry run computes the report and writes nothing.
     ``workbooks`` (a ``source_workbook`` column) restricts the load to those
@@ -385,7 +382,9 @@ def _source_key(spark: SparkSession, source_dir: str) -> str:
 
     jvm = spark._jvm
     parts = [_code_digest()]
-    for name in ("sheet_rows", "workbook_files"):
+    for name in ("sheet_rows", "workbook_files", "workbook_contents"):
+        if not tables.has_table(spark, source_dir, name):
+            continue
         path = jvm.org.apache.hadoop.fs.Path(tables.table_path(source_dir, name))
         found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
         while found.hasNext():

@@ -35,7 +35,8 @@ latest AS (
            arg_max(product_family, (delivered_at, file_id)) AS product_family,
            arg_max(version_code, (delivered_at, file_id)) AS version_code,
            arg_max(version_name, (delivered_at, file_id)) AS version_name,
-           max(delivered_at) AS delivered_at
+           arg_max(list_contains([s.sheet_name FOR s IN sheets], 'Data'), (delivered_at, file_id)) AS has_data,
+           arg_max(file_id, (delivered_at, file_id)) AS file_id, max(delivered_at) AS delivered_at
     FROM workbook_files GROUP BY file_name
 ),
 refused AS (
@@ -43,15 +44,23 @@ refused AS (
     WHERE {clean('part_number')} = '' OR {clean('part_number_normalized')} = ''
        OR NOT regexp_full_match(source_row_number, '[0-9]+')
 ),
+loads AS (
+    SELECT l.file_name AS source_workbook, l.*, sha256(c.content) AS source_file_hash,
+           (l.has_data OR l.file_name IN (SELECT source_workbook FROM records))
+           AND l.file_name NOT IN (SELECT source_workbook FROM refused)
+           AND {clean('product_family')} <> '' AND {clean('version_name')} <> '' AND length(product_family) <= 100
+           AND length(version_code) <= 100 AND length(version_name) <= 255 AS fit
+    FROM latest l LEFT JOIN workbook_contents c USING (file_id)
+    WHERE {clean('version_code')} <> ''
+),
 accepted AS (
-    SELECT DISTINCT r.source_workbook, l.product_family, l.version_code, l.version_name, l.delivered_at
-    FROM records r JOIN latest l ON l.file_name = r.source_workbook
-    WHERE l.version_code IS NOT NULL AND r.source_workbook NOT IN (SELECT source_workbook FROM refused)
+    SELECT * FROM loads
+    WHERE fit QUALIFY row_number() OVER (PARTITION BY version_code ORDER BY delivered_at, source_workbook) = 1
 ),
 versions_raw AS (
     SELECT row_number() OVER (ORDER BY source_workbook)::BIGINT AS pricebook_version_id,
            product_family, version_code, version_name, source_workbook AS source_workbook_name,
-           CAST(NULL AS VARCHAR) AS source_file_hash, delivered_at AS created_at
+           source_file_hash, delivered_at AS created_at
     FROM accepted
 ),
 versions AS (
@@ -191,24 +200,23 @@ LIST_SEARCH_TEXT_SQL = with_catalog(
 )
 LOAD_CATALOG_SQL = with_catalog(
     f"""
-SELECT r.source_workbook, l.version_code,
-       CASE WHEN r.source_workbook IN (SELECT source_workbook FROM refused) THEN 'refused' ELSE 'success' END AS status,
-       count(*)::BIGINT AS record_count,
+SELECT l.source_workbook, l.version_code,
+       CASE WHEN l.source_workbook IN (SELECT source_workbook FROM accepted) THEN 'success' ELSE 'refused' END AS status,
+       count(r.source_workbook)::BIGINT AS record_count,
        count(*) FILTER (WHERE is_valid_candidate = 'true')::BIGINT AS valid_count,
        count(*) FILTER (WHERE is_valid_candidate = 'false')::BIGINT AS invalid_count,
        (count(*) FILTER (WHERE is_valid_candidate = 'true')
         - count(DISTINCT part_number_normalized) FILTER (WHERE is_valid_candidate = 'true'))::BIGINT
            AS duplicate_valid_count,
-       count(DISTINCT ({key(_defaulted('section_number', layout.WIDTH_SECTION, layout.UNKNOWN_SECTION))},
+       count(DISTINCT CASE WHEN r.source_workbook IS NOT NULL THEN ({key(_defaulted('section_number', layout.WIDTH_SECTION, layout.UNKNOWN_SECTION))},
                        {key(_defaulted('sheet_number', layout.WIDTH_SECTION, layout.UNKNOWN_SHEET))},
-                       {key(_defaulted('title', layout.WIDTH_TITLE, layout.UNKNOWN_TITLE))}, source_sheet))::BIGINT
+                       {key(_defaulted('title', layout.WIDTH_TITLE, layout.UNKNOWN_TITLE))}, source_sheet) END)::BIGINT
            AS section_count,
        count(DISTINCT substr(part_number_normalized, 1, {layout.WIDTH_PART}))::BIGINT AS part_count,
        sum({" + ".join(f"(CASE WHEN trim({a}) <> '' THEN 1 ELSE 0 END)" for a in layout.ATTRIBUTE_NAMES)})::BIGINT
            AS attribute_count,
        count(*) FILTER (WHERE is_valid_candidate = 'true' AND {clean('search_text')} <> '')::BIGINT AS index_count
-FROM records r JOIN latest l ON l.file_name = r.source_workbook
-WHERE l.version_code IS NOT NULL
-GROUP BY r.source_workbook, l.version_code
+FROM loads l LEFT JOIN records r ON l.source_workbook = r.source_workbook
+GROUP BY l.source_workbook, l.version_code
 """
 )

@@ -65,6 +65,13 @@ def write_report(report: DataFrame, path: str) -> None:
     report.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
+def fingerprint_contents(expected: DataFrame, contents: DataFrame) -> DataFrame:
+    """SHA-256 (hex) of each expected file (``file_id``, ``file_name``, ``folder``)
+    whose bytes are among ``contents`` (``file_id``, ``content``); null for the others."""
+    digests = contents.select("file_id", F.sha2("content", 256).alias("sha256"))
+    return expected.join(digests, "file_id", "left").select("file_id", "file_name", "folder", "sha256")
+
+
 def fingerprint_files(spark: SparkSession, expected: DataFrame, root: str | None) -> DataFrame:
     """SHA-256 (hex) of each expected file, null when the file is absent.
 

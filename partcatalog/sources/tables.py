@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partcatalog import layout
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -40,6 +42,19 @@ def workbook_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "workbook_files")
 
 
+def has_table(spark: SparkSession, source_dir: str, name: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def workbook_contents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``(file_id, content)`` of the delivered files that still exist; none in a
+    source folder without this table."""
+    if has_table(spark, source_dir, "workbook_contents"):
+        return read_table(spark, source_dir, "workbook_contents")
+    return spark.createDataFrame([], "file_id bigint, content binary")
+
+
 def latest_deliveries(files: DataFrame) -> DataFrame:
     """One row per file name: its latest delivery (ties to the higher file_id)."""
     latest = F.max(
@@ -51,6 +66,7 @@ def latest_deliveries(files: DataFrame) -> DataFrame:
             F.col("version_name"),
             F.col("modified_at"),
             F.col("folder"),
+            F.exists("sheets", lambda s: s["sheet_name"] == layout.DATA_SHEET).alias("has_data_sheet"),
         )
     ).alias("d")
     return files.groupBy("file_name").agg(latest).select("file_name", "d.*")

@@ -10,6 +10,7 @@ import duckdb
 
 SOURCE_TABLES = [
     "sheet_rows", "workbook_files", "part_lookups", "match_feedback", "golden_lines", "alias_entries", "synonym_rules",
+    "workbook_contents",
 ]
 
 
