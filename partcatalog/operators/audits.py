@@ -9,6 +9,7 @@ with these before publishing them.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -231,9 +232,12 @@ def audit_unique_keys(catalog: dict[str, DataFrame], only: set[str] | None = Non
     )
 
 
-def audit_foreign_keys(catalog: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
+def audit_foreign_keys(
+    catalog: dict[str, DataFrame], only: set[str] | None = None, parents_in: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Child rows whose non-null reference has no parent row.  ``only``
-    restricts the audit to keys whose child or parent is one of those tables.
+    restricts the audit to keys whose child or parent is one of those tables;
+    parents are looked up in ``parents_in`` if it is given.
 
     All references and all parent keys are stacked into two long tables.
     Distinct references are checked with one anti join on (parent table, key),
@@ -254,7 +258,7 @@ def audit_foreign_keys(catalog: dict[str, DataFrame], only: set[str] | None = No
                 F.col(col).cast("string").alias("missing_value"),
             )
         )
-        parents[parent] = catalog[parent].select(
+        parents[parent] = (parents_in or catalog)[parent].select(
             F.lit(parent).alias("parent_table"), F.col(parent_col).cast("string").alias("missing_value")
         )
     if not refs:
@@ -293,20 +297,67 @@ def audit_row_rules(catalog: dict[str, DataFrame], only: set[str] | None = None)
     return _union(frames, empty)
 
 
+def _bounds(rows: DataFrame, columns: set[str]) -> dict[str, tuple] | None:
+    """Smallest and largest value of each column that has any; None for a table
+    without rows."""
+    names = sorted(columns)
+    n, *found = rows.agg(F.count(F.lit(1)), *[f(c) for c in names for f in (F.min, F.max)]).first()
+    return {c: (found[2 * i], found[2 * i + 1]) for i, c in enumerate(names) if found[2 * i] is not None} if n else None
+
+
+def audit_added(added: dict[str, DataFrame], before: dict[str, DataFrame]) -> list[str]:
+    """``audit_summary`` for a catalog that had no fault ``before`` some rows
+    were ``added``: the faults that these rows bring.
+
+    Added rows are compared with earlier ones only where keys may meet: between
+    the smallest and the largest of the added keys and references.  Parquet skips
+    the rest, so new ids, which follow all earlier ones, read nothing old.
+    """
+    unique = [(t, cols) for t, cols in PRIMARY_KEYS.items()] + [(t, cols) for t, _, cols, _ in UNIQUE_KEYS]
+    bounds = {}
+    for table, rows in added.items():
+        keys = {c for t, cols in unique if t == table for c in cols}
+        bounds[table] = _bounds(rows, keys | {c for child, _, c, _, _ in FOREIGN_KEYS if child == table})
+
+    def within(limits: list[dict[str, tuple]]) -> Column:
+        """Rows inside all bounds of one of the ``limits``; nulls are inside, as
+        they compare equal."""
+        near = [[F.col(c).isNull() | F.col(c).between(low, high) for c, (low, high) in limit.items()] for limit in limits]
+        return reduce(or_, [reduce(and_, inside, F.lit(True)) for inside in near], F.lit(False))
+
+    keyed, parents = {}, dict(before)
+    for table, rows in added.items():
+        found = bounds[table]
+        meets = [] if found is None else [{c: found[c] for c in cols if c in found} for t, cols in unique if t == table]
+        keyed[table] = rows.unionByName(before[table].where(within(meets)))
+    for table in before:
+        wanted = [{column: bounds[child][c]} for child, _, c, parent, column in FOREIGN_KEYS
+                  if parent == table and c in (bounds.get(child) or {})]
+        parents[table] = before[table].where(within(wanted))
+        if table in added:
+            parents[table] = parents[table].unionByName(added[table])
+    children = {name: added.get(name, rows.limit(0)) for name, rows in before.items()}
+    return _summary(audit_unique_keys(keyed, set(added)), audit_foreign_keys(children, set(added), parents), audit_row_rules(added, set(added)))
+
+
 def audit_summary(catalog: dict[str, DataFrame], only: set[str] | None = None) -> list[str]:
     """Violations of any audit per table and rule, with one example each
     (empty when clean).  All three audits run as one aggregation job."""
+    return _summary(audit_unique_keys(catalog, only), audit_foreign_keys(catalog, only), audit_row_rules(catalog, only))
+
+
+def _summary(unique: DataFrame, foreign: DataFrame, rules: DataFrame) -> list[str]:
     found = (
-        audit_unique_keys(catalog, only).select(
+        unique.select(
             "table_name", "constraint_name", F.concat_ws(" x", "key_value", F.col("row_count").cast("string")).alias("what")
         )
         .unionByName(
-            audit_foreign_keys(catalog, only).select(
+            foreign.select(
                 "table_name", "constraint_name", F.concat_ws(" -> ", "child_id", "missing_value").alias("what")
             )
         )
         .unionByName(
-            audit_row_rules(catalog, only).select("table_name", F.col("rule_name").alias("constraint_name"), F.col("row_id").alias("what"))
+            rules.select("table_name", F.col("rule_name").alias("constraint_name"), F.col("row_id").alias("what"))
         )
         .groupBy("table_name", "constraint_name")
         .agg(F.count(F.lit(1)).alias("n"), F.min("what").alias("example"))

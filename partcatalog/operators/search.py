@@ -151,7 +151,12 @@ def _answer(
         F.col("result_rank") <= F.col("largest_limit")
     ).select(*SIGNATURE, "pricebook_item_id", "result_rank", *extra)
     items = ranked.join(catalog["pricebook_items"], "pricebook_item_id")
-    context = item_context({**catalog, "pricebook_items": items}, keep=(*SIGNATURE, "result_rank", *extra))
+    return _hand_out(accepted, item_context({**catalog, "pricebook_items": items}, keep=(*SIGNATURE, "result_rank", *extra)), extra)
+
+
+def _hand_out(accepted: DataFrame, context: DataFrame, extra: list[str]) -> DataFrame:
+    """The ranked items of each signature for every request that has it, up to
+    the request's limit."""
     return (
         accepted.select("lookup_id", "effective_limit", *SIGNATURE)
         .join(context, SIGNATURE, "inner")
@@ -169,6 +174,22 @@ def exact_lookup(catalog: dict[str, DataFrame], accepted: DataFrame) -> DataFram
     return _answer(catalog, accepted, hits, _hit_order(), [])
 
 
+def listed_lookup(listings: DataFrame, versions: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``exact_lookup`` from the sorted ``listings``, which hold all that a hit
+    shows.  Only which ``versions`` are active is looked up, as that changes."""
+    active = versions.select("pricebook_version_id", "is_active")
+    keys = listings.select(
+        F.col("part_number_normalized").alias("query_key"), "pricebook_item_id", "pricebook_version_id", "is_valid_candidate",
+        "version_created_at",
+    ).join(active, "pricebook_version_id")
+    hits = _scoped(_signatures(accepted).join(keys, "query_key"))
+    ranked = top_k_per_group(hits, SIGNATURE, _hit_order(), layout.MAX_RESULT_LIMIT).where(
+        F.col("result_rank") <= F.col("largest_limit")
+    ).select(*SIGNATURE, F.col("pricebook_item_id").alias("ranked_item"), "result_rank")
+    shown = listings.select(*HIT_COLUMNS).join(ranked, F.expr("part_number_normalized = query_key AND pricebook_item_id = ranked_item"))
+    return _hand_out(accepted, shown.drop("ranked_item"), [])
+
+
 def answered(catalog: dict[str, DataFrame], accepted: DataFrame) -> DataFrame:
     """``lookup_id`` of the accepted lookups of either kind that have a hit."""
     keys = match_keys(catalog)

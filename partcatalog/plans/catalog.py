@@ -26,12 +26,14 @@ from partcatalog import layout
 from partcatalog.functions.text import clean_text
 from partcatalog.operators import audits
 from partcatalog.operators import records as rec
+from partcatalog.operators import search
 from partcatalog.operators import tables as tb
 from partcatalog.plans.records import item_records
 from partcatalog.session import checkpoint_dir, new_work_path
 from partcatalog.sources import files as file_io
 from partcatalog.sources import tables
-from partcatalog.sources.catalog_store import CatalogStore, init_catalog
+from partcatalog.sources.catalog_store import CATALOG_SCHEMAS, LISTINGS, LOAD_REPORTS, CatalogStore, init_catalog
+from partcatalog.sources.part_listings import write_listings
 
 _log = logging.getLogger(__name__)
 
@@ -53,10 +55,6 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-# The manifest lists the load reports of a catalog under this name.
-LOAD_REPORTS = "load_reports"
-
-
 class LoadRefused(RuntimeError):
     """The target catalog already holds rows, or the staged tables failed an audit."""
 
@@ -173,6 +171,12 @@ def _write_tables(
     counts = report.where(F.col("status") == layout.STATUS_SUCCESS)
     new_only = versions.join(accepted.select("version_code"), "version_code", "left_semi")
     runs_path = store.stage(txn, "ingestion_runs", tb.build_runs(new_only, counts, started_at, load_time or _now()).coalesce(1))
+    new_tables = {
+        "pricebook_items": store.read("pricebook_items", [items_path]), "parts": parts, "pricebook_versions": versions,
+        "pricebook_sections": store.read("pricebook_sections", [sections_path]),
+        "item_search_index": store.read("item_search_index", [index_path]),
+    }
+    write_listings(search.item_context(new_tables, keep=("pricebook_version_id",)), f"{txn}/{LISTINGS}")
     return {
         "pricebook_versions": versions_path,
         "pricebook_sections": sections_path,
@@ -181,6 +185,7 @@ def _write_tables(
         "item_attributes": attributes_path,
         "item_search_index": index_path,
         "ingestion_runs": runs_path,
+        LISTINGS: f"{txn}/{LISTINGS}",
     }
 
 
@@ -252,8 +257,10 @@ def publish_loads(
                 tables_now[name] = [path]
             else:
                 tables_now[name] = tables_now.get(name, []) + [path]
-        staged_catalog = {name: store.read(name, paths) for name, paths in tables_now.items() if name != LOAD_REPORTS}
-        problems = audits.audit_summary(staged_catalog, only=set(staged))
+        added = {name: store.read(name, [path]) for name, path in staged.items() if name in CATALOG_SCHEMAS}
+        # The table of versions is staged whole, as older ones may turn inactive.
+        before = {name: store.read(name, [] if name == "pricebook_versions" else current[name]) for name in CATALOG_SCHEMAS}
+        problems = audits.audit_added(added, before)
         _log.info("load %s: audited staged tables (%.1fs)", root, time.time() - started)
         if problems:
             raise LoadRefused("staged catalog failed its audits: " + "; ".join(problems))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from partcatalog import layout
 from partcatalog.functions.ordering import top_k_per_group
 from partcatalog.operators import search
+from partcatalog.plans.catalog import published_catalog
 from partcatalog.plans.catalog_queries import catalog_tables
 from partcatalog.session import new_work_path
 from partcatalog.sources import tables
@@ -45,7 +46,9 @@ def exact_part_lookup(spark: SparkSession, source_dir: str, rejects_dir: str | N
     rejected lookups and their reasons are written as Parquet to
     ``rejects_dir`` (default: a fresh folder under the shared work folder)."""
     _write_rejected(spark, source_dir, "part", rejects_dir)
-    return search.exact_lookup(catalog_tables(spark, source_dir), accepted_lookups(spark, source_dir, "part"))
+    accepted = accepted_lookups(spark, source_dir, "part")
+    store = published_catalog(spark, source_dir)
+    return search.listed_lookup(store.listings(accepted.select("query_key")), store.read("pricebook_versions"), accepted)
 
 
 def assembly_number_lookup(spark: SparkSession, source_dir: str, rejects_dir: str | None = None) -> DataFrame:

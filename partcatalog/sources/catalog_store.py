@@ -1,4 +1,5 @@
-"""Catalog storage: twelve Parquet tables published together.
+"""Catalog storage: twelve Parquet tables published together, with the sorted
+listings that lookups read.
 
 A catalog root holds data folders written once (``_data/<txn>/<table>``) and
 a numbered manifest (``_manifest/00000001.json``, ...) that lists, per table,
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from partcatalog import layout
+from partcatalog.sources.part_listings import read_listings
 
 L = T.LongType()
 S = T.StringType()
@@ -82,6 +84,9 @@ CATALOG_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 SEED_TABLES = ["attribute_definitions", "relationship_type_definitions"]
+# Further entries of a manifest: the sorted listings and the reports of all loads.
+LISTINGS = "part_listings"
+LOAD_REPORTS = "load_reports"
 
 
 class CatalogStore:
@@ -163,6 +168,11 @@ class CatalogStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def listings(self, keys: DataFrame | None = None) -> DataFrame:
+        """Items as lookups show them; with ``keys`` (one column), at least those
+        of these part numbers."""
+        return read_listings(self.spark, self.manifest().get(LISTINGS, []), keys)
+
     def tables(self) -> dict[str, DataFrame]:
         current = self.manifest()
         return {name: self.read(name, current.get(name, [])) for name in CATALOG_SCHEMAS}

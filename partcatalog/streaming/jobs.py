@@ -22,6 +22,7 @@ from partcatalog import layout
 from partcatalog.functions.times import MICROS_PER_HOUR, utc_day, utc_hour
 from partcatalog.operators import records as rec
 from partcatalog.operators import search, sheets
+from partcatalog.plans.catalog import published_catalog
 from partcatalog.session import new_work_path
 from partcatalog.sources import tables
 
@@ -266,21 +267,28 @@ def lookup_latency_by_hour(spark: SparkSession, source_dir: str, out: str | None
 # -- lookups answered as they arrive ------------------------------------------------------
 def run_lookups(
     spark: SparkSession, folder: str, catalog: dict[str, DataFrame], out: str, checkpoint: str, kind: str, *,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    listings: Callable[[DataFrame], DataFrame] | None = None, max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Answer lookups of ``kind`` ('part' or 'assembly') as they arrive.
 
     Each lookup is answered once, however often and however late its row
     arrives: a micro-batch is validated, answered against the ``catalog``
     tables and appended to ``<out>/answers``; rejected lookups go to
-    ``<out>/quarantine``.
+    ``<out>/quarantine``.  With ``listings``, which gives the sorted listings of
+    some part numbers, a batch of part lookups reads only what it asks for.
     """
-    answer = search.exact_lookup if kind == "part" else search.assembly_lookup
+
+    def answer(accepted: DataFrame) -> DataFrame:
+        if kind == "assembly":
+            return search.assembly_lookup(catalog, accepted)
+        if listings is None:
+            return search.exact_lookup(catalog, accepted)
+        return search.listed_lookup(listings(accepted.select("query_key")), catalog["pricebook_versions"], accepted)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = search.lookup_intake(_first_arrivals(batch, batch_id, out)).where(F.col("kind") == kind)
         accepted = checked.where(F.col("status") == "accepted")
-        answer(catalog, accepted).write.mode("overwrite").parquet(_batch_path(f"{out}/answers", batch_id))
+        answer(accepted).write.mode("overwrite").parquet(_batch_path(f"{out}/answers", batch_id))
         checked.where(F.col("status") != "accepted").select(*search.INTAKE_COLUMNS).write.mode("overwrite").parquet(
             _batch_path(f"{out}/quarantine", batch_id)
         )
@@ -305,11 +313,10 @@ def read_answers(spark: SparkSession, out: str, kind: str) -> DataFrame:
 
 
 def _stream_lookups(spark: SparkSession, source_dir: str, kind: str, out: str | None) -> DataFrame:
-    from partcatalog.plans.catalog_queries import catalog_tables
-
     out = out or new_work_path(spark, f"stream-{kind}-lookups")
     folder = _arrivals_path(source_dir, "part_lookups")
-    _drain(run_lookups(spark, folder, catalog_tables(spark, source_dir), out, f"{out}/_checkpoint", kind))
+    store = published_catalog(spark, source_dir)
+    _drain(run_lookups(spark, folder, store.tables(), out, f"{out}/_checkpoint", kind, listings=store.listings))
     return read_answers(spark, out, kind)
 
 

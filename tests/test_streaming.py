@@ -15,6 +15,7 @@ from helpers import normalized
 from partcatalog.layout import DATA_SHEET
 from partcatalog.plans import lookups as lk
 from partcatalog.plans import records as rc
+from partcatalog.plans.catalog import published_catalog
 from partcatalog.plans.catalog_queries import catalog_tables
 from partcatalog.sources import tables
 from partcatalog.streaming import jobs as st
@@ -139,3 +140,39 @@ def test_answer_latency_takes_late_lookups_and_answers(spark, scratch):
     assert first == [(2, 1, 5.0, 5.0, 5.0), (1, 0, None, None, None)]
     second = arrive([(4, after(0.5)), (1, at)], [(1, after(3)), (2, after(10))])
     assert second == [(3, 3, 5.0, 10.0, 10.0), (1, 0, None, None, None)]
+
+
+def test_a_batch_reads_only_the_listings_it_asks_for(spark, small_dir, scratch):
+    """Listings of many files, of which a few lookups open one or two."""
+    from partcatalog.sources.part_listings import read_listings, write_listings
+
+    store = published_catalog(spark, small_dir)
+    whole = store.listings()
+    assert whole.count() == store.read("pricebook_items").count()
+    parted = spark.newSession()
+    parted.conf.set("spark.sql.shuffle.partitions", "12")
+    parted.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    folder = f"{scratch}/listings"
+    write_listings(parted.read.parquet(*whole.inputFiles()), folder)
+    all_files = read_listings(spark, [folder]).inputFiles()
+    assert len(all_files) > 6
+    numbers = [r[0] for r in whole.select("part_number_normalized").distinct().orderBy("part_number_normalized").collect()]
+    for asked in (numbers[:1], numbers[-1:], numbers[5:7], ["no such number"]):
+        keys = spark.createDataFrame([(k,) for k in [*asked, None]], "k string")
+        read = read_listings(spark, [folder], keys)
+        assert len(read.inputFiles()) <= 3
+        expected = whole.where(F.col("part_number_normalized").isin(asked))
+        assert read.where(F.col("part_number_normalized").isin(asked)).count() == expected.count()
+
+
+def test_rejected_lookups_are_written_with_their_reasons(spark, small_dir, scratch):
+    lk.exact_part_lookup(spark, small_dir, rejects_dir=f"{scratch}/part").count()
+    lk.assembly_number_lookup(spark, small_dir, rejects_dir=f"{scratch}/assembly").count()
+    intake = lk.lookup_request_intake(spark, small_dir, quarantine_dir=f"{scratch}/quarantine")
+    refused = intake.where("status != 'accepted'")
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == refused.count() > 0
+    for kind in ("part", "assembly"):
+        written = spark.read.parquet(f"{scratch}/{kind}")
+        expected = refused.where(F.col("kind") == kind)
+        assert sorted((r.lookup_id, r.reason) for r in written.collect()) == sorted((r.lookup_id, r.status) for r in expected.collect())
+        assert written.count() > 0
