@@ -210,26 +210,31 @@ def assembly_matches(keys: DataFrame, queries: DataFrame) -> DataFrame:
 
     Rank 0 when k = q, 1 when k = 'CA' + q, 2 when q has at least four
     characters and k contains q; the lowest rank per pair is kept.  The
-    containment test is an equi-join on q's first four characters against
-    every four-character window of k, confirmed with ``contains``, so no
-    pair of keys is compared blindly.
+    containment test is an equi-join of k's four-character windows with the one
+    window of q that the fewest keys hold, confirmed with ``contains``.  Queries
+    with a window that no key holds are left out, and a window that most keys
+    hold joins only queries made of such windows.
     """
     exact = keys.join(queries, keys.k == queries.q, "inner").select("k", "q", F.lit(0).alias("rank"))
     prefixed = keys.join(queries, keys.k == F.concat(F.lit("CA"), queries.q), "inner").select(
         "k", "q", F.lit(1).alias("rank")
     )
     width = layout.MIN_CONTAINMENT_QUERY
-    grams = keys.where(F.length("k") >= width).select(
-        "k",
-        F.explode(
-            F.array_distinct(
-                F.transform(F.sequence(F.lit(1), F.length("k") - (width - 1)), lambda i: F.substring("k", i, width))
-            )
-        ).alias("gram"),
+
+    def windows(texts: DataFrame, text: str) -> DataFrame:
+        places = F.sequence(F.lit(1), F.length(text) - (width - 1))
+        found = F.array_distinct(F.transform(places, lambda i: F.substring(text, i, width)))
+        return texts.where(F.length(text) >= width).select(text, F.size(found).alias("windows"), F.explode(found).alias("gram"))
+
+    grams = windows(keys, "k").drop("windows")
+    held = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("keys"))
+    rarest = (
+        windows(queries, "q").join(held, "gram")
+        .groupBy("q", "windows").agg(F.count(F.lit(1)).alias("known"), F.min_by("gram", F.struct("keys", "gram")).alias("gram"))
+        .where("known = windows").select("q", "gram")
     )
-    long_queries = queries.where(F.length("q") >= width).select("q", F.substring("q", 1, width).alias("gram"))
     contained = (
-        grams.join(long_queries, "gram", "inner")
+        grams.join(rarest, "gram", "inner")
         .where(F.col("k").contains(F.col("q")))
         .select("k", "q", F.lit(2).alias("rank"))
     )
@@ -253,6 +258,14 @@ def assembly_lookup(catalog: dict[str, DataFrame], accepted: DataFrame) -> DataF
     )
 
 
+def active_item_counts(catalog: dict[str, DataFrame]) -> DataFrame:
+    """``(part_id, active_item_count)``: valid items in active versions, for parts
+    that have any."""
+    active = catalog["pricebook_versions"].where("is_active").select("pricebook_version_id")
+    listed = catalog["pricebook_items"].where("is_valid_candidate").join(active, "pricebook_version_id", "left_semi")
+    return listed.groupBy("part_id").agg(F.count(F.lit(1)).alias("active_item_count"))
+
+
 MIN_MENTION = 4
 
 
@@ -287,13 +300,7 @@ def part_mentions(catalog: dict[str, DataFrame], texts: DataFrame) -> DataFrame:
     mentions = words.join(whole.select("word", "part_id", "part_number").distinct(), "word").select(
         "lookup_id", "part_id", "part_number"
     ).distinct()
-    active = catalog["pricebook_versions"].where("is_active").select("pricebook_version_id")
-    listed = (
-        catalog["pricebook_items"].where("is_valid_candidate")
-        .join(active, "pricebook_version_id", "left_semi")
-        .groupBy("part_id").agg(F.count(F.lit(1)).alias("active_item_count"))
-    )
-    return mentions.join(listed, "part_id", "left").select(
+    return mentions.join(active_item_counts(catalog), "part_id", "left").select(
         "lookup_id", "part_id", "part_number", F.coalesce("active_item_count", F.lit(0)).cast("long").alias("active_item_count")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partcatalog import layout
 from partcatalog.functions.ordering import top_k_per_group
-from partcatalog.operators import search
+from partcatalog.operators import requests, search
 from partcatalog.plans.catalog import published_catalog
 from partcatalog.plans.catalog_queries import catalog_tables
 from partcatalog.session import new_work_path
@@ -115,11 +115,34 @@ def popular_part_lookups(spark: SparkSession, source_dir: str, limit: int = 20)
     return ranked.select("kind", F.col("popularity_rank").cast("int"), "query_key", "lookup_count")
 
 
+def unanswered_part_lookups(spark: SparkSession, source_dir: str, catalog: dict[str, DataFrame]) -> DataFrame:
+    """Accepted part lookups that the exact lookup can't answer."""
+    accepted = accepted_lookups(spark, source_dir, "part")
+    return accepted.join(search.answered(catalog, accepted), "lookup_id", "left_anti")
+
+
+def listed_when_requested(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which editions in force at the moment of a part lookup listed the part."""
+    return requests.listed_in_force(catalog_tables(spark, source_dir), accepted_lookups(spark, source_dir, "part"))
+
+
+def lookup_spelling_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog parts that unanswered part lookups may have meant, one typing
+    slip away from what was typed."""
+    catalog = catalog_tables(spark, source_dir)
+    return requests.spelling_suggestions(catalog, unanswered_part_lookups(spark, source_dir, catalog))
+
+
+def alternate_parts_from_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parts that users accepted in place of the part they had asked for."""
+    feedback = tables.read_table(spark, source_dir, "match_feedback")
+    return requests.accepted_alternates(catalog_tables(spark, source_dir), accepted_lookups(spark, source_dir, "part"), feedback)
+
+
 def free_text_part_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog parts whose number is written inside the text of an accepted
     part lookup that the exact lookup can't answer."""
     catalog = catalog_tables(spark, source_dir)
-    accepted = accepted_lookups(spark, source_dir, "part")
-    unanswered = accepted.join(search.answered(catalog, accepted), "lookup_id", "left_anti").select("lookup_id")
+    unanswered = unanswered_part_lookups(spark, source_dir, catalog).select("lookup_id")
     typed = tables.part_lookups(spark, source_dir).select("lookup_id", F.col("query_text").alias("text"))
     return search.part_mentions(catalog, typed.join(unanswered, "lookup_id", "left_semi"))

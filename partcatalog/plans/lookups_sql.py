@@ -6,7 +6,7 @@ uses."""
 from __future__ import annotations
 
 from partcatalog import layout
-from partcatalog.plans.catalog_sql import CATALOG_CTES
+from partcatalog.plans.catalog_sql import CATALOG_CTES, key
 from partcatalog.plans.records_sql import clean, normalized
 
 
@@ -150,3 +150,49 @@ ranked AS (
 SELECT kind, CAST(popularity_rank AS INTEGER) AS popularity_rank, query_key, lookup_count
 FROM ranked WHERE popularity_rank <= 20
 """
+
+LISTED_WHEN_REQUESTED_SQL = f"""{_LOOKUP_WITH}
+, editions AS (SELECT *, {key('product_family')} AS family FROM versions),
+valid AS (SELECT i.pricebook_version_id, p.part_number_normalized FROM items i JOIN parts p USING (part_id) WHERE i.is_valid_candidate),
+in_force AS (
+    SELECT l.lookup_id, l.query_key, e.family, e.version_code, e.pricebook_version_id
+    FROM (SELECT * FROM intake WHERE status = 'accepted' AND kind = 'part') l JOIN editions e ON e.created_at <= l.requested_at
+    QUALIFY row_number() OVER (PARTITION BY l.lookup_id, e.family ORDER BY e.created_at DESC, e.pricebook_version_id DESC) = 1
+)
+SELECT f.lookup_id, f.family AS product_family, f.version_code, count(*)::BIGINT AS item_count,
+       EXISTS (SELECT 1 FROM valid n JOIN editions a USING (pricebook_version_id)
+               WHERE a.is_active AND a.family = f.family AND n.part_number_normalized = f.query_key) AS listed_now
+FROM in_force f JOIN valid v ON v.pricebook_version_id = f.pricebook_version_id AND v.part_number_normalized = f.query_key
+GROUP BY f.lookup_id, f.family, f.version_code, f.query_key
+"""
+# Compares every unanswered key with every part.
+LOOKUP_SPELLING_SUGGESTIONS_SQL = f"""{_LOOKUP_WITH}
+, missed AS (
+    SELECT lookup_id, query_key FROM intake l WHERE status = 'accepted' AND kind = 'part' AND NOT EXISTS (
+        SELECT 1 FROM context c WHERE c.part_number_normalized = l.query_key
+        AND (l.effective_include_invalid OR c.is_valid_candidate) AND (NOT l.effective_active_only OR c.is_active))
+),
+pairs AS (
+    SELECT q.query_key AS q, p.part_id, p.part_number, p.part_number_normalized AS k
+    FROM (SELECT DISTINCT query_key FROM missed) q JOIN parts p
+      ON NOT p.is_placeholder AND abs(length(q.query_key) - length(p.part_number_normalized)) <= 1
+     AND damerau_levenshtein(q.query_key, p.part_number_normalized) = 1
+)
+SELECT m.lookup_id, s.part_id, s.part_number,
+       CASE WHEN length(s.q) > length(s.k) THEN 'added' WHEN length(s.q) < length(s.k) THEN 'dropped'
+            WHEN levenshtein(s.q, s.k) = 1 THEN 'replaced' ELSE 'swapped' END AS slip,
+       (SELECT count(*) FROM items i JOIN versions v USING (pricebook_version_id)
+        WHERE i.part_id = s.part_id AND i.is_valid_candidate AND v.is_active)::BIGINT AS active_item_count
+FROM missed m JOIN pairs s ON s.q = m.query_key
+"""
+ALTERNATE_PARTS_FROM_FEEDBACK_SQL = f"""{_LOOKUP_WITH}
+SELECT a.part_id AS requested_part_id, b.part_id AS alternate_part_id,
+       count(*) FILTER (WHERE f.accepted)::BIGINT AS accepted_count, count(*) FILTER (WHERE NOT f.accepted)::BIGINT AS rejected_count,
+       count(DISTINCT f.user_code) FILTER (WHERE f.accepted)::BIGINT AS user_count,
+       max(f.feedback_at) FILTER (WHERE f.accepted) AS last_accepted_at
+FROM match_feedback f
+JOIN intake l ON l.lookup_id = f.lookup_id AND l.status = 'accepted' AND l.kind = 'part'
+JOIN parts a ON a.part_number_normalized = l.query_key AND NOT a.is_placeholder
+JOIN parts b ON b.part_number_normalized = {normalized(clean('f.part_number'))} AND NOT b.is_placeholder
+WHERE a.part_id <> b.part_id GROUP BY ALL HAVING count(*) FILTER (WHERE f.accepted) > 0
+"""

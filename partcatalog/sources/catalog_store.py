@@ -168,10 +168,21 @@ class CatalogStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def listings(self, keys: DataFrame | None = None) -> DataFrame:
+    def size(self, folder: str) -> int:
+        """Bytes of the files in a data folder."""
+        return self._fs.getContentSummary(self._Path(folder)).getLength()
+
+    def copy_to(self, root: str) -> CatalogStore:
+        """A new catalog at ``root`` with the same contents.  Data folders are
+        never changed, so both catalogs share them."""
+        copy = CatalogStore(self.spark, root)
+        copy.publish(self.manifest(), 0)
+        return copy
+
+    def listings(self, keys: DataFrame | None = None, folders: list[str] | None = None) -> DataFrame:
         """Items as lookups show them; with ``keys`` (one column), at least those
         of these part numbers."""
-        return read_listings(self.spark, self.manifest().get(LISTINGS, []), keys)
+        return read_listings(self.spark, self.manifest().get(LISTINGS, []) if folders is None else folders, keys)
 
     def tables(self) -> dict[str, DataFrame]:
         current = self.manifest()

@@ -43,6 +43,9 @@ CASES = [
     (lk.lookup_no_hit_report, lks.LOOKUP_NO_HIT_REPORT_SQL),
     (lk.request_coverage, lks.REQUEST_COVERAGE_SQL),
     (lk.popular_part_lookups, lks.POPULAR_PART_LOOKUPS_SQL),
+    (lk.listed_when_requested, lks.LISTED_WHEN_REQUESTED_SQL),
+    (lk.lookup_spelling_suggestions, lks.LOOKUP_SPELLING_SUGGESTIONS_SQL),
+    (lk.alternate_parts_from_feedback, lks.ALTERNATE_PARTS_FROM_FEEDBACK_SQL),
     (an.catalog_version_diff, ans.CATALOG_VERSION_DIFF_SQL),
     (an.part_catalog_footprint, ans.PART_CATALOG_FOOTPRINT_SQL),
     (an.superseded_parts, ans.SUPERSEDED_PARTS_SQL),
