@@ -30,7 +30,8 @@ MIN_SIMILARITY = 0.8
 SEED_SCORE = 30.0
 GAP_COST = 0.05  # per byte passed over in either text
 SAME_RUN = 200  # bytes between seeds that are joined without chaining
-FLANK = 1000  # bytes around a chain that are cut out for its alignment at first
+BREAK = 400  # bytes without a seed that an earlier document holds
+FLANK = 700  # further bytes around a chain that are cut out for its alignment at first
 WIDEN = 8  # how many times more bytes are cut out when a match goes on beyond them
 NEAR, FAR = 8, 64  # words that an alignment may skip at once
 
@@ -39,6 +40,9 @@ LINK = {"doc_id": "long", "place": "long", "other_id": "long", "other_place": "l
 CHAIN = {"doc_id": "long", "begin": "long", "end": "long", "other_id": "long", "other_begin": "long", "other_end": "long"}
 # Where the fragments of the chain start, in bytes after begin and other_begin.
 CHAIN |= {"starts": "array<int>", "other_starts": "array<int>"}
+# Bytes before begin and after end up to which seeds without a break are known to
+# earlier documents.  A match can hardly go on beyond them.
+CHAIN |= {"before": "long", "after": "long"}
 # A passage, or a chain to align again, which has no n_words yet.
 ALIGNED = {**CHAIN, "n_words": "long", "similarity": "double"}
 
@@ -162,25 +166,40 @@ def _joined(found: list[tuple[int, int, int, int, list[tuple[int, int]]]]) -> li
     return out
 
 
+def _known_stretches(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every seed, where the stretch of known seeds around it begins and ends."""
+    order = np.lexsort((places, docs))
+    docs, places = docs[order], places[order]
+    cut = np.ones(len(places) + 1, bool)
+    cut[1:-1] = (docs[1:] != docs[:-1]) | (np.diff(places) > BREAK)
+    edges = np.flatnonzero(cut)
+    begins, ends = np.empty_like(places), np.empty_like(places)
+    begins[order] = np.repeat(places[edges[:-1]], np.diff(edges))
+    ends[order] = np.repeat(places[edges[1:] - 1], np.diff(edges))
+    return begins, ends
+
+
 def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by pair of documents: chain the seeds of each pair."""
+    """Rows sorted by document and earlier document: chain the seeds of each pair."""
     held = np.zeros((4, 0), np.int64)
 
     def chained(rows: np.ndarray) -> pa.RecordBatch:
+        begins, ends = _known_stretches(rows[0], rows[1])
         edges = np.flatnonzero((rows[0, 1:] != rows[0, :-1]) | (rows[2, 1:] != rows[2, :-1])) + 1
         out = []
         for a, b in zip([0, *edges], [*edges, rows.shape[1]], strict=True):
             if b - a > 1:
                 doc, other = int(rows[0, a]), int(rows[2, a])
                 for x0, x1, y0, y1, starts in _joined(chains(rows[1, a:b], rows[3, a:b])):
-                    out.append((doc, x0, x1, other, y0, y1, [x - x0 for x, _ in starts], [y - y0 for _, y in starts]))
-        return record_batch(CHAIN, list(zip(*out, strict=True)) or [[]] * 8)
+                    own, earlier = [x - x0 for x, _ in starts], [y - y0 for _, y in starts]
+                    first, last = a + np.searchsorted(rows[1, a:b], (x0, x1))
+                    out.append((doc, x0, x1, other, y0, y1, own, earlier, x0 - int(begins[first]), int(ends[last]) - x1))
+        return record_batch(CHAIN, list(zip(*out, strict=True)) or [[]] * len(CHAIN))
 
     for batch in batches:
         held = np.concatenate((held, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
         if held.shape[1]:
-            same = (held[0] == held[0, -1]) & (held[2] == held[2, -1])
-            start = int(np.argmax(same))  # rows are sorted, so the last pair is the end of the batch
+            start = int(np.argmax(held[0] == held[0, -1]))  # the last document may go on in the next batch
             if start:
                 yield chained(held[:, :start])
                 held = held[:, start:]
@@ -304,16 +323,18 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 continue
             for x0, x1, y0, y1, share in found:
                 own, first = (int(a_from[x0]), int(a_to[x1 - 1])), (int(b_from[y0]), int(b_to[y1 - 1]))
-                out.append((row["doc_id"], *own, row["other_id"], *first, None, None, x1 - x0, share))
+                out.append((row["doc_id"], *own, row["other_id"], *first, *[None] * 4, x1 - x0, share))
         yield record_batch(ALIGNED, list(zip(*out, strict=True)) or [[]] * len(ALIGNED))
 
 
 def _align_chains(texts: DataFrame, found: DataFrame, flank: int) -> DataFrame:
-    """Align chains within ``flank`` bytes around them in both texts."""
+    """Align chains within the known stretches around them and ``flank`` more
+    bytes, in both texts."""
 
     def side(name: str, doc: str, begin: str, end: str) -> F.Column:
-        start = F.greatest(F.col(begin) - flank, F.lit(0))
-        return F.struct(F.lit(name).alias("side"), F.col(doc).alias("id"), start.alias("from"), (F.col(end) + flank - start).alias("wanted"))
+        start = F.greatest(F.col(begin) - F.col("before") - flank, F.lit(0))
+        wanted = F.col(end) + F.col("after") + flank - start
+        return F.struct(F.lit(name).alias("side"), F.col(doc).alias("id"), start.alias("from"), wanted.alias("wanted"))
 
     sides = F.array(side("own", "doc_id", "begin", "end"), side("other", "other_id", "other_begin", "other_end"))
     wanted = found.withColumn("s", F.explode(sides)).select(*CHAIN, "s.*")
@@ -346,7 +367,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = id_and_text(docs).where("doc_id is not null")
     seeds = texts.mapInArrow(_seed_batches, ddl(SEED)).repartition("deal").sortWithinPartitions("deal", "doc_id", "place")
     links = seeds.mapInArrow(_link_batches, ddl(LINK)).where("other_id < doc_id")
-    pairs = links.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place")
+    pairs = links.repartition("doc_id").sortWithinPartitions("doc_id", "other_id", "place")
     left = pairs.mapInArrow(_chain_batches, ddl(CHAIN))
     flank, passages = FLANK, []
     while True:
