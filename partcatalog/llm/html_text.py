@@ -42,49 +42,66 @@ LAYOUT_WORDS = {"has", "with", "no", "without"}
 # Blocks labelled by hand.  Columns: words of the block before, of the block and
 # of the block after; share of linked words of the same three; whether the block
 # stands in the frame and in the article of the page; whether it is main text.
+# A long block without links is main text beside any neighbour, and a block of
+# links is none; short blocks take after the text that follows them.
 LABELLED = """
 0 1 1 0.0 1.0 1.0 1 0 0
-1 1 1 1.0 1.0 1.0 1 0 0
 1 2 12 1.0 1.0 0.0 1 0 0
-3 2 3 1.0 1.0 1.0 0 0 0
-2 3 2 1.0 1.0 1.0 0 0 0
 2 9 8 1.0 0.0 0.0 1 0 0
-1 14 9 1.0 0.0 0.0 1 0 0
 120 14 0 0.0 0.0 0.0 1 0 0
-60 25 0 0.0 0.1 0.0 1 0 0
 40 35 20 0.0 0.0 0.0 1 0 0
 30 80 45 0.0 0.0 0.0 1 0 0
 45 60 70 0.0 0.0 0.0 1 1 0
 80 12 30 0.0 0.0 0.0 1 1 0
-90 6 5 0.0 1.0 1.0 1 1 0
-50 40 60 0.0 0.1 0.0 1 1 0
+90 30 5 0.0 0.1 1.0 1 1 0
+1 120 60 1.0 0.2 0.0 1 0 0
+0 1 1 0.0 1.0 1.0 0 0 0
+3 2 3 1.0 1.0 1.0 0 0 0
+0 12 80 0.0 1.0 0.0 0 0 0
+90 6 0 0.0 1.0 0.0 0 0 0
+60 9 70 0.0 0.8 0.0 0 0 0
+80 35 60 0.0 0.9 0.1 0 0 0
+2 50 40 1.0 0.7 0.0 0 0 0
+0 120 0 0.0 1.0 0.0 0 0 0
 6 5 6 1.0 1.0 1.0 0 1 0
-8 7 9 1.0 0.9 1.0 0 1 0
-90 8 7 0.0 1.0 1.0 0 1 0
-4 5 0 1.0 0.0 0.0 0 0 0
-5 4 3 0.0 0.0 1.0 0 0 0
-3 6 2 0.0 0.0 0.0 0 0 0
-2 7 4 1.0 0.5 1.0 0 0 0
-12 8 9 0.0 0.0 0.0 0 1 1
-9 10 60 0.0 0.0 0.0 0 1 1
+90 8 7 0.0 0.9 1.0 0 1 0
+70 4 80 0.0 1.0 0.0 0 1 0
+80 30 60 0.0 0.8 0.0 0 1 0
+0 15 90 0.0 1.0 0.0 0 1 0
+60 90 0 0.1 0.7 0.0 0 1 0
 0 3 40 0.0 0.0 0.0 0 1 1
 10 1 80 0.0 0.0 0.0 0 1 1
-70 1 50 0.0 0.0 0.0 0 1 1
-60 5 90 0.0 0.0 0.0 0 1 1
-80 90 70 0.0 0.0 0.0 0 1 1
-50 120 12 0.0 0.05 0.0 0 1 1
-40 60 15 0.0 0.3 0.0 0 1 1
-90 7 13 0.0 0.0 0.0 0 1 1
-20 25 30 0.0 0.4 0.1 0 1 1
-0 2 2 0.0 0.0 0.0 0 1 1
-3 70 65 0.0 0.0 0.0 0 0 1
+60 5 90 1.0 0.0 0.0 0 1 1
+90 7 13 0.0 0.0 1.0 0 1 1
+0 2 2 0.0 0.0 1.0 0 1 1
+12 8 0 1.0 0.0 0.0 0 1 1
+80 6 3 0.0 0.2 1.0 0 1 1
+9 25 2 0.0 0.4 1.0 0 1 1
+50 120 12 0.0 0.1 0.9 0 1 1
+2 60 15 1.0 0.3 0.0 0 1 1
+0 90 0 0.0 0.0 0.0 0 1 1
+70 40 60 0.0 0.4 0.0 0 1 1
+0 70 2 0.0 0.0 1.0 0 0 1
+2 25 3 1.0 0.0 1.0 0 0 1
+3 40 65 1.0 0.0 0.0 0 0 1
 70 65 80 0.0 0.0 0.0 0 0 1
-65 80 5 0.0 0.1 0.0 0 0 1
-90 40 60 0.0 0.0 0.0 0 0 1
-60 30 3 0.0 0.1 0.0 0 0 1
-2 45 50 1.0 0.0 0.0 0 0 1
-80 40 0 0.0 0.0 0.0 0 0 1
-1 60 0 1.0 0.0 0.0 0 0 1
+65 80 5 0.0 0.2 1.0 0 0 1
+90 22 0 0.0 0.1 0.0 0 0 1
+0 60 0 0.0 0.3 0.0 0 0 1
+60 30 3 0.2 0.4 1.0 0 0 1
+1 120 1 1.0 0.0 1.0 0 0 1
+0 4 60 0.0 0.0 0.0 0 0 1
+3 7 80 1.0 0.0 0.0 0 0 1
+80 5 45 0.0 0.0 0.1 0 0 1
+70 9 90 0.1 0.0 0.0 0 0 1
+4 5 0 1.0 0.0 0.0 0 0 0
+5 4 3 0.0 0.0 1.0 0 0 0
+3 6 2 0.0 0.0 0.0 0 0 0
+90 6 0 0.0 0.0 0.0 0 0 0
+80 8 5 0.0 0.0 0.0 0 0 0
+0 3 4 0.0 0.0 0.0 0 0 0
+2 7 4 1.0 0.3 1.0 0 0 0
+60 9 12 0.0 0.0 1.0 0 0 0
 """
 FEATURES = 8
 
@@ -106,7 +123,7 @@ class Node:
         return node.answer
 
 
-def train_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Node:
+def train_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> Node:
     """A decision tree of Gini splits; ties go to the later feature, so that the
     place in the page is asked before exact counts."""
     share = labels.mean() if len(labels) else 0.0
@@ -155,7 +172,8 @@ class BlockReader(HTMLParser):
 
     ``<main>`` stands in no frame, whatever is around it.  Nor does an
     ``<article>``, unless the frame began in or after another article, as
-    comments and teasers do.
+    comments and teasers do.  A form inside an article is left out whole; one that
+    holds the article, as some sites wrap their pages, loses its controls only.
     """
 
     def __init__(self) -> None:
@@ -197,7 +215,7 @@ class BlockReader(HTMLParser):
         if tag not in ("html", "body", *ARTICLE_TAGS) and not frame:
             frame = tag in FRAME_TAGS or role in FRAME_ROLES or tag == "header" and not article or names_frame(named)
             late = frame and self.articles
-        control = tag in FORM_PARTS and any(outer[0] == "form" for outer in self.open)
+        control = tag in FORM_PARTS and any(outer[0] == "form" for outer in self.open) or tag == "form" and article
         self.open.append((tag, dropped or hidden or control or tag in DROPPED, frame, article, late))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

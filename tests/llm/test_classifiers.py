@@ -146,6 +146,46 @@ def test_main_text_inside_wrappers(page):
     assert html_text.main_text(page.format(STORY), html_text.trained_tree()) == STORY.strip()
 
 
+LAST = "Both of them are open to walkers all year, and a guide tells visitors about the history of the valley."
+LINKS = "<a href='/a'>Walks</a> <a href='/b'>Maps</a> <a href='/c'>Contact</a>"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<article><p>{STORY}</p><p>{LAST}</p><div>{LINKS}</div></article>", f"{STORY}{LAST}"),
+        (f"<div><p>{STORY}</p><p>{LAST}</p></div><div>{LINKS}</div>", f"{STORY}{LAST}"),
+        (f"<div><p>{LAST}</p></div><div>{LINKS}</div>", LAST),
+        (f"<div>{LINKS}</div><div><p>{STORY}</p></div>", STORY.strip()),
+        (f"<article><p>{STORY}</p><form><p>{LAST}</p><input name='m'></form></article>", STORY.strip()),
+        (f"<article><h2>Old bridges</h2><p>{STORY}</p></article>", f"Old bridges {STORY}".strip()),
+        (f"<h2>Old bridges</h2><p>{STORY}</p><div>Impressum</div>", f"Old bridges {STORY}".strip()),
+    ],
+    ids=["linked-footer", "menu-after-text", "menu-after-short-text", "menu-in-div", "form-in-article", "heading", "heading-without-article"],
+)
+def test_words_and_links_decide(page, text):
+    assert html_text.main_text(page, html_text.trained_tree()) == text
+
+
+def test_tree_asks_for_words_and_links_of_the_block():
+    def tests(node):
+        return set() if node.low is None else {node.feature} | tests(node.low) | tests(node.high)
+
+    tree = html_text.trained_tree()
+    assert {1, 4} <= tests(tree)
+    for before, after in [(0, 1), (1, 0), (1, 1)]:  # linked neighbours change nothing for long text
+        assert tree.judge([3, 60, 3, before, 0.1, after, 0, 0])
+        assert not tree.judge([60, 60, 60, before, 0.9, after, 0, 1])
+
+
+def test_main_text_of_no_and_of_long_pages(spark):
+    schema = "page_id long, url string, html string"
+    assert html_text.extract_main_text(spark.createDataFrame([], schema)).count() == 0
+    long = "<article>" + f"<p>{STORY}</p>" * 5000 + "</article>"
+    found = html_text.extract_main_text(spark.createDataFrame([(1, "u", long)], schema)).first().text
+    assert found == " ".join([STORY.strip()] * 5000)
+
+
 def test_top_inner_products(spark, monkeypatch):
     monkeypatch.setattr(top_vectors, "VECTOR_BLOCK", 700)
     monkeypatch.setattr(top_vectors, "QUERY_BLOCK", 7)
