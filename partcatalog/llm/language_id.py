@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partcatalog.llm.texts import ddl, map_texts, record_batch
+from partcatalog.llm.texts import ddl, hash_below, map_texts, record_batch
 
 UNKNOWN = "und"
 # Labelled documents per language that a profile is learned from.
@@ -66,7 +66,8 @@ def learn_profiles(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, size: int
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
+    counted = usable.select("doc_id", "lang").join(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "lang")
+    chosen = counted.where(hash_below(sample, F.col("n"))).select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
     # At most ``sample`` ids per language, so this side stays small.
     texts = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"])
     columns = {"lang": "string", "gram": "long", "n": "long"}

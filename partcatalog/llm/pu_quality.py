@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partcatalog.llm.texts import map_texts, shingles, words
+from partcatalog.llm.texts import hash_below, map_texts, shingles, words
 
 # Texts of each kind that the model is fitted on, picked by a hash of the doc_id.
 SAMPLE = 5_000
@@ -110,7 +110,8 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int
 
 def _sample_features(docs: DataFrame, chosen: DataFrame) -> np.ndarray:
     """Features of at most ``SAMPLE`` of the ``chosen`` documents."""
-    ids = chosen.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    near = chosen.where(hash_below(SAMPLE, max(1, chosen.count())))
+    ids = near.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     # At most SAMPLE ids, so this side stays small.
     texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
 

@@ -50,6 +50,11 @@ LONG_LINE = 24
 LOST_SHARE = 0.5
 
 
+def split_words(line: str) -> list[bytes]:
+    """Words of a line, split at ASCII white space as ``base_statistics`` does."""
+    return line.encode().split()
+
+
 def without_notices(line: str, notices: Sequence[str] = NOTICES) -> str:
     """``line`` without the sentences that hold a notice phrase."""
     ends = [m.end() for m in SENTENCE_END.finditer(line)]
@@ -62,10 +67,10 @@ def line_fault(line: str, notices: Sequence[str] = NOTICES) -> str | None:
     """The rule that ``line`` fails, or None: ``boilerplate``, ``navigation``,
     ``symbols``, ``shouting``, ``repetition`` or ``punctuation``.  A long line
     is boilerplate only if sentences with notices make up most of it."""
-    parts = line.split()
+    parts = split_words(line)
     n = len(parts)
     if notices and any(phrase in line.lower() for phrase in notices):
-        if n < LONG_LINE or 2 * len(without_notices(line, notices).split()) < n:
+        if n < LONG_LINE or 2 * len(split_words(without_notices(line, notices))) < n:
             return "boilerplate"
     if sum(map(line.count, SEPARATORS)) > MARKED_SHARE * n:
         return "navigation"
@@ -75,7 +80,7 @@ def line_fault(line: str, notices: Sequence[str] = NOTICES) -> str | None:
         return None
     if line.isupper():
         return "shouting"
-    if sum(map(str.__eq__, parts[1:], parts)) > REPEATED_SHARE * n:
+    if sum(map(bytes.__eq__, parts[1:], parts)) > REPEATED_SHARE * n:
         return "repetition"
     if n >= LONG_LINE and not SENTENCE_END.search(line):
         return "punctuation"
@@ -89,12 +94,12 @@ def clean_lines(text: str) -> tuple[str, int, int]:
     lowered = text.lower()
     notices = [phrase for phrase in NOTICES if phrase in lowered]
     for line in text.split("\n"):
-        n = len(line.split())
+        n = len(split_words(line))
         before += n
         if not n or line_fault(line, notices) is None:
             if notices:
                 line = without_notices(line, notices)
-                n = len(line.split())
+                n = len(split_words(line))
             kept.append(line)
             after += n
     return "\n".join(kept), before, after

@@ -16,8 +16,9 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def _remainder(divisor: int) -> Column:
-    """crc32 of the doc_id as text, modulo ``divisor``: the fold of a document."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+    """crc32 of the doc_id as text (empty for null), modulo ``divisor``: the fold
+    of a document."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

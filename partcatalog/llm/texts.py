@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,6 +100,14 @@ def map_texts(
     return texts.mapInArrow(work, schema)
 
 
+def hash_below(size: int, n: Column | int) -> Column:
+    """Whether a row's doc_id has one of the ``size`` smallest hashes among ``n``
+    rows, or one little above them.  It leaves a sample of known size to sort
+    instead of up to ``size`` rows of every partition."""
+    share = (size + 8 * size**0.5 + 20) / n
+    return F.xxhash64("doc_id").cast("double") <= share * 2.0**64 - 2.0**63
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finalizer of SplitMix64)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

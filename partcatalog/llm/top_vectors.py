@@ -62,19 +62,24 @@ class SortedLists:
 
 def _search(k: int):
     def work(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        def matrix(table: pa.Table) -> np.ndarray:
-            rows = table.column("vector").to_pylist()
+        def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            """Ids and vectors; of rows that share an id, the smallest vector."""
+            ids, rows = table.column("vec_id").to_numpy(), table.column("vector").to_pylist()
             out = np.zeros((len(rows), width), np.int64)
             for row, values in zip(out, rows, strict=True):
                 row[: len(values)] = values
-            return out
+            if len(np.unique(ids)) < len(ids):
+                order = np.lexsort((*out.T[::-1], ids))
+                first = order[np.concatenate(([True], np.diff(ids[order]) != 0))]
+                ids, out = ids[first], out[first]
+            return ids, out
 
         width = max([0, *(len(v) for t in (vectors, queries) for v in t.column("vector"))])
         hits: list[list[np.ndarray]] = [[], [], []]
         if vectors.num_rows and queries.num_rows:
-            ids = vectors.column("vec_id").to_numpy()
-            lists = SortedLists(matrix(vectors))
-            for query_id, query in zip(queries.column("vec_id").to_pylist(), matrix(queries), strict=True):
+            ids, own = matrix(vectors)
+            lists = SortedLists(own)
+            for query_id, query in zip(*matrix(queries), strict=True):
                 near = lists.candidates(query, k + 1)  # the query itself may be among them
                 near = near[ids[near] != query_id]
                 scores = lists.vectors[near] @ query
@@ -96,7 +101,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     vectors with the highest inner product, ties to the smaller vec_id.
 
     ``vectors`` holds ``vec_id`` and ``vector`` (array of whole numbers); null
-    vectors take no part, and shorter vectors count as filled up with zeros.
+    vectors take no part, and shorter vectors count as filled up with zeros.  Of
+    rows that share a vec_id, only the smallest vector takes part.
     Queries and vectors are dealt into blocks that meet pairwise.
     """
     usable = vectors.select("vec_id", "vector", is_query.alias("asks")).where("vector is not null and vec_id is not null")

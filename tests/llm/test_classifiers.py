@@ -80,6 +80,16 @@ def test_quality_rules(spark, corpus, odd_docs, no_docs):
     assert quality_rules.quality_report(no_docs).count() == 0
 
 
+def test_words_are_counted_in_one_way(spark):
+    """No-break spaces do not separate words."""
+    good = "The old mill by the river was turned into a museum. "
+    text = good * 6 + "\nAll rights reserved by\u00a0the\u00a0owner\u00a0of\u00a0this\u00a0page.\n" + "and so\u00a0it went on. " * 4
+    row = quality_rules.quality_report(spark.createDataFrame([(1, text)], "doc_id long, text string"), min_words=5).first()
+    cleaned, before, after = quality_rules.clean_lines(text)
+    assert before == row.n_words
+    assert row.lost_words == before - after == 4
+
+
 @pytest.mark.parametrize(
     ("line", "fault"),
     [
@@ -192,6 +202,7 @@ def test_top_inner_products(spark, monkeypatch):
     rng = np.random.default_rng(1)
     data = rng.normal(0, 0.3, (1500, 8)).round(1)  # coarse values give many ties
     rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    rows += [(i, [9.0] * 8) for i in (3, 100)] + [(4, data[4].tolist())]  # repeated ids
     rows += [(2000, None), (2001, [1.0, None]), (2002, [float("nan")] * 8), (2003, [float("inf")] * 8), (2004, [])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     whole = vectors.select("vec_id", top_vectors.whole_numbers(F.col("embedding"), 1024).alias("vector"))
