@@ -41,7 +41,8 @@ CHAIN = {"doc_id": "long", "begin": "long", "end": "long", "other_id": "long", "
 # Where the fragments of the chain start, in bytes after begin and other_begin.
 CHAIN |= {"starts": "array<int>", "other_starts": "array<int>"}
 # Bytes before begin and after end up to which seeds without a break are known to
-# earlier documents.  A match can hardly go on beyond them.
+# earlier documents.  A match can hardly go on beyond them.  Both are 0 for a chain
+# inside a longer one, as the passage of that one most likely covers it.
 CHAIN |= {"before": "long", "after": "long"}
 # A passage, or a chain to align again, which has no n_words yet.
 ALIGNED = {**CHAIN, "n_words": "long", "similarity": "double"}
@@ -179,6 +180,19 @@ def _known_stretches(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray,
     return begins, ends
 
 
+def _outermost(found: list[tuple]) -> list[bool]:
+    """Which chains, sorted by document, lie inside no other chain of their document."""
+    order = sorted(range(len(found)), key=lambda i: (found[i][0], found[i][1], -found[i][2]))
+    outer = [True] * len(found)
+    doc = reached = None
+    for i in order:
+        if found[i][0] != doc:
+            doc, reached = found[i][0], -1
+        outer[i] = found[i][2] > reached
+        reached = max(reached, found[i][2])
+    return outer
+
+
 def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by document and earlier document: chain the seeds of each pair."""
     held = np.zeros((4, 0), np.int64)
@@ -194,6 +208,7 @@ def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     own, earlier = [x - x0 for x, _ in starts], [y - y0 for _, y in starts]
                     first, last = a + np.searchsorted(rows[1, a:b], (x0, x1))
                     out.append((doc, x0, x1, other, y0, y1, own, earlier, x0 - int(begins[first]), int(ends[last]) - x1))
+        out = [row if outer else (*row[:-2], 0, 0) for row, outer in zip(out, _outermost(out), strict=True)]
         return record_batch(CHAIN, list(zip(*out, strict=True)) or [[]] * len(CHAIN))
 
     for batch in batches:
@@ -309,7 +324,8 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Passages of every chain, or the chain itself if its text was cut too short."""
     for batch in batches:
         out = []
-        for row in batch.to_pylist():
+        for values in zip(*batch.columns, strict=True):  # one by one, as texts may be long
+            row = {name: value.as_py() for name, value in zip(batch.schema.names, values, strict=True)}
             if row["own"] is None or row["other"] is None:
                 continue
             a, a_from, a_to, a_cut = _whole_words(row["own"], row["own_from"], row["own_wanted"])
@@ -375,8 +391,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         _align_chains(texts, left, flank).write.parquet(f"{path}/aligned")
         aligned = spark.read.parquet(f"{path}/aligned")
         passages.append(aligned.where("n_words is not null"))
-        # Written apart, so that Spark knows how few they are when it joins them.
-        aligned.where("n_words is null").select(*CHAIN).write.parquet(f"{path}/left")
+        # A chain inside a passage has nothing to add.  The others are written
+        # apart, so that Spark knows how few they are when it joins them.
+        known = passages[-1].select(F.col("doc_id").alias("id"), F.col("begin").alias("from"), F.col("end").alias("to"))
+        cut_short = aligned.where("n_words is null").select(*CHAIN)
+        covered = F.expr("id = doc_id AND from <= begin AND end <= to")
+        cut_short.join(known, covered, "left_anti").write.parquet(f"{path}/left")
         left = spark.read.parquet(f"{path}/left")
         if left.isEmpty():
             break
