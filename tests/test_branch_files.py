@@ -12,7 +12,7 @@ import os
 import pytest
 from test_workbooks import write_xlsx
 
-from grids import HEADERS_F1, ROWS_F1
+from grids import HEADERS, VALVES
 from partcatalog import layout
 from partcatalog.plans import branch_files as bf
 from partcatalog.plans.catalog import LoadRefused
@@ -55,10 +55,10 @@ def by_file(df) -> dict[int, dict]:
 
 def test_workbook_files_give_records_and_name_unreadable_files(spark, scratch):
     path = os.path.join(scratch, "book.xlsx")
-    write_xlsx(path, {"Data": [HEADERS_F1] + ROWS_F1})
+    write_xlsx(path, {"Data": VALVES})
     with open(path, "rb") as f:
         book = f.read()
-    write_xlsx(path + "2", {"Data (old)": [HEADERS_F1]})
+    write_xlsx(path + "2", {"Data (old)": [HEADERS]})
     with open(path + "2", "rb") as f:
         old = f.read()
     source = hand_over(spark, scratch, [
@@ -66,11 +66,11 @@ def test_workbook_files_give_records_and_name_unreadable_files(spark, scratch):
         ("export.csv", "V5", b"x"),
     ])
     records = bf.records_from_workbook_files(spark, source, f"{scratch}/out").collect()
-    assert sorted((r.file_id, r.source_row_number) for r in records) == [(f, str(n)) for f in (1, 2) for n in (2, 3, 4)]
+    assert sorted((r.file_id, r.source_row_number) for r in records) == [(f, str(n)) for f in (1, 2) for n in (4, 5, 6, 7)]
     assert {(r.source_workbook, r.pricebook_version) for r in records} == {("a.xlsx", "V1"), ("a.XLSM", "")}
     assert {r.source_file_hash for r in records} == {hashlib.sha256(book).hexdigest()}
     assert set(by_file(spark.read.json(f"{scratch}/out/unreadable"))) == {3, 4}
-    assert spark.read.json(f"{scratch}/out/summary").first().row_count == 6
+    assert spark.read.json(f"{scratch}/out/summary").first().row_count == 8
     assert spark.read.option("header", "true").csv(f"{scratch}/out/records").columns == layout.RECORD_COLUMNS
 
 

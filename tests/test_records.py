@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from grids import HEADERS_F1, grid, three_row_workbook
+from grids import BASIC, GATE, HEADERS, VALVES, grid, laid_out
 from partcatalog import layout
 from partcatalog.operators import records as rec
 from partcatalog.operators import sheets
@@ -15,16 +15,15 @@ def build(spark, g, versions=None):
     return rec.build_records(rows, versions)
 
 
-def test_three_row_workbook(spark):
-    records = build(spark, three_row_workbook(spark)).orderBy("physical_row").collect()
-    assert [r.source_row_number for r in records] == ["2", "3", "4"]
-    first, second, third = records
-    assert first.is_valid_candidate == "true" and first.invalid_reason == ""
-    assert "N/A" not in first.search_text
-    assert third.is_valid_candidate == "false" and third.invalid_reason == "placeholder_part_number"
-    assert second.search_text == (
-        "Part Number: 0042-S | Description: Seal Ring | Title: Jar Tools | Section: 3300 | Sheet: 7 | "
-        "Logan Part Number: X78 | Complete Assembly Number: JB-300 | Overshot OD: 4.625"
+def test_records_of_a_late_header_with_gaps_and_spellings(spark):
+    records = build(spark, grid(spark, "valves.xlsx", VALVES)).orderBy("physical_row").collect()
+    assert [(r.physical_row, r.source_row_number) for r in records] == [(4, "4"), (6, "5"), (7, "6"), (8, "7")]
+    assert [r.invalid_reason for r in records] == ["", "", "placeholder_part_number", "blank_description"]
+    assert [r.is_valid_candidate for r in records] == ["true", "true", "false", "false"]
+    assert [r.part_number_normalized for r in records] == ["VG20/B", "VG20/B", "TBD", "VG21"]
+    assert records[0].search_text == (
+        "Part Number: vg 20/b | Description: Gate valve | Title: Valves | Section: 12 | Sheet: 3 | "
+        "Complete Assembly Number: CA-9001 | Hole Size: 2 in"
     )
     assert all(v is not None for r in records for v in r)
     assert list(records[0].asDict())[: len(layout.RECORD_COLUMNS)] == layout.RECORD_COLUMNS
@@ -69,12 +68,12 @@ def test_repeated_and_blank_headers_and_short_rows(spark):
 
 
 def test_exact_copies_count_once(spark):
-    g = three_row_workbook(spark)
-    assert build(spark, g.unionAll(g)).count() == 3
+    g = grid(spark, "valves.xlsx", VALVES)
+    assert build(spark, g.unionAll(g)).count() == 4
 
 
 def test_none_and_n_an_part_numbers(spark):
-    g = grid(spark, "odd.xlsx", [HEADERS_F1[:6], ["1", "1", "T", "D", "x", "None"], ["1", "1", "T", "D", "x", "n an"]])
+    g = grid(spark, "odd.xlsx", laid_out([GATE | {"Part #": "None"}, GATE | {"Part #": "n an"}], BASIC))
     records = build(spark, g).orderBy("physical_row").collect()
     assert records[0].invalid_reason == "blank_part_number"
     assert records[1].is_valid_candidate == "true" and records[1].part_number_normalized == "NAN"
@@ -91,35 +90,36 @@ def test_versions_from_latest_delivery(spark, medium_dir):
 
 
 def test_summary_counts_and_top_values(spark):
-    records = build(spark, three_row_workbook(spark))
+    records = build(spark, grid(spark, "valves.xlsx", VALVES))
     summary = rec.build_summary(records).first().asDict()
     assert summary == {
-        "row_count": 3, "valid_count": 2, "invalid_count": 1, "blank_part_number_count": 0,
-        "placeholder_part_number_count": 1, "duplicate_part_number_count": 0,
+        "row_count": 4, "valid_count": 2, "invalid_count": 2, "blank_part_number_count": 0,
+        "placeholder_part_number_count": 1, "duplicate_part_number_count": 1,
     }
     top = rec.top_values(records, ["title", "invalid_reason"]).collect()
     assert {(r.column_name, r.value_rank, r.value, r.value_count) for r in top} == {
-        ("title", 1, "Jar Tools", 3), ("invalid_reason", 1, "placeholder_part_number", 1),
+        ("title", 1, "Valves", 3), ("invalid_reason", 1, "placeholder_part_number", 1), ("invalid_reason", 2, "blank_description", 1),
     }
 
 
 def test_preview_and_census(spark):
-    layouts, rows = sheets.read_data_sheets(three_row_workbook(spark))
+    layouts, rows = sheets.read_data_sheets(grid(spark, "valves.xlsx", VALVES))
     preview = sheets.sheet_previews(layouts, rows).first()
-    assert preview.header_row == 1 and preview.row_count == 3
-    assert preview.columns[:3] == ["__source_sheet", "__source_row_number", "Sheet #"]
-    assert preview.column_count == len(HEADERS_F1) + 2
+    assert (preview.header_row, preview.row_count) == (3, 4)
+    assert preview.columns == ["__source_sheet", "__source_row_number", *HEADERS]
+    assert preview.column_count == len(HEADERS) + 2
     assert preview.required_missing == []
-    fills = {f.column: f.non_empty for f in preview.fill_counts}
-    assert fills["Part #"] == 3 and fills["Total Length"] == 1 and "Shoe OD" in fills
-    assert len(preview.sample_rows) == 3 and preview.sample_rows[0]["Part #"] == "JB-300"
+    assert {f.column: f.non_empty for f in preview.fill_counts} == {
+        "Sheet #": 2, "Section #": 2, "Title": 3, "Description": 3, "Part #": 4, "Complete Assembly Number": 1, "Hole Size": 2,
+    }
+    assert [sample["Part #"] for sample in preview.sample_rows] == ["vg 20/b", "VG20/B", "tbd", "VG21"]
     census = sheets.header_census(layouts).first()
-    assert census.workbook_count == 1 and census.missing_required == [] and census.unknown_headers == []
+    assert (census.workbook_count, census.missing_required, census.unknown_headers) == (1, [], ["Remarks"])
 
 
 def test_duplicate_and_invalid_samples_and_quality_report(spark):
-    rows = [HEADERS_F1[:6]] + [["1", "1", "T", f"D{i}", "x", "P-1" if i % 2 else "N/A"] for i in range(7)]
-    records = build(spark, grid(spark, "dups.xlsx", rows))
+    rows = [GATE | {"Part #": "P-1" if i % 2 else "N/A"} for i in range(7)]
+    records = build(spark, grid(spark, "dups.xlsx", laid_out(rows, BASIC)))
     samples = rec.duplicate_part_samples(records, limit=5, examples=2).orderBy("sample_rank", "example_rank").collect()
     assert [(s.sample_rank, s.part_number_normalized, s.context_count, s.example_rank, s.source_row_number) for s in samples] == [
         (1, "N/A", 4, 1, "2"), (1, "N/A", 4, 2, "4"), (2, "P-1", 3, 1, "3"), (2, "P-1", 3, 2, "5"),
@@ -133,7 +133,6 @@ def test_duplicate_and_invalid_samples_and_quality_report(spark):
 
 
 def test_build_outputs_written(spark, small_dir, scratch):
-    import json
     import os
 
     from partcatalog.plans.records import build_item_records
@@ -143,8 +142,7 @@ def test_build_outputs_written(spark, small_dir, scratch):
     records = build_item_records(spark, small_dir, output_dir=out)
     back = read_records_csv(spark, os.path.join(out, "records"))
     assert back.count() == records.count()
-    summary_file = [f for f in os.listdir(os.path.join(out, "summary")) if f.endswith(".json")][0]
-    summary = json.loads(open(os.path.join(out, "summary", summary_file)).readline())
+    summary = spark.read.json(os.path.join(out, "summary")).first()
     assert summary["row_count"] == records.count()
     assert len(summary["sample_records"]) == min(10, records.count())
     assert sum(r["record_count"] for r in summary["invalid_reason_counts"]) == summary["invalid_count"]
@@ -161,3 +159,28 @@ def test_row_numbers_across_buckets(spark, monkeypatch):
     got = [(r.physical_row, r.source_row_number) for r in build(spark, g.unionAll(g)).orderBy("physical_row").collect()]
     kept = [n for n in range(2, 40) if n % 7 != 0]
     assert got == [(n, str(1 + i + 1)) for i, n in enumerate(kept)]
+
+
+def test_row_numbers_hold_digits_only(spark):
+    records = build(spark, grid(spark, "valves.xlsx", VALVES)).drop("physical_row").where("source_row_number = '4'")
+    for number, rules in (("12", set()), ("12\n", {"bad_row_number"}), ("", {"bad_row_number"}), ("1.0", {"bad_row_number"})):
+        broken = rec.validate_records(records.withColumn("source_row_number", F.lit(number)))
+        assert {r.rule for r in broken.collect()} == rules
+
+
+def test_profile_of_delivered_workbooks(spark):
+    files = spark.createDataFrame(
+        [
+            (1, "valves.xlsx", 1572864, [("Old", 1, "hidden"), ("Data", 0, "visible")]),
+            (2, "VALVES.XLSM", 10, [("Data (old)", 0, "veryHidden")]),
+            (3, "valves.csv", 10, []),
+            (4, "~$valves.xlsx", 0, []),
+        ],
+        "file_id bigint, file_name string, size_bytes bigint, sheets array<struct<sheet_name:string,sheet_index:int,state:string>>",
+    )
+    found = {r.file_id: r for r in sheets.profile_files(files, grid(spark, "valves.xlsx", VALVES)).collect()}
+    assert set(found) == {1, 2, 4}
+    first = found[1]
+    assert (first.file_size_mb, first.sheet_names, first.visible_sheet_count, first.hidden_sheet_count) == (1.5, ["Data", "Old"], 1, 1)
+    assert (first.has_data_sheet, first.data_headers, first.max_row, first.max_column) == (True, HEADERS, 8, len(HEADERS))
+    assert (found[2].has_data_sheet, found[2].data_headers, found[2].max_row, found[2].hidden_sheet_count) == (False, [], None, 1)

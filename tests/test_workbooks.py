@@ -6,7 +6,7 @@ import os
 import zipfile
 from xml.sax.saxutils import escape
 
-from grids import HEADERS_F1, ROWS_F1, three_row_workbook
+from grids import VALVES, grid as sheet_grid
 from helpers import normalized
 from partcatalog.operators import records as rec
 from partcatalog.operators import sheets
@@ -65,7 +65,7 @@ def write_xlsx(path: str, sheets_rows: dict[str, list[list[str | None]]], hidden
 def test_decoded_workbook_gives_the_same_records_as_the_grid(spark, scratch):
     folder = os.path.join(scratch, "inbox")
     os.makedirs(folder)
-    write_xlsx(os.path.join(folder, "demo.xlsx"), {"Data": [HEADERS_F1] + ROWS_F1, "Lookup": [["FT", "Fishing Tools"]]},
+    write_xlsx(os.path.join(folder, "demo.xlsx"), {"Data": VALVES, "Lookup": [["V", "Valves"]]},
                hidden={"Lookup"})
     with open(os.path.join(folder, "broken.xlsx"), "wb") as f:
         f.write(b"not a zip file")
@@ -78,10 +78,10 @@ def test_decoded_workbook_gives_the_same_records_as_the_grid(spark, scratch):
         _, rows = sheets.read_data_sheets(g)
         return rec.build_records(rows)
 
-    expected = records(three_row_workbook(spark))
+    expected = records(sheet_grid(spark, "demo.xlsx", VALVES))
     cols = expected.columns
     assert normalized(records(decoded).collect(), cols) == normalized(expected.collect(), cols)
 
     profile = {r.sheet_name: r for r in profile_sheets(spark, folder).where("error IS NULL").collect()}
     assert profile["Data"].state == "visible" and profile["Lookup"].state == "hidden"
-    assert profile["Data"].max_row == 4 and profile["Data"].freeze_pane == "A2"
+    assert profile["Data"].max_row == len(VALVES) and profile["Data"].freeze_pane == "A2"
