@@ -317,10 +317,15 @@ def append_catalog_version(
 
 # -- retrieval beyond exact keys ------------------------------------------------------------
 def semantic_vector_retrieval(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
-    """Catalog items most similar to each golden line's text, by cosine of
-    hashed word and word-pair TF-IDF vectors, resolved to catalog rows."""
+    """Catalog items closest in meaning to each golden line's text, by the word
+    vectors of the table ``word_vectors``, resolved to catalog rows."""
+    catalog = catalog_tables(spark, source_dir)
     lines = tables.read_table(spark, source_dir, "golden_lines")
-    return retrieval.vector_retrieval(catalog_tables(spark, source_dir), lines, limit)
+    hits = ca.similar_items(catalog, lines, tables.read_table(spark, source_dir, "word_vectors"), limit)
+    items = catalog["pricebook_items"].select("pricebook_item_id", "part_id", "description")
+    return hits.join(items, "pricebook_item_id").join(catalog["parts"], "part_id").select(
+        "golden_id", "result_rank", "pricebook_item_id", "part_number", "description", F.col("score").alias("similarity")
+    )
 
 
 def candidate_evidence_ranking(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:

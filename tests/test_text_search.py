@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import re
 
 from partcatalog.operators import catalog_analytics as ca
-from partcatalog.operators import search
+from partcatalog.operators import search, text_scores
 
 
 def small_catalog(spark, texts: list[tuple[int, int, str]], parts: list[tuple[int, str, bool]] = ()) -> dict:
@@ -80,3 +81,36 @@ def test_keyword_parts_scores_leading_and_listed_parts(spark):
     listed = spark.createDataFrame([(1, 7), (1, 8), (2, 7), (3, 7)], "golden_id bigint, part_id bigint")
     found = {(r.golden_id, r.part_id): r.strength for r in ca.keyword_parts(catalog, lines, listed, 1).collect()}
     assert found == {(1, 6): 1.0, (1, 7): 2 / 3, (2, 4): 1.0, (2, 7): 0.5}
+
+
+def test_keyword_hits_equal_a_direct_ranking(spark, monkeypatch):
+    """Many items and lines over few words, so that scores tie and some words are
+    in nearly every text."""
+    monkeypatch.setattr(text_scores, "LINES", 7)
+    monkeypatch.setattr(text_scores, "TEXTS", 16)
+    rng = random.Random(5)
+    words = ["valve", "seal", "ring", "gate", "spring", "bolt", "x1", "x2", "x3"]
+    texts = [(rng.randint(1, 3), 1, " ".join(["part", *rng.choices(words, k=rng.randint(0, 5))])) for _ in range(200)]
+    queries = [(i, " ".join(["Part", *rng.choices(words, k=rng.randint(0, 4))])) for i in range(20)] + [(99, None), (98, "none")]
+    found = ca.keyword_hits(small_catalog(spark, texts), spark.createDataFrame(queries, "golden_id bigint, rfq_text string"), 15)
+    hits: dict[int, list] = {}
+    for r in sorted(found.collect(), key=lambda r: (r.golden_id, r.result_rank)):
+        hits.setdefault(r.golden_id, []).append((r.pricebook_item_id, r.score))
+    for query, text in queries:
+        asked = set((text or "").lower().split())
+        scores = {i: len(asked & set(t.split())) for i, (v, _, t) in enumerate(texts, start=1) if v > 1}
+        best = sorted(((i, n) for i, n in scores.items() if n), key=lambda x: (-x[1], -texts[x[0] - 1][0], x[0]))[:15]
+        assert hits.get(query, []) == best
+
+
+def test_similar_items_share_meaning(spark):
+    """Two made-up topics: seals and springs."""
+    vectors = spark.createDataFrame(
+        [("seal", [1.0, 0.1]), ("gasket", [0.9, 0.2]), ("spring", [0.1, 1.0]), ("coil", [0.0, 0.9])], "word string, vector array<float>"
+    )
+    texts = [(2, 1, "Gasket 4711"), (2, 1, "Coil 12"), (3, 1, "gasket 9"), (2, 1, "unknown"), (1, 1, "seal")]
+    lines = spark.createDataFrame([(1, "a SEAL please"), (2, "spring"), (3, "nothing known"), (4, None)], "golden_id bigint, rfq_text string")
+    found = ca.similar_items(small_catalog(spark, texts), lines, vectors, limit=2).collect()
+    ranked = {(r.golden_id, r.result_rank): r.pricebook_item_id for r in found}
+    assert ranked == {(1, 1): 3, (1, 2): 1, (2, 1): 2, (2, 2): 3}
+    assert all(0 < r.score <= 1 for r in found)
