@@ -409,7 +409,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that an earlier document holds.  Other
     columns stay, whatever their names; a document that loses all of its words is
     dropped, while one that had none stays."""
-    spans = repeated_passages(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("cuts"))
+    spark = docs.sparkSession
+    folder = new_work_path(spark, "cuts")
+    found = repeated_passages(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("cuts"))
+    # Written, so that Spark knows their size and moves no text to join few cuts.
+    found.write.parquet(folder)
+    spans = spark.read.parquet(folder)
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"))
     cut = rows.join(spans, F.col("document.doc_id") == F.col("doc_id"), "left")
     text = F.col("document.text")
