@@ -27,6 +27,7 @@ SEED_WORDS = 5
 SEED_RUN = 8
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
+TEXTS = 2048  # texts whose seeds are held at once
 SEED_SCORE = 30.0
 GAP_COST = 0.05  # per byte passed over in either text
 SAME_RUN = 200  # bytes between seeds that are joined without chaining
@@ -60,10 +61,10 @@ def text_seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seeds of all texts.  Within a batch, only the smallest doc_id stands for
-    a seed; the others are linked to its first place at once, so of the documents
-    that share a seed, one per batch reaches the shuffle under it."""
-    for batch in batches:
+    """Seeds of all texts.  Among ``TEXTS`` texts, only the smallest doc_id stands
+    for a seed; the others are linked to its first place at once, so of the
+    documents that share a seed, few reach the shuffle under it."""
+    for batch in (whole.slice(i, TEXTS) for whole in batches for i in range(0, whole.num_rows, TEXTS)):
         found = [text_seeds(text.as_py()) for text in batch.column(1)]
         if not found:
             continue
