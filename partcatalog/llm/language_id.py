@@ -69,7 +69,8 @@ def learn_profiles(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, size: int
     # One row per language, as many as there are profiles in the end.
     totals = F.broadcast(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
     counted = usable.select("doc_id", "lang").join(totals, "lang")
-    chosen = counted.where(hash_below(sample, F.col("n"))).select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
+    near = counted.where(hash_below(sample, F.col("n"))).select("doc_id", "lang")
+    chosen = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
     # At most ``sample`` ids per language, so this side stays small.
     texts = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"])
     columns = {"lang": "string", "gram": "long", "n": "long"}
