@@ -109,6 +109,18 @@ def test_closure_matches_breadth_first_search(spark):
     assert got == bfs_closure(arcs)
 
 
+def test_closure_of_more_ancestors_than_a_set_holds(spark):
+    ring = 70  # a cycle, so every part reaches all others at every depth below 70
+    arcs = [(1000 + i, 1000 + (i + 1) % ring) for i in range(ring)] + [(1000, 5), (5, 5), (7, 1000)]
+    df = spark.createDataFrame(arcs, "parent_part_id bigint, child_part_id bigint")
+    rows = graph.transitive_closure(df).collect()
+    expected = {(1000 + i, 1000 + (i + d) % ring): d for i in range(ring) for d in range(1, ring)}
+    expected |= {(1000 + i, 5): (ring - i) % ring + 1 for i in range(ring)}
+    expected |= {(7, 1000 + i): i + 1 for i in range(ring)} | {(7, 5): 2}
+    assert len(rows) == len(expected)
+    assert {(r.ancestor_part_id, r.descendant_part_id): r.depth for r in rows} == expected
+
+
 def test_connected_components(spark):
     links = [("B", "A"), ("C", "B"), ("E", "D"), ("F", "F"), ("X", "Y"), ("Y", "Z"), ("Z", "W")]
     labels = {r.node: r.label for r in graph.connected_components(spark.createDataFrame(links, "a string, b string")).collect()}
