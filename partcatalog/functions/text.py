@@ -21,16 +21,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _collapsed(c: Column) -> Column:
+    return F.trim(F.regexp_replace(F.coalesce(c, F.lit("")), WHITESPACE_CLASS + "+", " "))
+
+
+def _without_nan(collapsed: Column) -> Column:
+    return F.when(F.lower(collapsed).isin("nan", "none"), F.lit("")).otherwise(collapsed)
+
+
 def clean_text(c: Column | str) -> Column:
     """Null becomes ''; whitespace runs collapse to one space and the ends are
     trimmed; a whole value of 'nan' or 'none' in any case becomes ''."""
-    collapsed = F.trim(F.regexp_replace(F.coalesce(_col(c), F.lit("")), WHITESPACE_CLASS + "+", " "))
-    return F.when(F.lower(collapsed).isin("nan", "none"), F.lit("")).otherwise(collapsed)
+    return _without_nan(_collapsed(_col(c)))
+
+
+def is_blank(c: Column | str) -> Column:
+    """Whether ``clean_text`` leaves nothing.  A text is read no further than its
+    first letter, as most are not blank."""
+    text = F.coalesce(_col(c), F.lit(""))
+    nan = rf"(?i)\A{WHITESPACE_CLASS}*(?:nan|none){WHITESPACE_CLASS}*\z"
+    return ~text.rlike("[^" + WHITESPACE_CLASS[1:]) | text.rlike(nan)
 
 
 def clean_cells(c: Column | str) -> Column:
-    """``clean_text`` applied to every element of an array of cells."""
-    return F.transform(F.coalesce(_col(c), F.array().cast("array<string>")), lambda x: clean_text(x))
+    """``clean_text`` applied to every element of an array of cells, in two steps
+    so that each cell is collapsed once."""
+    return F.transform(F.transform(F.coalesce(_col(c), F.array().cast("array<string>")), _collapsed), _without_nan)
 
 
 def normalize_part_number(c: Column | str, cleaned: bool = False) -> Column:
@@ -53,7 +69,7 @@ def key_form(c: Column | str) -> Column:
 def blank_to_null(c: Column | str) -> Column:
     """Null when the value is null or only whitespace, the value otherwise."""
     col = _col(c)
-    return F.when(clean_text(col) == "", F.lit(None).cast("string")).otherwise(col)
+    return F.when(is_blank(col), F.lit(None).cast("string")).otherwise(col)
 
 
 def cut(c: Column | str, width: int) -> Column:

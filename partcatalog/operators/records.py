@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from partcatalog import layout
 from partcatalog.functions.text import (
+    clean_cells,
     clean_text,
     invalid_reason,
     is_placeholder,
     normalize_part_number,
     search_text,
 )
-from partcatalog.operators.sheets import value_at
 
 
 def build_records(rows: DataFrame, versions: DataFrame | None = None) -> DataFrame:
@@ -26,10 +26,12 @@ def build_records(rows: DataFrame, versions: DataFrame | None = None) -> DataFra
     Adds ``physical_row`` after the 27 record columns.
     """
     header_of = {c: h for h, c in layout.HEADER_COLUMNS}
+    # All cells are cleaned in one expression: one per column makes a method that
+    # is too long for the JVM to compile.
+    base = rows.withColumn("cells", clean_cells("cells"))
     values: dict[str, Column] = {
-        c: value_at(F.col("positions")[c]) for c in header_of
+        c: F.coalesce(F.get(F.col("cells"), F.col("positions")[c] - 1), F.lit("")) for c in header_of
     }
-    base = rows
     if versions is not None:
         base = base.join(versions, "source_workbook", "left")
         version = F.coalesce(F.col("pricebook_version"), F.lit(""))

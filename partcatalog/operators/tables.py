@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from partcatalog import layout
 from partcatalog.functions.ordering import number_in_order
 from partcatalog.functions.text import (
-    clean_text,
     flag_is_true,
+    is_blank,
     is_placeholder,
     key_form,
     storage_text,
@@ -30,11 +30,14 @@ def with_source_order(records: DataFrame) -> DataFrame:
 
 
 def section_values(records: DataFrame) -> DataFrame:
-    """Stored section spellings (truncated, blanks defaulted) and their key forms."""
+    """Stored section spellings (truncated, blanks defaulted) and their key forms.
+    Records that have them already stay as they are."""
+    if "sec_title_key" in records.columns:
+        return records
 
     def stored(col: str, width: int, default: str) -> Column:
         cut = F.substring(F.col(col), 1, width)
-        return F.when(clean_text(cut) == "", F.lit(default)).otherwise(cut)
+        return F.when(is_blank(cut), F.lit(default)).otherwise(cut)
 
     return (
         records.withColumn("sec_number", stored("section_number", layout.WIDTH_SECTION, layout.UNKNOWN_SECTION))
@@ -42,7 +45,7 @@ def section_values(records: DataFrame) -> DataFrame:
         .withColumn("sec_title", stored("title", layout.WIDTH_TITLE, layout.UNKNOWN_TITLE))
         .withColumn(
             "sec_source_sheet",
-            F.when(clean_text(F.col("source_sheet")) == "", F.lit(layout.DATA_SHEET)).otherwise(F.col("source_sheet")),
+            F.when(is_blank("source_sheet"), F.lit(layout.DATA_SHEET)).otherwise(F.col("source_sheet")),
         )
         .withColumn("sec_number_key", key_form(F.col("sec_number")))
         .withColumn("sec_sheet_key", key_form(F.col("sec_sheet")))
@@ -76,7 +79,7 @@ def load_counts(records: DataFrame, key: str = "source_workbook") -> DataFrame:
         F.count_distinct(section).cast("long").alias("section_count"),
         F.count_distinct(F.col("part_key")).cast("long").alias("part_count"),
         F.sum(attributes).cast("long").alias("attribute_count"),
-        F.count_if(flag_is_true(F.col("is_valid_candidate")) & (clean_text(F.col("search_text")) != ""))
+        F.count_if(flag_is_true(F.col("is_valid_candidate")) & ~is_blank("search_text"))
         .cast("long")
         .alias("index_count"),
     )
@@ -226,7 +229,7 @@ def build_item_attributes(items: DataFrame, offset: int = 0) -> DataFrame:
     )
     long = (
         items.select("pricebook_item_id", F.explode(pairs).alias("a"))
-        .where(clean_text(F.col("a.value")) != "")
+        .where(~is_blank("a.value"))
         .select(
             "pricebook_item_id",
             F.col("a.def_id").alias("attribute_definition_id"),
@@ -247,7 +250,7 @@ def build_item_attributes(items: DataFrame, offset: int = 0) -> DataFrame:
 
 def build_search_index(items: DataFrame, text_version: str = "v1", offset: int = 0) -> DataFrame:
     """One index row per valid item with non-blank search text, ids by item."""
-    rows = items.where(F.col("is_valid_candidate") & (clean_text(F.col("record_search_text")) != "")).select(
+    rows = items.where(F.col("is_valid_candidate") & ~is_blank("record_search_text")).select(
         "pricebook_item_id", F.col("record_search_text").alias("search_text")
     )
     numbered = number_in_order(rows, "item_search_index_id", order_by=[], int_col="pricebook_item_id")

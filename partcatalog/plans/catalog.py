@@ -236,8 +236,9 @@ def publish_loads(
     work = new_work_path(spark, "load")
     txn = store.new_transaction()
     try:
-        # Records feed every table: materialize them once for the whole load.
-        records.write.parquet(f"{work}/records")
+        # Records feed every table: materialize them once for the whole load,
+        # with the section keys that several tables and counts need.
+        tb.section_values(records).write.parquet(f"{work}/records")
         records = spark.read.parquet(f"{work}/records")
         _log.info("load %s: records materialized (%.1fs)", root, time.time() - started)
         existing = store.tables() if append else None

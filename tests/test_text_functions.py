@@ -119,3 +119,15 @@ def test_word_tokens(spark):
 )
 def test_unique_names(names, expected):
     assert unique_names(names) == expected
+
+
+def test_is_blank_agrees_with_cleaning(spark):
+    values = [None, "", " ", "\u00a0\u2003\x1c\x85", "\n", "nan", " NaN\u00a0", "None\n", "n an", "nanny", "nan nan", "0", " a ", "\u3000-"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select("v", text.is_blank("v").alias("blank"), (text.clean_text("v") == "").alias("cleaned")).collect()
+    assert [r.blank for r in rows] == [r.cleaned for r in rows] == [True] * 8 + [False] * 6
+
+
+def test_clean_cells_cleans_each_cell(spark):
+    df = spark.createDataFrame([([" a  b", None, "NONE", "\u00a0nan "],), (None,)], "cells array<string>")
+    assert [r.c for r in df.select(text.clean_cells("cells").alias("c")).collect()] == [["a b", "", "", ""], []]
