@@ -7,6 +7,8 @@ import math
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from partcatalog.operators import catalog_analytics as ca
 from partcatalog.operators import search, text_scores
 
@@ -114,3 +116,21 @@ def test_similar_items_share_meaning(spark):
     ranked = {(r.golden_id, r.result_rank): r.pricebook_item_id for r in found}
     assert ranked == {(1, 1): 3, (1, 2): 1, (2, 1): 2, (2, 2): 3}
     assert all(0 < r.score <= 1 for r in found)
+
+
+def test_many_passes_compute_the_lines_once(spark, monkeypatch):
+    monkeypatch.setattr(text_scores, "LINES", 2)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(word):
+        computed.add(1)
+        return word
+
+    lines = spark.createDataFrame([(i, "sub") for i in range(8)], "golden_id bigint, word string")
+    terms = F.array(F.struct(F.col("word").alias("term"), F.lit(1.0).alias("weight"))).alias("terms")
+    texts = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "sub")], "pricebook_item_id bigint, created_at timestamp, word string")
+    asked = lines.withColumn("word", counted("word")).select("golden_id", terms)
+    found = text_scores.best_texts(texts.select("pricebook_item_id", "created_at", terms), asked, 3).collect()
+    assert sorted(r.golden_id for r in found) == list(range(8))
+    assert computed.value <= 16  # at most twice: for the terms and for the test that there are any
