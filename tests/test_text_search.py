@@ -134,3 +134,12 @@ def test_many_passes_compute_the_lines_once(spark, monkeypatch):
     found = text_scores.best_texts(texts.select("pricebook_item_id", "created_at", terms), asked, 3).collect()
     assert sorted(r.golden_id for r in found) == list(range(8))
     assert computed.value <= 16  # at most twice: for the terms and for the test that there are any
+
+
+def test_sized_parts_lists_only_the_best_parts_of_a_size(spark):
+    catalog = small_catalog(spark, [(2, 1, "mill"), (2, 2, "taper mill"), (2, 3, "taper mill"), (2, 4, "taper mill shoe")])
+    lines = spark.createDataFrame([(7, "taper mill 5 7/8"), (8, "5 7/8 and 2.5")], "golden_id bigint, rfq_text string")
+    sizes = spark.createDataFrame([(7, "5 7/8"), (8, "5 7/8"), (8, "2.5")], "golden_id bigint, size string")
+    part_sizes = spark.createDataFrame([(p, "5 7/8") for p in (1, 2, 3, 9)] + [(4, "2.5")], "part_id bigint, size string")
+    found = ca.sized_parts(catalog, lines, sizes, part_sizes, 2).collect()
+    assert sorted((r.golden_id, r.part_id) for r in found) == [(7, 2), (7, 3), (8, 1), (8, 2), (8, 4)]
