@@ -143,3 +143,12 @@ def test_sized_parts_lists_only_the_best_parts_of_a_size(spark):
     part_sizes = spark.createDataFrame([(p, "5 7/8") for p in (1, 2, 3, 9)] + [(4, "2.5")], "part_id bigint, size string")
     found = ca.sized_parts(catalog, lines, sizes, part_sizes, 2).collect()
     assert sorted((r.golden_id, r.part_id) for r in found) == [(7, 2), (7, 3), (8, 1), (8, 2), (8, 4)]
+
+
+def test_similar_items_add_whole_vectors(spark, monkeypatch):
+    """A row for each number of each word's vector would multiply the words by the vector's length."""
+    monkeypatch.setattr(ca, "best_items", lambda members, *_, **__: members)
+    vectors = spark.createDataFrame([("seal", [1.0, 0.1])], "word string, vector array<float>")
+    lines = spark.createDataFrame([(1, "seal")], "golden_id bigint, rfq_text string")
+    scored = ca.similar_items(small_catalog(spark, [(2, 1, "seal")]), lines, vectors)
+    assert "posexplode" not in scored._jdf.queryExecution().toString()
