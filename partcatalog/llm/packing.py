@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from partcatalog.llm.texts import ddl, id_and_text, record_batch
+from partcatalog.llm.texts import ddl, id_and_text, record_batch, small_batches
 from partcatalog.llm.token_files import END_ID
 from partcatalog.llm.word_tokens import share_vocabulary, word_tokens
 
@@ -147,7 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, e
         for token, i in vocab.items():
             ends_sentence[i] = token.removesuffix("</w>")[-1:] in (".", "!", "?")
         packer = Packer(ends_sentence, window, TaskContext.get().partitionId() << 33)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 rows += packer.add(doc_id, np.frombuffer(memo.encode(text.as_py()) + end, "<u4"))

@@ -25,6 +25,8 @@ ARROW_TYPES = {
 
 # Bytes per slice when whole texts are scanned; bounds memory for long texts.
 SLICE = 1 << 22
+# Texts whose results are held at once, however many rows Spark hands over together.
+HELD_TEXTS = 1024
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -61,14 +63,18 @@ def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-def id_and_text(docs: DataFrame, carry: bool = False) -> DataFrame:
-    """``doc_id`` and the UTF-8 bytes of ``text``; a null text counts as empty.
-    With ``carry``, also the whole row as ``document``."""
-    row = [F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")] if carry else []
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``HELD_TEXTS`` at once; none of the batches is empty."""
+    for whole in batches:
+        for i in range(0, whole.num_rows, HELD_TEXTS):
+            yield whole.slice(i, HELD_TEXTS)
+
+
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the UTF-8 bytes of ``text``; a null text counts as empty."""
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"),
-        *row,
     )
 
 
@@ -79,23 +85,27 @@ def map_texts(
 
     ``measure()`` is called once per task and returns a function from the
     bytes of a whole text to the values of ``columns``.  With ``carry``, a
-    column ``document`` holds the whole row of ``docs``, whatever its columns.
+    column ``document`` holds the whole row of ``docs``, whatever its columns;
+    the text is read from there, so that a task holds it once.
     """
     out = {"doc_id": "long", **columns}
-    texts = id_and_text(docs, carry)
     schema = StructType.fromDDL(ddl(out))
     if carry:
+        row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row)
         schema = schema.add(texts.schema["document"])
+    else:
+        texts = id_and_text(docs)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_text = measure()
-        for batch in batches:
-            if batch.num_rows:
-                rows = [of_text(t.as_py()) for t in batch.column(1)]
-                made = record_batch(out, [batch.column(0), *map(list, zip(*rows, strict=True))])
-                if carry:
-                    made = pa.RecordBatch.from_arrays([*made.columns, batch.column(2)], names=[*out, "document"])
-                yield made
+        for batch in small_batches(batches):
+            found = batch.column(1).field("text").cast(pa.binary()) if carry else batch.column(1)
+            rows = [of_text(t.as_py() or b"") for t in found]
+            made = record_batch(out, [batch.column(0), *map(list, zip(*rows, strict=True))])
+            if carry:
+                made = pa.RecordBatch.from_arrays([*made.columns, batch.column(1)], names=[*out, "document"])
+            yield made
 
     return texts.mapInArrow(work, schema)
 

@@ -9,11 +9,13 @@ import zlib
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from partcatalog.llm import byte_bpe, packing, token_files
+from partcatalog.llm.texts import HELD_TEXTS, small_batches
 from partcatalog.llm.word_tokens import tokenizer_file
 from partcatalog.session import new_work_path
 
@@ -114,3 +116,10 @@ def test_every_token_has_its_own_slot():
     keys = [str(i).encode() for i in range(3000)]
     table = byte_bpe.PerfectHash(keys)
     assert sorted(map(table.slot, keys)) == list(range(3000))
+
+
+def test_few_texts_are_held_at_once():
+    whole = pa.RecordBatch.from_arrays([pa.array(range(2 * HELD_TEXTS + 5))], names=["doc_id"])
+    parts = list(small_batches(iter([whole, whole.slice(0, 0), whole.slice(3, 1)])))
+    assert [p.num_rows for p in parts] == [HELD_TEXTS, HELD_TEXTS, 5, 1]
+    assert [i for p in parts for i in p.column(0).to_pylist()] == [*range(2 * HELD_TEXTS + 5), 3]
