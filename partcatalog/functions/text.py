@@ -103,13 +103,15 @@ def invalid_reason(part_number: Column | str, description: Column | str, cleaned
 def search_text(row_columns: dict[str, Column], cleaned: bool = False) -> Column:
     """'Label: value' for every non-blank, non-placeholder search field, joined
     by ' | ' in layout order."""
+    # The pieces are filtered as an array: as a plain concatenation, they join a
+    # method that is too long for the JVM to compile.
     pieces = []
     for label, name in layout.SEARCH_FIELDS:
         value = row_columns[name] if cleaned else clean_text(row_columns[name])
         pieces.append(
             F.when((value != "") & ~is_placeholder(value, cleaned=True), F.concat(F.lit(label + ": "), value))
         )
-    return F.concat_ws(layout.SEARCH_SEPARATOR, *pieces)
+    return F.array_join(F.filter(F.array(*pieces), lambda piece: piece.isNotNull()), layout.SEARCH_SEPARATOR)
 
 
 def assembly_query_key(c: Column | str, brand_words: list[str] | None = None) -> Column:
