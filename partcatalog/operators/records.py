@@ -33,7 +33,7 @@ def build_records(rows: DataFrame, versions: DataFrame | None = None) -> DataFra
         c: F.coalesce(F.get(F.col("cells"), F.col("positions")[c] - 1), F.lit("")) for c in header_of
     }
     if versions is not None:
-        base = base.join(versions, "source_workbook", "left")
+        base = base.join(F.broadcast(versions), "source_workbook", "left")
         version = F.coalesce(F.col("pricebook_version"), F.lit(""))
     else:
         version = F.lit("")

@@ -47,9 +47,9 @@ def section_values(records: DataFrame) -> DataFrame:
             "sec_source_sheet",
             F.when(is_blank("source_sheet"), F.lit(layout.DATA_SHEET)).otherwise(F.col("source_sheet")),
         )
-        .withColumn("sec_number_key", key_form(F.col("sec_number")))
-        .withColumn("sec_sheet_key", key_form(F.col("sec_sheet")))
-        .withColumn("sec_title_key", key_form(F.col("sec_title")))
+        .withColumn("_keys", F.transform(F.array("sec_number", "sec_sheet", "sec_title"), key_form))
+        .withColumns({f"sec_{name}_key": F.col("_keys")[i] for i, name in enumerate(("number", "sheet", "title"))})
+        .drop("_keys")
     )
 
 
@@ -187,8 +187,17 @@ def build_parts(recs: DataFrame, existing_parts: DataFrame | None = None, offset
 def build_items(recs: DataFrame, sections: DataFrame, parts: DataFrame, offset: int = 0) -> DataFrame:
     """One item per record, never deduplicated, linked to its version,
     section and part; ids in source order.  Keeps ``search_text`` and the
-    attribute columns for the attribute and index tables."""
-    numbered = number_in_order(recs, "item_seq", order_by=["source_workbook", "source_sheet"], int_col="row_int")
+    attribute columns for the attribute and index tables, and the spellings of
+    its part and section for the listings.
+
+    Stored records that are told apart by a ``record_id`` are numbered and linked
+    by their keys alone and meet the result once, so their texts move once
+    however large the tables of sections and parts are.
+    """
+    order = ["source_workbook", "source_sheet"]
+    stored = "record_id" in recs.columns
+    keyed = recs.select("record_id", *order, "row_int", *SECTION_KEY, "part_key") if stored else recs
+    numbered = number_in_order(keyed, "item_seq", order_by=order, int_col="row_int")
     section_ids = sections.select(
         "section_id",
         "pricebook_version_id",
@@ -196,9 +205,15 @@ def build_items(recs: DataFrame, sections: DataFrame, parts: DataFrame, offset:
         F.col("sheet_number_normalized").alias("sec_sheet_key"),
         F.col("title_normalized").alias("sec_title_key"),
         F.col("source_sheet").alias("sec_source_sheet"),
+        F.struct("section_number", "sheet_number", F.col("title").alias("section_title")).alias("listed_section"),
+    )
+    part_ids = parts.select(
+        "part_id", F.col("part_number_normalized").alias("part_key"), F.col("part_number").alias("listed_part_number")
     )
-    part_ids = parts.select("part_id", F.col("part_number_normalized").alias("part_key"))
     joined = numbered.join(section_ids, SECTION_KEY, "left").join(part_ids, "part_key", "inner")
+    if stored:
+        links = joined.select("record_id", "item_seq", "section_id", "listed_section", "part_id", "listed_part_number")
+        joined = recs.join(links, "record_id")
     return joined.select(
         (F.col("item_seq") + F.lit(offset)).cast("long").alias("pricebook_item_id"),
         "pricebook_version_id",
@@ -215,6 +230,26 @@ def build_items(recs: DataFrame, sections: DataFrame, parts: DataFrame, offset:
         F.col("row_int").alias("source_row_number"),
         F.col("search_text").alias("record_search_text"),
         *layout.ATTRIBUTE_NAMES,
+        "listed_section",
+        "listed_part_number",
+        F.col("part_key").alias("part_number_normalized"),
+    )
+
+
+def _indexed() -> Column:
+    """Whether an item of ``build_items`` has a row in the search index."""
+    return F.col("is_valid_candidate") & ~is_blank("record_search_text")
+
+
+def listed_items(items: DataFrame, versions: DataFrame) -> DataFrame:
+    """Items of ``build_items`` with what a lookup shows of them, as
+    ``search.item_context`` gives it from the finished tables."""
+    named = versions.select(
+        "pricebook_version_id", "product_family", "version_name", F.col("created_at").alias("version_created_at")
+    )
+    preview = F.when(_indexed(), F.substring("record_search_text", 1, layout.SEARCH_PREVIEW_CHARS))
+    return items.join(named, "pricebook_version_id").select(
+        "*", "listed_section.*", F.col("listed_part_number").alias("part_number"), preview.alias("search_text_preview")
     )
 
 
@@ -250,7 +285,7 @@ def build_item_attributes(items: DataFrame, offset: int = 0) -> DataFrame:
 
 def build_search_index(items: DataFrame, text_version: str = "v1", offset: int = 0) -> DataFrame:
     """One index row per valid item with non-blank search text, ids by item."""
-    rows = items.where(F.col("is_valid_candidate") & ~is_blank("record_search_text")).select(
+    rows = items.where(_indexed()).select(
         "pricebook_item_id", F.col("record_search_text").alias("search_text")
     )
     numbered = number_in_order(rows, "item_search_index_id", order_by=[], int_col="pricebook_item_id")

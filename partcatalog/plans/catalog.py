@@ -26,7 +26,6 @@ from partcatalog import layout
 from partcatalog.functions.text import clean_text
 from partcatalog.operators import audits
 from partcatalog.operators import records as rec
-from partcatalog.operators import search
 from partcatalog.operators import tables as tb
 from partcatalog.plans.records import item_records
 from partcatalog.session import checkpoint_dir, new_work_path
@@ -88,7 +87,8 @@ def plan_loads(
         .select("source_workbook", "product_family", "version_code", "version_name", "created_at", "source_file_hash", "has_data_sheet")
     )
     invalid = rec.validate_records(records.drop("physical_row")).select("source_workbook", F.lit(True).alias("invalid")).distinct()
-    counts = tb.load_counts(records.join(loads.select("source_workbook"), "source_workbook", "left_semi"))
+    # One row per workbook, so records need not be shuffled to meet them.
+    counts = tb.load_counts(records.join(F.broadcast(loads.select("source_workbook")), "source_workbook", "left_semi"))
     judged = loads.join(invalid, "source_workbook", "left").join(counts, "source_workbook", "left").withColumn(
         "fit",
         _storable(loads) & F.col("invalid").isNull() & (F.col("record_count").isNotNull() | F.coalesce("has_data_sheet", F.lit(False))),
@@ -154,7 +154,8 @@ def _write_tables(
     version_ids = accepted.select(key, "version_code").join(
         versions.select("pricebook_version_id", "version_code"), "version_code"
     )
-    loaded = records.join(version_ids.drop("version_code"), key, "inner")
+    # One row per load, so the records of refused loads are left out before any shuffle.
+    loaded = records.join(F.broadcast(version_ids.drop("version_code")), key, "inner")
     recs = tb.part_key(tb.section_values(tb.with_source_order(loaded)))
 
     sections_path = store.stage(txn, "pricebook_sections", tb.build_sections(recs, offsets["section"]))
@@ -171,12 +172,7 @@ def _write_tables(
     counts = report.where(F.col("status") == layout.STATUS_SUCCESS)
     new_only = versions.join(accepted.select("version_code"), "version_code", "left_semi")
     runs_path = store.stage(txn, "ingestion_runs", tb.build_runs(new_only, counts, started_at, load_time or _now()).coalesce(1))
-    new_tables = {
-        "pricebook_items": store.read("pricebook_items", [items_path]), "parts": parts, "pricebook_versions": versions,
-        "pricebook_sections": store.read("pricebook_sections", [sections_path]),
-        "item_search_index": store.read("item_search_index", [index_path]),
-    }
-    write_listings(search.item_context(new_tables, keep=("pricebook_version_id",)), f"{txn}/{LISTINGS}")
+    write_listings(tb.listed_items(items_wide, versions), f"{txn}/{LISTINGS}")
     return {
         "pricebook_versions": versions_path,
         "pricebook_sections": sections_path,
@@ -238,7 +234,8 @@ def publish_loads(
     try:
         # Records feed every table: materialize them once for the whole load,
         # with the section keys that several tables and counts need.
-        tb.section_values(records).write.parquet(f"{work}/records")
+        keyed = tb.section_values(records).withColumn("record_id", F.monotonically_increasing_id())
+        keyed.write.parquet(f"{work}/records")
         records = spark.read.parquet(f"{work}/records")
         _log.info("load %s: records materialized (%.1fs)", root, time.time() - started)
         existing = store.tables() if append else None
