@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from partcatalog import layout
 from partcatalog.functions.names import unique_header_names
 from partcatalog.functions.ordering import top_k_per_group
-from partcatalog.functions.text import WHITESPACE_CLASS, clean_cells, clean_text
+from partcatalog.functions.text import WHITESPACE_CLASS, clean_cells, clean_text, is_blank
+
+
+# Physical rows that share one number of bits; shifts by all of them stay within it.
+BLOCK_ROWS = 62
 
 
 def _lit_array(values: list[str]) -> Column:
@@ -31,7 +35,7 @@ def clean_grid(grid: DataFrame) -> DataFrame:
 
 def has_content(cells: Column) -> Column:
     """True when some cell is non-empty after cleaning (stops at the first)."""
-    return F.exists(F.coalesce(cells, F.array().cast("array<string>")), lambda x: clean_text(x) != "")
+    return F.exists(F.coalesce(cells, F.array().cast("array<string>")), lambda x: ~is_blank(x))
 
 
 def header_score(cells: Column) -> Column:
@@ -107,29 +111,50 @@ def header_layouts(headers: DataFrame) -> DataFrame:
     return with_names.withColumn("positions", positions)
 
 
+def _blocks(grid: DataFrame, layouts: DataFrame) -> DataFrame:
+    """What numbering needs to know of every ``BLOCK_ROWS`` physical rows of a
+    sheet: one bit per kept row, the kept rows before them and whether rows have
+    copies; with the columns of ``layouts``."""
+    first_row = F.col("block.number") * BLOCK_ROWS
+    below_header = F.least(F.greatest(F.col("header_row") + 1 - first_row, F.lit(0)), F.lit(BLOCK_ROWS)).cast("int")
+    filled = grid.groupBy("block").agg(
+        F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(physical_row, {BLOCK_ROWS}) AS INT))")).alias("filled"), F.count(F.lit(1)).alias("rows")
+    )
+    earlier = Window.partitionBy("block.source_workbook", "block.source_sheet").orderBy("block.number").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return (
+        filled.join(layouts, F.col("block.source_workbook") == layouts.source_workbook)
+        .drop("source_workbook")
+        .withColumn("copied", F.col("rows") > F.bit_count("filled"))
+        .withColumn("kept", F.col("filled").bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("long"), below_header)))
+        .withColumn("kept_before", F.coalesce(F.sum(F.bit_count("kept")).over(earlier), F.lit(0)))
+        .drop("filled", "rows")
+    )
+
+
 def kept_data_rows(grid: DataFrame, layouts: DataFrame) -> DataFrame:
     """Rows below each header with at least one non-empty cleaned cell, exact
     copies counted once, numbered: ``source_row_number`` = header row + rank
     among kept rows.  Cells stay as delivered; ``value_at`` cleans the ones
     a job reads.
 
-    The window over a sheet is bounded: the file format allows 1,048,576 rows.
+    Rows are numbered by counts per block of rows, so their cells are moved once
+    and never sorted, and a large sheet is shared by many tasks.  Only blocks that
+    hold copies are searched for them.
     """
-    in_sheet = Window.partitionBy("source_workbook", "source_sheet").orderBy("physical_row")
-    return (
-        grid.where(has_content(F.col("cells")))
-        .join(
-            layouts.select("source_workbook", "header_row", "names", "positions", "width"),
-            "source_workbook",
-            "inner",
-        )
-        .where(F.col("physical_row") > F.col("header_row"))
-        .withColumns({
-            "source_row_number": (F.col("header_row") + F.dense_rank().over(in_sheet)).cast("int"),
-            "copy": F.lag("physical_row").over(in_sheet).eqNullSafe(F.col("physical_row")),
-        })
-        .where(~F.col("copy"))
-        .drop("copy")
+    number = F.expr(f"(physical_row - pmod(physical_row, {BLOCK_ROWS})) div {BLOCK_ROWS}").alias("number")
+    filled = grid.where(has_content(F.col("cells"))).select(
+        F.struct("source_workbook", "source_sheet", number).alias("block"), "physical_row", "cells"
+    )
+    blocks = _blocks(filled, layouts.select("source_workbook", "header_row", "names", "positions", "width"))
+    up_to_row = F.expr(f"shiftleft(2L, CAST(pmod(physical_row, {BLOCK_ROWS}) AS INT)) - 1")
+    rank = F.col("kept_before") + F.bit_count(F.col("kept").bitwiseAND(up_to_row))
+    numbered = filled.join(blocks.hint("shuffle_hash"), "block").where(F.col("physical_row") > F.col("header_row"))
+    once = numbered.where(~F.col("copied")).unionByName(numbered.where("copied").dropDuplicates(["block", "physical_row"]))
+    return once.select(
+        "block.source_workbook", "block.source_sheet", "physical_row", "cells", "header_row", "names", "positions", "width",
+        (F.col("header_row") + rank).cast("int").alias("source_row_number"),
     )
 
 

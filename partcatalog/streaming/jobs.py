@@ -93,7 +93,8 @@ def _first_arrivals(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
     rows = batch.dropDuplicates(["lookup_id"]).withColumn("received_day", utc_day("received_at"))
     days = [r.received_day for r in rows.select("received_day").distinct().collect()]
     known = _read_batches(spark, arrived, LOOKUP_SCHEMA, before=batch_id).where(F.col("received_day").isin(days))
-    fresh = rows.join(known.select("received_day", "lookup_id"), ["received_day", "lookup_id"], "left_anti")
+    # Joined by the key that the copies were dropped by, so lookups move once for both.
+    fresh = rows.join(known.select("lookup_id"), "lookup_id", "left_anti")
     path = _batch_path(arrived, batch_id)
     fresh.repartition("received_day").write.mode("overwrite").partitionBy("received_day").parquet(path)
     return spark.read.schema(LOOKUP_SCHEMA).parquet(path).drop("received_day")

@@ -72,6 +72,28 @@ def test_exact_copies_count_once(spark):
     assert build(spark, g.unionAll(g)).count() == 4
 
 
+def test_rows_of_a_long_sheet_are_numbered_in_many_tasks(spark):
+    rows = laid_out([{} if i % 7 == 3 else GATE | {"Part #": f"P{i}"} for i in range(300)], BASIC, above=[["Spring edition"]] * 70)
+    long_sheet = grid(spark, "long.xlsx", rows)
+    # One part of the sheet is there three times.
+    g = long_sheet.unionAll(long_sheet.where("physical_row BETWEEN 150 AND 170")).unionAll(long_sheet.where("physical_row = 160"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        _, kept = sheets.read_data_sheets(g, scan_rows=80)
+        part, task = F.get("cells", F.lit(0)).alias("part"), F.spark_partition_id().alias("task")
+        found = kept.select("physical_row", "source_row_number", part, task).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    parts = [i for i in range(300) if i % 7 != 3]
+    expected = [(72 + i, 71 + rank, f"P{i}") for rank, i in enumerate(parts, start=1)]
+    assert sorted((r.physical_row, r.source_row_number, r.part) for r in found) == expected
+    assert len({r.task for r in found}) > 1
+
+
 def test_none_and_n_an_part_numbers(spark):
     g = grid(spark, "odd.xlsx", laid_out([GATE | {"Part #": "None"}, GATE | {"Part #": "n an"}], BASIC))
     records = build(spark, g).orderBy("physical_row").collect()
