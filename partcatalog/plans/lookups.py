@@ -20,6 +20,14 @@ def intake(spark: SparkSession, source_dir: str) -> DataFrame:
     return search.lookup_intake(tables.part_lookups(spark, source_dir))
 
 
+def stored_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``intake``, worked out once and kept under the shared work folder, for jobs
+    that read it several times."""
+    path = new_work_path(spark, "lookup-intake")
+    intake(spark, source_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def lookup_request_intake(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """One row per distinct lookup: kind, query key, effective defaults and a
     status.  The non-accepted requests are written as Parquet to
@@ -75,16 +83,10 @@ def single_part_lookup(
     return search.single_lookup(catalog, part_number, include_invalid, active_only, limit)
 
 
-def answered_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted lookups (both kinds) that have at least one hit."""
-    accepted = intake(spark, source_dir).where(F.col("status") == "accepted")
-    return search.answered(catalog_tables(spark, source_dir), accepted)
-
-
 def lookup_no_hit_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted lookups that returned no hit, per kind and query key."""
-    accepted = intake(spark, source_dir).where(F.col("status") == "accepted")
-    missed = accepted.join(answered_lookups(spark, source_dir), "lookup_id", "left_anti")
+    accepted = stored_intake(spark, source_dir).where(F.col("status") == "accepted")
+    missed = accepted.join(search.answered(catalog_tables(spark, source_dir), accepted), "lookup_id", "left_anti")
     return missed.groupBy("kind", "query_key").agg(
         F.count_distinct("lookup_id").cast("long").alias("lookup_count"),
         F.min("requested_at").alias("first_requested_at"),
@@ -93,8 +95,9 @@ def lookup_no_hit_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def request_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per quote request: lines, accepted lines, answered lines, rejected lines."""
-    checked = intake(spark, source_dir)
-    answered = answered_lookups(spark, source_dir).withColumn("answered", F.lit(True))
+    checked = stored_intake(spark, source_dir)
+    accepted = checked.where(F.col("status") == "accepted")
+    answered = search.answered(catalog_tables(spark, source_dir), accepted).withColumn("answered", F.lit(True))
     per_line = checked.join(answered, "lookup_id", "left")
     return per_line.groupBy("request_id").agg(
         F.count(F.lit(1)).cast("long").alias("line_count"),
@@ -117,7 +120,7 @@ def popular_part_lookups(spark: SparkSession, source_dir: str, limit: int = 20)
 
 def unanswered_part_lookups(spark: SparkSession, source_dir: str, catalog: dict[str, DataFrame]) -> DataFrame:
     """Accepted part lookups that the exact lookup can't answer."""
-    accepted = accepted_lookups(spark, source_dir, "part")
+    accepted = stored_intake(spark, source_dir).where("status = 'accepted' AND kind = 'part'")
     return accepted.join(search.answered(catalog, accepted), "lookup_id", "left_anti")
 
 

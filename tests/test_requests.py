@@ -8,6 +8,7 @@ import pytest
 
 from partcatalog.operators import requests
 from partcatalog.operators.search import assembly_matches
+from partcatalog.plans import lookups
 
 
 def day(month: int, n: int = 1) -> dt.datetime:
@@ -80,3 +81,8 @@ def test_assembly_matches_equal_the_nested_loop(spark):
     found = assembly_matches(spark.createDataFrame([(k,) for k in keys], "k string"), spark.createDataFrame([(q,) for q in queries], "q string"))
     expected = {(k, q): rank(k, q) for k in keys for q in queries if rank(k, q) is not None}
     assert {(r.k, r.q): r["rank"] for r in found.collect()} == expected
+
+
+def test_reports_on_answers_check_each_lookup_once(spark, small_dir):
+    for report in (lookups.lookup_no_hit_report, lookups.request_coverage):
+        assert not [file for file in report(spark, small_dir).inputFiles() if "part_lookups" in file]
